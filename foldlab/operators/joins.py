@@ -1,0 +1,21 @@
+"""Join helpers for small lookup tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+LOOKUP_ROW_LIMIT = 100_000
+
+
+def broadcast_if_small(table: DataFrame, max_rows: int = LOOKUP_ROW_LIMIT) -> DataFrame:
+    """Mark a lookup table for broadcast only after counting it.
+
+    Use it for tables read straight from storage (class maps, run settings,
+    model rows), where the count is a cheap scan. Beyond ``max_rows`` the table
+    is returned unmarked and Spark plans a shuffle join. Tables derived from big
+    inputs are left to adaptive execution, which broadcasts them at run time
+    when their shuffled size turns out small.
+    """
+    n = table.limit(max_rows + 1).count()
+    return F.broadcast(table) if n <= max_rows else table
