@@ -47,3 +47,32 @@ def local_session(app: str = "foldlab", cores: str = "*") -> SparkSession:
         .config("spark.sql.execution.arrow.maxRecordsPerBatch", "2048")
         .getOrCreate()
     )
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``foldlab`` importable by Python workers of a local session.
+
+    Workers of a local session start in the JVM's working folder, which need not
+    hold the package. The package is zipped once per process into a fresh
+    temporary folder and added with ``addPyFile``. Cluster deployments install
+    the package on executors (or pass it with ``--py-files``) instead.
+    """
+    sc = spark.sparkContext
+    if not sc.master.startswith("local") or sc.applicationId in _SHIPPED:
+        return
+    import os
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    zip_path = os.path.join(tempfile.mkdtemp(prefix="foldlab-py-"), "foldlab.zip")
+    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.join("foldlab", os.path.relpath(full, pkg_dir)))
+    sc.addPyFile(zip_path)
+    _SHIPPED.add(sc.applicationId)
