@@ -46,6 +46,8 @@ def image_status(images: DataFrame) -> F.Column:
 def map_rows(df: DataFrame, fn: Callable[[dict], dict], schema: T.StructType) -> DataFrame:
     """Apply ``fn`` to each row dict inside Arrow batches.
 
+    ``fn`` returns one output row (a dict) or a list of them.
+
     Float-array outputs may be NumPy arrays; they are packed into one Arrow list
     column per batch without a Python float per element.
     """
@@ -86,7 +88,11 @@ def map_rows(df: DataFrame, fn: Callable[[dict], dict], schema: T.StructType) ->
             n = batch.num_rows
             pending: list[dict] = []
             for i in range(n):
-                pending.append(fn({k: v[i] for k, v in cols.items()}))
+                res = fn({k: v[i] for k, v in cols.items()})
+                if isinstance(res, list):
+                    pending.extend(res)
+                else:
+                    pending.append(res)
                 if len(pending) >= OUT_ROWS:
                     yield build(pending)
                     pending = []
@@ -271,6 +277,30 @@ def channel_rows(stats: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def preprocess_one(r: dict, size=(128, 128), mean_col: str = "mean", std_col: str = "std") -> np.ndarray:
+    """Validation and test chain for one image row: resize, tensor, normalise."""
+    img = PX.resize(PX.to_rgb(_img(r)), size[0], size[1])
+    return PX.normalize(PX.to_tensor(img), r[mean_col], r[std_col])
+
+
+def augment_one(r: dict, rid, epoch: int, seed: int = 1, size=(128, 128), mean_col: str = "mean", std_col: str = "std") -> np.ndarray:
+    """Training chain for one image row: resize, tensor, normalise, vertical and
+    horizontal flip, resized crop, affine, blur, rotation, in that order."""
+    h, w = size
+    t = preprocess_one(r, size, mean_col, std_col)
+    if py_uniform("vflip", seed, rid, epoch) < 0.5:
+        t = t[:, ::-1, :]
+    if py_uniform("hflip", seed, rid, epoch) < 0.5:
+        t = t[:, :, ::-1]
+    top, left, ch, cw = PX.crop_box(h, w, lambda name: py_uniform("crop", seed, rid, epoch, name))
+    crop = np.ascontiguousarray(t[:, top:top + ch, left:left + cw].transpose(1, 2, 0))
+    t = np.ascontiguousarray(PX.resize_float(crop, h, w).transpose(2, 0, 1)).astype(np.float32)
+    angle, sx, sy, s = affine_params(rid, seed, epoch, h, w)
+    t = PX.warp_nearest(t, angle, sx, sy, s)
+    t = PX.gaussian_blur3(t, 0.1 + 1.9 * py_uniform("blur", seed, rid, epoch))
+    return PX.rotate_nearest(t, -10.0 + 20.0 * py_uniform("rotate", seed, rid, epoch))
+
+
 def preprocess(images: DataFrame, size=(128, 128), mean_col: str = "mean", std_col: str = "std",
                id_col: str = "file_id", keep: Sequence[tuple[str, T.DataType]] = ()) -> DataFrame:
     """Validation and test chain in one pass: resize, to tensor, normalise per row stats."""
@@ -279,8 +309,7 @@ def preprocess(images: DataFrame, size=(128, 128), mean_col: str = "mean", std_c
     schema = _schema((id_col, T.LongType()), *keep, *TENSOR_FIELDS)
 
     def fn(r):
-        img = PX.resize(PX.to_rgb(_img(r)), h, w)
-        t = PX.normalize(PX.to_tensor(img), r[mean_col], r[std_col])
+        t = preprocess_one(r, size, mean_col, std_col)
         return {id_col: r[id_col], **{k: r[k] for k in keep_names}, "channels": 3, "height": h, "width": w, "values": t.ravel()}
 
     return map_rows(images.select(id_col, *keep_names, mean_col, std_col, "height", "width", "channels", "pixels"), fn, schema)
@@ -288,28 +317,14 @@ def preprocess(images: DataFrame, size=(128, 128), mean_col: str = "mean", std_c
 
 def augment(images: DataFrame, size=(128, 128), seed: int = 1, epoch_col: str = "epoch", mean_col: str = "mean",
             std_col: str = "std", id_col: str = "file_id", keep: Sequence[tuple[str, T.DataType]] = ()) -> DataFrame:
-    """Training chain, fused: resize, tensor, normalise, vertical and horizontal flip,
-    resized crop, affine, blur, rotation. Draws depend on (seed, row id, epoch)."""
+    """Training chain, fused into one pass; draws depend on (seed, row id, epoch)."""
     h, w = size
     keep_names = [k for k, _ in keep]
     schema = _schema((id_col, T.LongType()), (epoch_col, T.IntegerType()), *keep, *TENSOR_FIELDS)
 
     def fn(r):
-        rid, ep = r[id_col], r[epoch_col]
-        img = PX.resize(PX.to_rgb(_img(r)), h, w)
-        t = PX.normalize(PX.to_tensor(img), r[mean_col], r[std_col])
-        if py_uniform("vflip", seed, rid, ep) < 0.5:
-            t = t[:, ::-1, :]
-        if py_uniform("hflip", seed, rid, ep) < 0.5:
-            t = t[:, :, ::-1]
-        top, left, ch, cw = PX.crop_box(h, w, lambda name: py_uniform("crop", seed, rid, ep, name))
-        crop = np.ascontiguousarray(t[:, top:top + ch, left:left + cw].transpose(1, 2, 0))
-        t = np.ascontiguousarray(PX.resize_float(crop, h, w).transpose(2, 0, 1)).astype(np.float32)
-        angle, sx, sy, s = affine_params(rid, seed, ep, h, w)
-        t = PX.warp_nearest(t, angle, sx, sy, s)
-        t = PX.gaussian_blur3(t, 0.1 + 1.9 * py_uniform("blur", seed, rid, ep))
-        t = PX.rotate_nearest(t, -10.0 + 20.0 * py_uniform("rotate", seed, rid, ep))
-        return {id_col: rid, epoch_col: ep, **{k: r[k] for k in keep_names}, "channels": 3, "height": h, "width": w, "values": t.ravel()}
+        t = augment_one(r, r[id_col], r[epoch_col], seed, size, mean_col, std_col)
+        return {id_col: r[id_col], epoch_col: r[epoch_col], **{k: r[k] for k in keep_names}, "channels": 3, "height": h, "width": w, "values": t.ravel()}
 
     cols = [id_col, epoch_col, *keep_names, mean_col, std_col, "height", "width", "channels", "pixels"]
     return map_rows(images.select(*cols), fn, schema)
