@@ -1,0 +1,58 @@
+"""Versioned snapshot tables written by streaming micro-batches.
+
+Each micro-batch writes the full current table to ``<root>/v=<batch id>``. A
+batch that is replayed after a failure rewrites its own version from the same
+input, so the sink is idempotent; readers take the highest version. Versions
+are left in place for the owner of the folder to expire.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def version_path(root: str, batch_id: int) -> str:
+    return f"{root}/v={batch_id:012d}"
+
+
+def versions(spark: SparkSession, root: str) -> list[int]:
+    """Committed versions under ``root`` (folders holding a _SUCCESS marker)."""
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    found = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append(int(name[2:]))
+    return sorted(found)
+
+
+def latest(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
+    vs = versions(spark, root)
+    if not vs:
+        return None
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(version_path(root, vs[-1]))
+
+
+def previous(spark: SparkSession, root: str, batch_id: int, schema=None) -> DataFrame | None:
+    """The newest version written by an earlier batch than ``batch_id``."""
+    vs = [v for v in versions(spark, root) if v < batch_id]
+    if not vs:
+        return None
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(version_path(root, vs[-1]))
+
+
+def write_version(df: DataFrame, root: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(version_path(root, batch_id))
+
+
+def upsert_version(spark: SparkSession, updates: DataFrame, root: str, batch_id: int, keys: list[str]) -> None:
+    """Write version ``batch_id``: the previous version with ``updates`` replacing rows by key."""
+    old = previous(spark, root, batch_id, updates.schema)
+    merged = updates if old is None else old.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
+    write_version(merged, root, batch_id)
