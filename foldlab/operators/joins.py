@@ -5,17 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LOOKUP_ROW_LIMIT = 100_000
+LOOKUP_BYTE_LIMIT = 64 * 1024 * 1024
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = LOOKUP_ROW_LIMIT) -> DataFrame:
-    """Mark a lookup table for broadcast only after counting it.
+def estimated_bytes(table: DataFrame) -> int:
+    """Catalyst's size estimate of a plan, from file sizes and row statistics.
+
+    No job runs; this is the estimate Spark's own broadcast rule relies on.
+    """
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def broadcast_if_small(table: DataFrame, max_bytes: int = LOOKUP_BYTE_LIMIT) -> DataFrame:
+    """Mark a lookup table for broadcast only when its estimated size is under ``max_bytes``.
 
     Use it for tables read straight from storage (class maps, run settings,
-    model rows), where the count is a cheap scan. Beyond ``max_rows`` the table
+    model rows), whose estimate comes from the files. Above the limit the table
     is returned unmarked and Spark plans a shuffle join. Tables derived from big
     inputs are left to adaptive execution, which broadcasts them at run time
     when their shuffled size turns out small.
     """
-    n = table.limit(max_rows + 1).count()
-    return F.broadcast(table) if n <= max_rows else table
+    return F.broadcast(table) if estimated_bytes(table) <= max_bytes else table

@@ -97,12 +97,16 @@ def class_ranking_terms(scored: DataFrame, group: Sequence[str] = GROUP) -> Data
     """Per group and class: P, N, AUC_c and AP_c (null where undefined)."""
     group = list(group)
     parts = [*group, "cls"]
-    exploded = scored.select(*group, "target", F.posexplode("probs").alias("cls", "score"))
+    exploded = scored.select(*group, "target", F.posexplode("probs").alias("cls", "score")).withColumn(
+        "_sb", F.least(F.floor(F.col("score") * SCORE_BUCKETS), F.lit(SCORE_BUCKETS - 1)).cast("int")
+    )
     is_pos = (F.col("target") == F.col("cls")).cast("long")
+    # Tie groups are combined map-side, then shuffled once by (group, class,
+    # bucket); bucket totals, the offset join and the running window reuse it.
     ties = (
-        exploded.groupBy(*parts, "score")
+        exploded.groupBy(*parts, "_sb", "score")
         .agg(F.sum(is_pos).alias("pos"), F.sum(1 - is_pos).alias("neg"))
-        .withColumn("_sb", F.least(F.floor(F.col("score") * SCORE_BUCKETS), F.lit(SCORE_BUCKETS - 1)).cast("int"))
+        .repartition(*parts, "_sb")
     )
     before = Window.partitionBy(*parts).orderBy(F.col("_sb").desc()).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*parts)
@@ -146,18 +150,41 @@ def ranking_metrics(terms: DataFrame, group: Sequence[str] = GROUP) -> DataFrame
     )
 
 
+def basic_metrics(scored_with: DataFrame, group: Sequence[str] = GROUP, batch: str | None = "batch_no") -> DataFrame:
+    """Loss (batch mean when ``batch`` is given), balanced accuracy and n_rows per group.
+
+    All three come from one aggregate at (group, batch, target) grain, so the
+    scored rows are shuffled once for them.
+    """
+    group = list(group)
+    batch_cols = [batch] if batch else []
+    cells = scored_with.groupBy(*group, *batch_cols, "target").agg(
+        F.sum("loss").alias("_loss"),
+        F.count(F.lit(1)).alias("_n"),
+        F.sum((F.col("prediction") == F.col("target")).cast("long")).alias("_hits"),
+    )
+    if batch:
+        loss = (
+            cells.groupBy(*group, batch)
+            .agg((F.sum("_loss") / F.sum("_n")).alias("_bl"))
+            .groupBy(*group)
+            .agg(F.avg("_bl").alias("loss"))
+        )
+    else:
+        loss = cells.groupBy(*group).agg((F.sum("_loss") / F.sum("_n")).alias("loss"))
+    per_target = cells.groupBy(*group, "target").agg((F.sum("_hits") / F.sum("_n")).alias("_recall"), F.sum("_n").alias("_n"))
+    ba = per_target.groupBy(*group).agg(F.avg("_recall").alias("balanced_accuracy"), F.sum("_n").alias("n_rows"))
+    return loss.join(ba, group)
+
+
 def evaluate(scored: DataFrame, group: Sequence[str] = GROUP, batch: str | None = "batch_no") -> DataFrame:
     """Loss, balanced accuracy, ROC-AUC, average precision and n_rows per group."""
     group = list(group)
     s = with_scores(scored)
-    loss = mean_loss(s, group, batch)
-    loss = loss.select(*group, F.col("batch_loss" if batch else "row_loss").alias("loss"))
-    n = s.groupBy(*group).agg(F.count(F.lit(1)).alias("n_rows"))
     return (
-        loss.join(balanced_accuracy(s, group), group)
+        basic_metrics(s, group, batch)
         .join(ranking_metrics(class_ranking_terms(s, group), group), group)
-        .join(n, group)
-        .select(*group, "loss", "balanced_accuracy", "roc_auc", "average_precision", "n_rows")
+        .select(*group, "loss", "balanced_accuracy", "roc_auc", "average_precision", F.col("n_rows").cast("long"))
     )
 
 

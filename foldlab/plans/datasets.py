@@ -216,32 +216,28 @@ def assign_batches(spark: SparkSession, tables_dir: str, size: int = 32, epochs:
     """Batches of ``size`` per dataset, fold, split and epoch.
 
     Train rows get a fresh seeded order every epoch; val rows, and test rows once
-    per fold, keep sample_id order. The short last batch stays.
+    per fold, keep sample_id order. The short last batch stays. Every copy is
+    ranked in one pass: the order key is the epoch's random key for train rows
+    and empty (so sample_id decides) for the others.
     """
     splits = compute_splits(spark, tables_dir, seed)
-    epoch = F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))).alias("epoch")
-    train = splits.filter(F.col("split") == "train").select("dataset", "fold", "split", "sample_id", epoch)
-    key = random_key("batch", seed, "epoch", "sample_id")
-    train = exact_rank(
-        train.withColumn("_key", key), ["dataset", "fold", "split", "epoch"], key_bucket(F.col("_key")),
+    epoch_list = F.sequence(F.lit(0), F.lit(epochs - 1))
+    fold_list = F.sequence(F.lit(0), F.lit(k - 1))
+    copies = F.when(
+        F.col("split") == "test",
+        F.flatten(F.transform(fold_list, lambda f: F.transform(epoch_list, lambda e: F.struct(f.alias("fold"), e.alias("epoch"))))),
+    ).otherwise(F.transform(epoch_list, lambda e: F.struct(F.col("fold").alias("fold"), e.alias("epoch"))))
+    rows = splits.select("dataset", "split", "sample_id", F.explode(copies).alias("_c")).select(
+        "dataset", F.col("_c.fold").cast("int").alias("fold"), "split", F.col("_c.epoch").cast("int").alias("epoch"), "sample_id"
+    )
+    train = F.col("split") == "train"
+    key = F.when(train, random_key("batch", seed, "epoch", "sample_id")).otherwise(F.lit(""))
+    bucket = F.when(train, key_bucket(F.col("_key")).cast("long")).otherwise(id_bucket("sample_id"))
+    ranked = exact_rank(
+        rows.withColumn("_key", key), ["dataset", "fold", "split", "epoch"], bucket,
         [F.col("_key"), F.col("sample_id")], "position",
-    ).drop("_key")
-    val = exact_rank(
-        splits.filter(F.col("split") == "val").select("dataset", "fold", "split", "sample_id"),
-        ["dataset", "fold", "split"], id_bucket("sample_id"), [F.col("sample_id")], "position",
-    ).select("dataset", "fold", "split", "sample_id", "position", epoch)
-    folds = F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("fold")
-    test = exact_rank(
-        splits.filter(F.col("split") == "test").select("dataset", "split", "sample_id"),
-        ["dataset", "split"], id_bucket("sample_id"), [F.col("sample_id")], "position",
-    ).select("dataset", folds, "split", "sample_id", "position").select(
-        "dataset", "fold", "split", "sample_id", "position", epoch
     )
-    cols = ["dataset", "fold", "split", "epoch", "sample_id", "position"]
-    return (
-        train.select(*cols).unionByName(val.select(*cols)).unionByName(test.select(*cols))
-        .withColumn("fold", F.col("fold").cast("int"))
-        .withColumn("epoch", F.col("epoch").cast("int"))
-        .withColumn("position", F.col("position").cast("long"))
-        .withColumn("batch_no", F.expr(f"position div {size}").cast("long"))
+    return ranked.select(
+        "dataset", "fold", "split", "epoch", "sample_id", F.col("position").cast("long"),
+        F.expr(f"position div {size}").cast("long").alias("batch_no"),
     )
