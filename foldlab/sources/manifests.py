@@ -1,8 +1,9 @@
 """Manifest files: headed CSV folders and split tables partitioned by fold and split.
 
-CSV options are chosen so a round trip is exact: nulls stay null and empty text
-stays empty, white space at either end is kept, quotes are doubled, records may
-span lines, and timestamps keep microseconds.
+CSV options are chosen so a round trip is exact: nulls are written as \\N and
+empty text as "", so both come back as they were; white space at either end is
+kept, quotes are doubled, records may span lines, and timestamps keep
+microseconds.
 """
 
 from __future__ import annotations
@@ -16,8 +17,7 @@ CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": "\\N",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
