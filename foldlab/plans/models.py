@@ -185,7 +185,9 @@ def train_folds(
     the weights after epoch e - 1. Gradients are reduced chunk-wise on the
     executors; only model-sized sums reach the driver. After every epoch the
     weights and solver state are written to ``workdir``/state, so a rerun on the
-    same ``workdir`` resumes from the last completed epoch.
+    same ``workdir`` resumes from the last completed epoch. ``featurize`` is
+    :func:`linear.epoch_pass`'s row callable, or None to read fixed feature
+    vectors from the column ``x``.
 
     Returns the history: fold, epoch, train_loss, then evaluate's scores of
     the epoch's model on the fold's val rows.
@@ -231,10 +233,6 @@ def train_folds(
     )
 
 
-def _features_x(r: dict, epoch: int) -> np.ndarray:
-    return np.asarray(r["x"], dtype=np.float64)
-
-
 def save_kept_models(spark: SparkSession, workdir: str, history: DataFrame, in_shape, run_tag: str) -> DataFrame:
     """Write the weights of each fold's best epoch to the model store with an index."""
     kept = H.select_best_epoch(history.withColumn("run_tag", F.lit(run_tag)).withColumn("log_id", F.lit(0).cast("long")).withColumn("logged_at", F.current_timestamp()))
@@ -268,7 +266,7 @@ def train_with_validation(spark: SparkSession, tables_dir: str, epochs: int = 20
         IO.write_table(train.unionByName(val), f"{workdir}/features")
         rows = spark.read.parquet(f"{workdir}/features")
     c, (h, w) = 3, MODEL_INPUT
-    history = train_folds(spark, rows, _features_x, c * h * w, workdir, epochs, lr, weight_decay)
+    history = train_folds(spark, rows, None, c * h * w, workdir, epochs, lr, weight_decay)
     IO.write_table(history, f"{workdir}/history")
     history = spark.read.parquet(f"{workdir}/history")
     save_kept_models(spark, workdir, history, (c, h, w), SHARED_RUN)
