@@ -5,24 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LOOKUP_BYTE_LIMIT = 64 * 1024 * 1024
+LOOKUP_ROW_LIMIT = 100_000
 
 
-def estimated_bytes(table: DataFrame) -> int:
-    """Catalyst's size estimate of a plan, from file sizes and row statistics.
+def has_at_most(table: DataFrame, max_rows: int) -> bool:
+    """True when ``table`` holds at most ``max_rows`` rows.
 
-    No job runs; this is the estimate Spark's own broadcast rule relies on.
+    Counts no more than ``max_rows + 1`` rows, so the check stays a small job
+    however large the table is.
     """
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return table.limit(max_rows + 1).count() <= max_rows
 
 
-def broadcast_if_small(table: DataFrame, max_bytes: int = LOOKUP_BYTE_LIMIT) -> DataFrame:
-    """Mark a lookup table for broadcast only when its estimated size is under ``max_bytes``.
+def broadcast_if_small(table: DataFrame, max_rows: int = LOOKUP_ROW_LIMIT) -> DataFrame:
+    """Mark a lookup table for broadcast only when its row count is proven small.
 
-    Use it for tables read straight from storage (class maps, run settings,
-    model rows), whose estimate comes from the files. Above the limit the table
-    is returned unmarked and Spark plans a shuffle join. Tables derived from big
-    inputs are left to adaptive execution, which broadcasts them at run time
-    when their shuffled size turns out small.
+    Use it for narrow lookup tables read from storage (class maps, run
+    settings). Above the limit the table is returned unmarked and Spark plans a
+    shuffle join. Tables derived from big inputs are left to adaptive
+    execution, which broadcasts them at run time when their shuffled size turns
+    out small.
     """
-    return F.broadcast(table) if estimated_bytes(table) <= max_bytes else table
+    return F.broadcast(table) if has_at_most(table, max_rows) else table

@@ -1,54 +1,59 @@
 """Versioned snapshot tables written by streaming micro-batches.
 
-Each micro-batch writes the full current table to ``<root>/v=<batch id>``. A
-batch that is replayed after a failure rewrites its own version from the same
-input, so the sink is idempotent; readers take the highest version. Versions
-are left in place for the owner of the folder to expire.
+Each micro-batch writes the full current table to ``<root>/v=<batch id>`` and
+then appends its batch id to ``<root>/commit_log``. Readers take the highest
+committed id, so a version whose write was cut short is never read. A batch
+that is replayed after a failure rewrites its own version from the same input
+and commits it again, so the sink is idempotent. Versions are left in place
+for the owner of the folder to expire.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def version_path(root: str, batch_id: int) -> str:
     return f"{root}/v={batch_id:012d}"
 
 
-def versions(spark: SparkSession, root: str) -> list[int]:
-    """Committed versions under ``root`` (folders holding a _SUCCESS marker)."""
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    found = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(name[2:]))
-    return sorted(found)
+def _commit_log(root: str) -> str:
+    return f"{root}/commit_log"
 
 
-def latest(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
-    vs = versions(spark, root)
-    if not vs:
+def last_committed(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    """The highest committed batch id under ``root`` (below ``before`` when given)."""
+    try:
+        log = spark.read.schema("batch_id long").parquet(_commit_log(root))
+    except AnalysisException:
         return None
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(version_path(root, vs[-1]))
+    if before is not None:
+        log = log.filter(F.col("batch_id") < before)
+    return log.agg(F.max("batch_id")).first()[0]
 
 
-def previous(spark: SparkSession, root: str, batch_id: int, schema=None) -> DataFrame | None:
-    """The newest version written by an earlier batch than ``batch_id``."""
-    vs = [v for v in versions(spark, root) if v < batch_id]
-    if not vs:
+def _read(spark: SparkSession, root: str, batch_id: int | None, schema=None) -> DataFrame | None:
+    if batch_id is None:
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(version_path(root, vs[-1]))
+    return reader.parquet(version_path(root, batch_id))
+
+
+def latest(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
+    return _read(spark, root, last_committed(spark, root), schema)
+
+
+def previous(spark: SparkSession, root: str, batch_id: int, schema=None) -> DataFrame | None:
+    """The newest version committed by an earlier batch than ``batch_id``."""
+    return _read(spark, root, last_committed(spark, root, before=batch_id), schema)
 
 
 def write_version(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(version_path(root, batch_id))
+    spark = df.sparkSession
+    spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(_commit_log(root))
 
 
 def upsert_version(spark: SparkSession, updates: DataFrame, root: str, batch_id: int, keys: list[str]) -> None:
