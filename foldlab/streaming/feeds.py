@@ -189,29 +189,35 @@ RUN_GROUP = ["run_tag", "fold", "epoch"]
 def live_validation_metrics(spark: SparkSession, tables_dir: str, workdir: str | None = None) -> DataFrame:
     """Per run, fold and epoch, evaluate's scores over validation rows as they stream in.
 
-    The stream keeps the latest copy of every prediction key in state (a
-    re-scored row replaces the earlier one). Each micro-batch upserts the changed
-    keys into a snapshot of de-duplicated rows and re-evaluates only the groups
-    it touched.
+    A group's class count K is its longest logit row, which later rows can
+    change, and the kept copy of a sample is the latest among rows that are
+    valid for that K. So the stream keeps, per prediction key, the latest row of
+    each logit count and row validity (a re-scored row replaces the earlier one
+    of its kind); that is a handful of rows per key. Each micro-batch upserts
+    the changed rows into a snapshot and re-evaluates only the groups it
+    touched, with the same rule as the batch evaluation.
     """
     workdir = workdir or run_folder(spark, "live_validation_metrics")
     rows_root, metrics_root = f"{workdir}/predictions", f"{workdir}/metrics"
     preds = stream_table(spark, tables_dir, "fold_predictions").filter(F.col("split") == "val")
-    ok = (
+    row_ok = (
         F.col("target").isNotNull() & E.valid_logits("logits") & (F.col("target") >= 0) & (F.col("target") < F.size("logits"))
     )
+    kind = ["_n_logits", "_row_ok"]
     payload = F.struct("pred_id", "target", "batch_no", "logits", "scored_at")
     latest = (
-        preds.filter(ok)
-        .groupBy(*PRED_KEY)
+        preds.filter(F.col("logits").isNotNull())
+        .withColumn("_n_logits", F.size("logits"))
+        .withColumn("_row_ok", row_ok)
+        .groupBy(*PRED_KEY, *kind)
         .agg(F.max_by(payload, F.struct(F.col("scored_at"), -F.col("pred_id"))).alias("_p"))
-        .select(*PRED_KEY, "_p.*")
+        .select(*PRED_KEY, *kind, "_p.*")
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         SN.write_version(batch, f"{workdir}/changes", batch_id)
         changes = spark.read.parquet(SN.version_path(f"{workdir}/changes", batch_id))
-        SN.upsert_version(spark, changes, rows_root, batch_id, PRED_KEY)
+        SN.upsert_version(spark, changes, rows_root, batch_id, PRED_KEY + kind)
         rows = spark.read.parquet(SN.version_path(rows_root, batch_id))
         touched = changes.select(*RUN_GROUP).distinct()
         scored = E.scored_rows(rows.join(touched, RUN_GROUP, "left_semi"), RUN_GROUP + ["split"])

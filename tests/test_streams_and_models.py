@@ -74,3 +74,59 @@ def test_training_loss_falls_and_resumes(spark, data_root):
         losses = [r.train_loss for r in full if r.fold == f]
         assert losses[-1] < losses[0]
         assert all(0 <= r.balanced_accuracy <= 1 for r in full if r.fold == f)
+
+
+def _write_predictions(folder: str, rows: list[tuple]) -> None:
+    import datetime as dt
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    base = dt.datetime(2026, 1, 1)
+    cols = list(zip(*rows))
+    table = pa.table({
+        "pred_id": pa.array(cols[0], pa.int64()),
+        "run_tag": pa.array(["r"] * len(rows), pa.string()),
+        "fold": pa.array([0] * len(rows), pa.int32()),
+        "epoch": pa.array([0] * len(rows), pa.int32()),
+        "split": pa.array(["val"] * len(rows), pa.string()),
+        "sample_id": pa.array(cols[1], pa.int64()),
+        "target": pa.array(cols[2], pa.int32()),
+        "batch_no": pa.array([0] * len(rows), pa.int32()),
+        "logits": pa.array(cols[3], pa.list_(pa.float64())),
+        "scored_at": pa.array([base + dt.timedelta(seconds=s) for s in cols[4]], pa.timestamp("us")),
+    })
+    pq.write_table(table, os.path.join(folder, "fold_predictions.parquet"))
+
+
+def test_live_metrics_equal_batch_evaluation_on_odd_rows(spark):
+    from foldlab.operators import metrics as E
+
+    # Made-up prediction rows: the longest logit row has no target, one sample
+    # is re-scored with fewer logits, one with a null logit, one re-scored twice.
+    rows = [
+        (1, 1, 0, [2.0, 0.1, 0.0, -1.0], 1),
+        (2, 1, 0, [0.5, 0.1, 0.0], 2),
+        (3, 2, None, [0.0, 0.0, 0.0, 0.0], 1),
+        (4, 3, 2, [0.0, 1.0, 2.0], 1),
+        (5, 4, 1, [0.0, 1.0, 0.0, 0.0], 1),
+        (6, 4, 1, [0.0, 0.2, 0.9, 0.0], 3),
+        (7, 5, 2, [0.1, 0.1, 0.7, 0.1], 1),
+        (8, 5, 2, [0.1, None, 0.7, 0.1], 4),
+        (9, 6, 3, [0.0, 0.0, 0.3, 0.3], 1),
+        (10, 7, 0, [0.3, 0.3, 0.0, 0.0], 1),
+        (11, 7, 0, [0.3, 0.3, 0.0, 0.0], 1),
+        (12, 8, 9, [0.3, 0.3, 0.0, 0.0], 1),
+    ]
+    folder = tempfile.mkdtemp(prefix="preds-")
+    _write_predictions(folder, rows)
+    work = tempfile.mkdtemp(prefix="live-")
+    live = feeds.live_validation_metrics(spark, folder, workdir=work).collect()
+    again = feeds.live_validation_metrics(spark, folder, workdir=work).collect()
+    preds = read_table(spark, folder, "fold_predictions")
+    batch = E.evaluate(E.scored_rows(preds)).collect()
+    cols = ["loss", "balanced_accuracy", "roc_auc", "average_precision", "n_rows"]
+    assert len(live) == len(batch) == 1
+    assert [live[0][c] for c in cols] == pytest.approx([batch[0][c] for c in cols], rel=1e-12)
+    assert [again[0][c] for c in cols] == [live[0][c] for c in cols]
+    assert batch[0].n_rows == 5
