@@ -35,8 +35,15 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/foldlab-runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def local_session(app: str = "foldlab", cores: str = "*") -> SparkSession:
-    """A local session with the settings the jobs expect (UTC, AQE, Arrow)."""
+    """A local session with the settings the jobs expect (UTC, AQE, Arrow).
+
+    Stream state lives in RocksDB: the feed jobs keep every event id (nothing
+    is dropped for lateness), which outgrows a heap-backed state store.
+    """
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -46,6 +53,7 @@ def local_session(app: str = "foldlab", cores: str = "*") -> SparkSession:
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.maxRecordsPerBatch", "2048")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
         .getOrCreate()
     )
 
