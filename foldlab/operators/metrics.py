@@ -233,3 +233,31 @@ def average_over_folds(metrics: DataFrame, by: Sequence[str] = ("run_tag",)) ->
         .select(*by, "fold", "_m.*")
     )
     return latest.groupBy(*by).agg(*[F.avg(c).alias(c) for c in scores], F.count(F.lit(1)).alias("n_folds"))
+
+
+def calibration_bins(scored_with: DataFrame, group: Sequence[str] = GROUP, bins: int = 10) -> DataFrame:
+    """Reliability table: per group and confidence bin, count, mean confidence, accuracy.
+
+    Confidence is the largest softmax probability of a row; bin b holds
+    confidences in [b / bins, (b + 1) / bins), the last bin including 1. ``ece``
+    is the group's expected calibration error, sum over bins of
+    n_b / N * |accuracy_b - confidence_b|, repeated on each of its bins. Rows are
+    aggregated to at most ``bins`` cells per group before the group total is
+    taken, so only the cells are shuffled a second time.
+    """
+    group = list(group)
+    conf = F.array_max("probs")
+    cells = (
+        scored_with.withColumn("_conf", conf)
+        .withColumn("bin", F.least(F.floor(F.col("_conf") * bins), F.lit(bins - 1)).cast("int"))
+        .groupBy(*group, "bin")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.avg("_conf").alias("confidence"),
+            F.avg((F.col("prediction") == F.col("target")).cast("double")).alias("accuracy"),
+        )
+    )
+    totals = cells.groupBy(*group).agg(F.sum("n").alias("_total"))
+    gap = F.col("n") / F.col("_total") * F.abs(F.col("accuracy") - F.col("confidence"))
+    ece = cells.join(totals, group).groupBy(*group).agg(F.sum(gap).alias("ece"))
+    return cells.join(ece, group).select(*group, "bin", F.col("n").cast("long"), "confidence", "accuracy", "ece")

@@ -229,3 +229,58 @@ def split_counts(
     return plan.select(*group, "target", F.explode(parts).alias("_p")).select(
         *group, "target", "_p.split", "_p.fold", "_p.n"
     ).filter(F.col("n") > 0)
+
+
+def part_label(split: str = "split", fold: str = "fold"):
+    """'test', or split and fold as 'train:3' / 'val:3'."""
+    return F.when(F.col(fold).isNull(), F.col(split)).otherwise(F.concat_ws(":", F.col(split), F.col(fold).cast("string")))
+
+
+def shared_file_leaks(assigned: DataFrame, kind: str, key: str, group: Sequence[str] = ("dataset",), min_paths: int = 1) -> DataFrame:
+    """Groups of two or more samples that share ``key`` (one file), with the parts they land in.
+
+    ``assigned`` holds one row per sample with ``path``, ``split`` and ``fold``.
+    Only groups spanning at least ``min_paths`` distinct paths are reported. A
+    group leaks when its samples sit in more than one part (split and fold). The
+    set of parts is bounded by 1 + 2 k values, so it is safe to collect per
+    group; a key shared by many samples is still aggregated map-side.
+    """
+    return (
+        assigned.filter(F.col(key).isNotNull())
+        .groupBy(*group, F.col(key).alias("key"))
+        .agg(
+            F.count(F.lit(1)).alias("n_samples"),
+            F.count_distinct("path").alias("n_paths"),
+            F.array_sort(F.collect_set(part_label())).alias("parts"),
+        )
+        .filter((F.col("n_samples") >= 2) & (F.col("n_paths") >= min_paths))
+        .select(
+            *group, F.lit(kind).alias("kind"), "key", F.col("n_samples").cast("long"), F.col("n_paths").cast("long"),
+            F.size("parts").cast("long").alias("n_parts"), "parts", (F.size("parts") >= 2).alias("leaks"),
+        )
+    )
+
+
+def class_balance(counts: DataFrame, group: Sequence[str] = ("dataset",)) -> DataFrame:
+    """Share of each class in every part next to its share in the whole group.
+
+    ``counts`` holds (group..., target, split, fold, n) rows with n > 0. Every
+    class of the group gets a row in every part, with n = 0 where it is absent;
+    ``share_gap`` is the part share minus the group share.
+    """
+    group = list(group)
+    # Test parts have no fold; -1 stands in for it as a join key.
+    keyed = counts.withColumn("_fold_key", F.coalesce(F.col("fold"), F.lit(-1)))
+    parts = keyed.select(*group, "split", "fold", "_fold_key").distinct()
+    classes = keyed.groupBy(*group, "target").agg(F.sum("n").alias("_class_n"))
+    whole = Window.partitionBy(*group)
+    classes = classes.withColumn("dataset_share", F.col("_class_n") / F.sum("_class_n").over(whole))
+    # Both sides hold a few rows per group (parts x classes), however many samples there are.
+    cells = keyed.select(*group, "split", "_fold_key", "target", "n")
+    grid = parts.join(classes, group).join(cells, [*group, "split", "_fold_key", "target"], "left")
+    n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
+    in_part = Window.partitionBy(*group, "split", "_fold_key")
+    return grid.select(
+        *group, "split", "fold", "target", n.alias("n"),
+        (n / F.sum(n).over(in_part)).alias("share"), "dataset_share",
+    ).withColumn("share_gap", F.col("share") - F.col("dataset_share"))

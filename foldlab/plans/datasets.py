@@ -241,3 +241,41 @@ def assign_batches(spark: SparkSession, tables_dir: str, size: int = 32, epochs:
         "dataset", "fold", "split", "epoch", "sample_id", F.col("position").cast("long"),
         F.expr(f"position div {size}").cast("long").alias("batch_no"),
     )
+
+
+def fold_class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dataset, split and fold: each class's share next to its share in the dataset.
+
+    A class missing from a part gets n = 0. Like the split counts, the shares
+    follow from class counts and the quota rule alone, so no sample is ranked.
+    """
+    samples = split_samples(spark, tables_dir)
+    counts = samples.groupBy("dataset", "target").agg(F.count(F.lit(1)).alias("n"))
+    names = broadcast_if_small(_t(spark, tables_dir, "class_map").select("target", "category"))
+    return S.class_balance(S.split_counts(counts)).join(names, "target").select(
+        "dataset", "split", "fold", "category", "n", "share", "dataset_share", "share_gap"
+    )
+
+
+def split_leakage_check(spark: SparkSession, tables_dir: str, seed: int = 1) -> DataFrame:
+    """Samples of one dataset that share a file, and the splits and folds they land in.
+
+    Two kinds of sharing: the same path (kind 'path'), and the same content
+    hash of the path's latest listing under different paths (kind 'content',
+    copies of one file). ``leaks`` is true when a group spans more than one
+    part, so one image would be both trained on and evaluated.
+    """
+    samples = valid_samples(spark, tables_dir).select("dataset", "sample_id", "path")
+    listing = L.latest_per_path(
+        L.with_plain_path(_t(spark, tables_dir, "scan_files").select("file_id", "listed_at", "folder", "file_name", "content_hash")),
+        keep=("content_hash",),
+    ).select(F.col("plain_path").alias("path"), "content_hash")
+    assigned = (
+        compute_splits(spark, tables_dir, seed)
+        .select("dataset", "sample_id", "split", "fold")
+        .join(samples, ["dataset", "sample_id"])
+        .join(listing, "path", "left")
+    )
+    by_path = S.shared_file_leaks(assigned, "path", "path")
+    by_content = S.shared_file_leaks(assigned, "content", "content_hash", min_paths=2)
+    return by_path.unionByName(by_content)

@@ -169,3 +169,56 @@ SELECT dataset, sample_id, CAST(row_number() OVER (PARTITION BY dataset
        ORDER BY md5('shuffle:1:' || CAST(sample_id AS VARCHAR)), sample_id) - 1 AS BIGINT) AS position
 FROM s
 """
+
+FOLD_CLASS_BALANCE_SQL = "WITH " + _SAMPLES + """,
+parts AS (
+  SELECT dataset, target, 'test' AS split, CAST(NULL AS INTEGER) AS fold, q_test AS n FROM qt
+  UNION ALL SELECT dataset, target, 'val', fold, q_val FROM qv
+  UNION ALL SELECT dataset, target, 'train', fold, nf - q_val FROM qv
+),
+pos AS (SELECT * FROM parts WHERE n > 0),
+pk AS (SELECT DISTINCT dataset, split, fold FROM pos),
+cls AS (SELECT dataset, target, sum(n) AS cn FROM pos GROUP BY dataset, target),
+cls2 AS (SELECT *, cn / sum(cn) OVER (PARTITION BY dataset) AS dataset_share FROM cls),
+grid AS (
+  SELECT pk.dataset, pk.split, pk.fold, cls2.target, coalesce(p.n, 0) AS n, cls2.dataset_share
+  FROM pk JOIN cls2 ON pk.dataset = cls2.dataset
+  LEFT JOIN pos p ON p.dataset = pk.dataset AND p.split = pk.split AND p.fold IS NOT DISTINCT FROM pk.fold
+    AND p.target = cls2.target
+),
+sh AS (SELECT *, n / sum(n) OVER (PARTITION BY dataset, split, fold) AS share FROM grid)
+SELECT sh.dataset, sh.split, sh.fold, cm.category, CAST(sh.n AS BIGINT) AS n, sh.share, sh.dataset_share,
+       sh.share - sh.dataset_share AS share_gap
+FROM sh JOIN class_map cm ON sh.target = cm.target
+"""
+
+SPLIT_LEAKAGE_CHECK_SQL = "WITH sp AS (" + PREPARE_SPLITS_SQL + """),
+sm AS (
+  SELECT DISTINCT m.dataset, m.sample_id, m.path
+  FROM manifest_entries m JOIN class_map c ON m.category = c.category WHERE m.path IS NOT NULL
+),
+li AS (
+  SELECT p, content_hash FROM (
+    SELECT folder || '/' || file_name AS p, content_hash,
+           row_number() OVER (PARTITION BY folder || '/' || file_name ORDER BY listed_at DESC, file_id DESC) AS rn
+    FROM scan_files
+  ) WHERE rn = 1
+),
+a AS (
+  SELECT sp.dataset, sp.sample_id, sm.path, li.content_hash,
+         CASE WHEN sp.fold IS NULL THEN sp.split ELSE sp.split || ':' || CAST(sp.fold AS VARCHAR) END AS part
+  FROM sp JOIN sm ON sp.dataset = sm.dataset AND sp.sample_id = sm.sample_id LEFT JOIN li ON sm.path = li.p
+),
+g AS (
+  SELECT dataset, 'path' AS kind, path AS key, count(*) AS ns, count(DISTINCT path) AS np,
+         list_sort(list_distinct(list(part))) AS parts
+  FROM a GROUP BY dataset, path HAVING count(*) >= 2
+  UNION ALL
+  SELECT dataset, 'content', content_hash, count(*), count(DISTINCT path), list_sort(list_distinct(list(part)))
+  FROM a WHERE content_hash IS NOT NULL GROUP BY dataset, content_hash
+  HAVING count(*) >= 2 AND count(DISTINCT path) >= 2
+)
+SELECT dataset, kind, key, CAST(ns AS BIGINT) AS n_samples, CAST(np AS BIGINT) AS n_paths,
+       CAST(len(parts) AS BIGINT) AS n_parts, parts, len(parts) >= 2 AS leaks
+FROM g
+"""

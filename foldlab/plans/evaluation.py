@@ -126,6 +126,11 @@ def metric_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return long.select("run_tag", F.col("position").cast("int"), "metric", "value", label.alias("label"))
 
 
+def calibration_by_bin(spark: SparkSession, tables_dir: str, bins: int = 10) -> DataFrame:
+    """Reliability table of every run, fold, epoch and split, with its calibration error."""
+    return E.calibration_bins(E.with_scores(_scored(spark, tables_dir)), bins=bins)
+
+
 def run_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs ranked by fold-averaged test balanced accuracy within each class count."""
     avg = average_fold_metrics(spark, tables_dir)
@@ -163,3 +168,8 @@ def select_last_positive_epoch(spark: SparkSession, tables_dir: str) -> DataFram
 
 def best_checkpoint_per_fold(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.best_checkpoint_per_fold(_history(spark, tables_dir), read_table(spark, tables_dir, "model_checkpoints"))
+
+
+def checkpoint_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which logged epochs have a stored model, and which stored models have no log line."""
+    return H.checkpoint_coverage(_history(spark, tables_dir), read_table(spark, tables_dir, "model_checkpoints"))

@@ -230,3 +230,39 @@ SELECT run_tag, fold, epoch, ckpt_id, path, saved_at, num_classes, CAST(len(weig
   FROM model_checkpoints
 ) WHERE rn = 1
 """
+
+CALIBRATION_BY_BIN_SQL = "WITH " + SCORED_ROWS + f""",
+cal AS (
+  SELECT {_G}, CAST(least(floor(list_max(probs) * 10), 9) AS INTEGER) AS bin, list_max(probs) AS conf,
+         CASE WHEN prediction = target THEN 1.0 ELSE 0.0 END AS hit
+  FROM sc
+),
+cells AS (SELECT {_G}, bin, CAST(count(*) AS BIGINT) AS n, avg(conf) AS confidence, avg(hit) AS accuracy FROM cal GROUP BY {_G}, bin),
+tot AS (SELECT {_G}, sum(n) AS total FROM cells GROUP BY {_G}),
+ece AS (
+  SELECT {_G}, sum(n / total * abs(accuracy - confidence)) AS ece
+  FROM cells JOIN tot USING ({_G}) GROUP BY {_G}
+)
+SELECT {_G}, bin, n, confidence, accuracy, ece FROM cells JOIN ece USING ({_G})
+"""
+
+CHECKPOINT_COVERAGE_SQL = "WITH " + _LATEST_LOG + """,
+best AS (
+  SELECT run_tag, fold, epoch FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_tag, fold ORDER BY balanced_accuracy DESC, epoch ASC) AS rk
+    FROM logs WHERE balanced_accuracy > 0
+  ) WHERE rk = 1
+),
+lg AS (SELECT run_tag, fold, epoch, count(*) AS n_logged FROM train_history GROUP BY run_tag, fold, epoch),
+sv AS (SELECT run_tag, fold, epoch, count(*) AS n_saved FROM model_checkpoints GROUP BY run_tag, fold, epoch),
+k AS (
+  SELECT coalesce(lg.run_tag, sv.run_tag) AS run_tag, coalesce(lg.fold, sv.fold) AS fold,
+         coalesce(lg.epoch, sv.epoch) AS epoch,
+         CAST(coalesce(lg.n_logged, 0) AS BIGINT) AS n_logged, CAST(coalesce(sv.n_saved, 0) AS BIGINT) AS n_saved
+  FROM lg FULL OUTER JOIN sv ON lg.run_tag = sv.run_tag AND lg.fold = sv.fold AND lg.epoch = sv.epoch
+)
+SELECT k.run_tag, k.fold, k.epoch, k.n_logged, k.n_saved, b.epoch IS NOT NULL AS is_best,
+       CASE WHEN k.n_logged > 0 AND k.n_saved > 0 THEN 'logged_and_saved'
+            WHEN k.n_logged > 0 THEN 'logged_only' ELSE 'saved_only' END AS status
+FROM k LEFT JOIN best b ON k.run_tag = b.run_tag AND k.fold = b.fold AND k.epoch = b.epoch
+"""

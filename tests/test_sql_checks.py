@@ -63,6 +63,10 @@ CHECKS = {
     "new_images_per_class_daily": (feeds.new_images_per_class_daily, feeds_sql.NEW_IMAGES_PER_CLASS_DAILY_SQL),
     "manifest_upsert_from_events": (feeds.manifest_upsert_from_events, feeds_sql.MANIFEST_UPSERT_FROM_EVENTS_SQL),
     "live_validation_metrics": (feeds.live_validation_metrics, feeds_sql.LIVE_VALIDATION_METRICS_SQL),
+    "fold_class_balance": (datasets.fold_class_balance, datasets_sql.FOLD_CLASS_BALANCE_SQL),
+    "split_leakage_check": (datasets.split_leakage_check, datasets_sql.SPLIT_LEAKAGE_CHECK_SQL),
+    "calibration_by_bin": (evaluation.calibration_by_bin, evaluation_sql.CALIBRATION_BY_BIN_SQL),
+    "checkpoint_coverage": (evaluation.checkpoint_coverage, evaluation_sql.CHECKPOINT_COVERAGE_SQL),
 }
 
 
