@@ -124,3 +124,32 @@ def test_fold_average_skips_nulls(spark):
     assert out.roc_auc == pytest.approx(0.8)
     assert out.balanced_accuracy == pytest.approx(0.6)
     assert out.n_folds == 2
+
+
+def test_calibration_bins_equal_brute_force(spark):
+    rng = random.Random(7)
+    rows = []
+    for i in range(400):
+        group = i % 3
+        logits = [round(rng.gauss(0, 1.5), 2) for _ in range(4)]
+        rows.append((i, "r", group, 0, "val", i, rng.randrange(4), 0, logits, TS))
+    scored = E.with_scores(E.scored_rows(_preds(spark, rows)))
+    got = {(r.fold, r.bin): r for r in E.calibration_bins(scored).collect()}
+    cells: dict = {}
+    for r in scored.collect():
+        conf = max(r.probs)
+        b = min(int(math.floor(conf * 10)), 9)
+        cells.setdefault((r.fold, b), []).append((conf, float(r.prediction == r.target)))
+    assert set(got) == set(cells)
+    for fold in range(3):
+        keys = [k for k in cells if k[0] == fold]
+        total = sum(len(cells[k]) for k in keys)
+        ece = 0.0
+        for k in keys:
+            conf = np.mean([c for c, _ in cells[k]])
+            acc = np.mean([h for _, h in cells[k]])
+            ece += len(cells[k]) / total * abs(acc - conf)
+            assert got[k].n == len(cells[k])
+            assert got[k].confidence == pytest.approx(conf, abs=1e-12)
+            assert got[k].accuracy == pytest.approx(acc, abs=1e-12)
+        assert all(got[k].ece == pytest.approx(ece, abs=1e-12) for k in keys)

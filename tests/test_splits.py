@@ -94,3 +94,35 @@ def test_global_row_number_is_dense_and_ordered(spark):
     df = spark.range(3000).select(((F.col("id") * 37) % 1000).alias("t"), F.col("id").alias("k")).repartition(5)
     out = global_row_number(df, ["t", "k"], "rid", partitions=4).orderBy("t", "k").collect()
     assert [r.rid for r in out] == list(range(3000))
+
+
+def test_class_balance_fills_absent_classes_and_keeps_test(spark):
+    counts = spark.createDataFrame(
+        [("d", 0, "test", None, 3), ("d", 1, "test", None, 1), ("d", 0, "val", 0, 2), ("d", 1, "train", 0, 4)],
+        "dataset string, target int, split string, fold int, n long",
+    )
+    got = {(r.split, r.fold, r.target): r for r in S.class_balance(counts).collect()}
+    assert len(got) == 6
+    assert got[("test", None, 0)].n == 3 and got[("test", None, 0)].share == 0.75
+    assert got[("val", 0, 1)].n == 0 and got[("val", 0, 1)].share == 0.0
+    assert got[("val", 0, 0)].dataset_share == 0.5
+    assert got[("train", 0, 1)].share_gap == 0.5
+
+
+def test_shared_file_leaks_by_path_and_content(spark):
+    assigned = spark.createDataFrame(
+        [
+            ("d", 1, "a.jpg", "h1", "train", 0),
+            ("d", 2, "a.jpg", "h1", "val", 3),
+            ("d", 3, "b.jpg", "h2", "test", None),
+            ("d", 4, "c.jpg", "h2", "test", None),
+            ("d", 5, "e.jpg", None, "train", 1),
+            ("d", 6, "f.jpg", None, "train", 1),
+        ],
+        "dataset string, sample_id long, path string, content_hash string, split string, fold int",
+    )
+    by_path = S.shared_file_leaks(assigned, "path", "path").collect()
+    assert [(r.key, r.n_samples, r.parts, r.leaks) for r in by_path] == [("a.jpg", 2, ["train:0", "val:3"], True)]
+    by_content = {r.key: r for r in S.shared_file_leaks(assigned, "content", "content_hash", min_paths=2).collect()}
+    assert set(by_content) == {"h2"}
+    assert by_content["h2"].parts == ["test"] and not by_content["h2"].leaks
