@@ -34,6 +34,35 @@ def readable(images: DataFrame) -> DataFrame:
     )
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Deal a scan's rows over the session's cores before a Python-heavy map.
+
+    Pixel work costs CPU per image, not per byte, so a table stored in a few
+    files or row groups can leave most cores idle. When the scan has fewer
+    partitions than the session's default parallelism, its rows are dealt
+    round-robin over that many; a large scan already has more partitions and is
+    left alone, so no shuffle is added at scale. Only for plans without a
+    shuffle (scans, filters, projections), whose partitions are known without
+    running a job.
+    """
+    n = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
+
+
+def keyed_for_python(df: DataFrame, key: str = "file_id") -> DataFrame:
+    """Hash-partition the pixel side of a join on ``key`` before a Python-heavy map.
+
+    The join on ``key`` reuses this partitioning, so no exchange is added.
+    Unlike a plain join shuffle, whose partitions adaptive execution merges by
+    byte size, the count stays at ``spark.sql.shuffle.partitions`` (at least the
+    session's cores), so a small but CPU-heavy pixel table is not squeezed into
+    one Python task.
+    """
+    spark = df.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return df.repartition(n, key)
+
+
 def image_status(images: DataFrame) -> F.Column:
     """'ok', 'corrupt' (wrong pixel length) or 'missing' (null pixels)."""
     return (

@@ -34,6 +34,11 @@ def _readable(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.readable(_images(spark, tables_dir))
 
 
+def _pixels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readable images spread over the session's cores, for per-image Python work."""
+    return I.spread_scan(_readable(spark, tables_dir))
+
+
 # ---- single-image jobs -------------------------------------------------------------
 
 def image_shape_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,53 +52,53 @@ def image_shape_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def to_rgb(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return I.to_rgb(_readable(spark, tables_dir))
+    return I.to_rgb(_pixels(spark, tables_dir))
 
 
 def resize(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return I.resize(_readable(spark, tables_dir), SIZE)
+    return I.resize(_pixels(spark, tables_dir), SIZE)
 
 
 def to_tensor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return I.to_tensor(_readable(spark, tables_dir))
+    return I.to_tensor(_pixels(spark, tables_dir))
 
 
 def normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return I.normalize(I.to_tensor(_readable(spark, tables_dir)), FIXED_MEAN, FIXED_STD)
+    return I.normalize(I.to_tensor(_pixels(spark, tables_dir)), FIXED_MEAN, FIXED_STD)
 
 
 def random_vertical_flip(spark: SparkSession, tables_dir: str, seed: int = 1, epoch: int = 0) -> DataFrame:
-    return I.random_flip(_readable(spark, tables_dir), "vertical", 0.5, seed, epoch)
+    return I.random_flip(_pixels(spark, tables_dir), "vertical", 0.5, seed, epoch)
 
 
 def random_horizontal_flip(spark: SparkSession, tables_dir: str, seed: int = 1, epoch: int = 0) -> DataFrame:
-    return I.random_flip(_readable(spark, tables_dir), "horizontal", 0.5, seed, epoch)
+    return I.random_flip(_pixels(spark, tables_dir), "horizontal", 0.5, seed, epoch)
 
 
 def random_resized_crop(spark: SparkSession, tables_dir: str, seed: int = 1, epoch: int = 0) -> DataFrame:
-    return I.random_resized_crop(_readable(spark, tables_dir), SIZE, seed=seed, epoch=epoch)
+    return I.random_resized_crop(_pixels(spark, tables_dir), SIZE, seed=seed, epoch=epoch)
 
 
 def random_affine(spark: SparkSession, tables_dir: str, seed: int = 1, epoch: int = 0) -> DataFrame:
-    return I.random_affine(I.to_tensor(_readable(spark, tables_dir)), seed, epoch)
+    return I.random_affine(I.to_tensor(_pixels(spark, tables_dir)), seed, epoch)
 
 
 def gaussian_blur(spark: SparkSession, tables_dir: str, seed: int = 1, epoch: int = 0) -> DataFrame:
-    return I.gaussian_blur(I.to_tensor(_readable(spark, tables_dir)), seed=seed, epoch=epoch)
+    return I.gaussian_blur(I.to_tensor(_pixels(spark, tables_dir)), seed=seed, epoch=epoch)
 
 
 def random_rotation(spark: SparkSession, tables_dir: str, seed: int = 1, epoch: int = 0) -> DataFrame:
-    return I.random_rotation(I.to_tensor(_readable(spark, tables_dir)), seed=seed, epoch=epoch)
+    return I.random_rotation(I.to_tensor(_pixels(spark, tables_dir)), seed=seed, epoch=epoch)
 
 
 def image_channel_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean and n-1 deviation of each readable image's R, G and B in [0, 1] units."""
-    return I.channel_rows(I.channel_stats(_readable(spark, tables_dir)), ["file_id"])
+    return I.channel_rows(I.channel_stats(_pixels(spark, tables_dir)), ["file_id"])
 
 
 def preprocess_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Resize to 128 x 128, scale to [0, 1] channel first, normalise with fixed stats."""
-    imgs = _readable(spark, tables_dir).withColumn("mean", F.array(*map(F.lit, FIXED_MEAN))).withColumn(
+    imgs = _pixels(spark, tables_dir).withColumn("mean", F.array(*map(F.lit, FIXED_MEAN))).withColumn(
         "std", F.array(*map(F.lit, FIXED_STD))
     )
     return I.preprocess(imgs, SIZE)
@@ -125,7 +130,7 @@ def join_images_to_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tensor and target of every valid sample with a readable image, at native size."""
     files = sample_files(spark, tables_dir).filter(F.col("file_id").isNotNull())
-    readable = _readable(spark, tables_dir).select("file_id", "height", "width", "channels", "pixels")
+    readable = I.keyed_for_python(_readable(spark, tables_dir).select("file_id", "height", "width", "channels", "pixels"))
     with_img = files.join(readable, "file_id", "inner").select(
         F.col("sample_id").alias("file_id"), "target", "height", "width", "channels", "pixels"
     )
@@ -137,7 +142,7 @@ def build_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sample_image_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid samples with per-channel means and deviations of their readable image."""
-    stats = I.channel_stats(_readable(spark, tables_dir))
+    stats = I.channel_stats(_pixels(spark, tables_dir))
     return sample_files(spark, tables_dir).join(stats, "file_id", "inner")
 
 
@@ -196,7 +201,7 @@ def attach_fold_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def augment_images(spark: SparkSession, tables_dir: str, dataset: str = "mri_main", epoch: int = 0, seed: int = 1) -> DataFrame:
     """Training chain of one epoch for every fold's train samples of ``dataset``."""
     files = sample_files(spark, tables_dir).filter(F.col("dataset") == dataset)
-    readable = _readable(spark, tables_dir).select("file_id", "height", "width", "channels", "pixels")
+    readable = I.keyed_for_python(_readable(spark, tables_dir).select("file_id", "height", "width", "channels", "pixels"))
     stats = fold_stats_arrays(fold_train_stats(spark, tables_dir, seed).filter(F.col("dataset") == dataset))
     train = compute_splits(spark, tables_dir, seed).filter((F.col("split") == "train") & (F.col("dataset") == dataset))
     rows = (

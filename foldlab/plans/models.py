@@ -62,7 +62,7 @@ def score_images(spark: SparkSession, tables_dir: str, run_tag: str = SHARED_RUN
     """
     models = LN.collect_models(kept_fold_models(spark, tables_dir, run_tag).filter(F.col("fold") == fold), ["fold"])
     images = read_table(spark, tables_dir, "scan_images")
-    readable = I.readable(images)
+    readable = I.spread_scan(I.readable(images))
     scored = LN.score_with_models(readable, models, ["file_id"], ["fold"])
     shapes = {(m["shape"][1], m["shape"][2]) for m in models.values()}
     fits = F.lit(False)
@@ -79,7 +79,7 @@ def test_images(spark: SparkSession, tables_dir: str, dataset: str = MAIN_DATASE
     """Test rows of ``dataset`` with their readable image."""
     test = compute_splits(spark, tables_dir, seed).filter((F.col("split") == "test") & (F.col("dataset") == dataset))
     files = sample_files(spark, tables_dir).filter(F.col("dataset") == dataset).select("sample_id", "file_id")
-    readable = I.readable(read_table(spark, tables_dir, "scan_images")).select("file_id", "height", "width", "channels", "pixels")
+    readable = I.keyed_for_python(I.readable(read_table(spark, tables_dir, "scan_images")).select("file_id", "height", "width", "channels", "pixels"))
     return test.select("sample_id", "target").join(files, "sample_id").join(readable, "file_id")
 
 
@@ -115,7 +115,7 @@ def model_features(spark: SparkSession, tables_dir: str, dataset: str = MAIN_DAT
     """Train and val rows of every fold with a flat model input: RGB, resized, / 255, CHW."""
     splits = compute_splits(spark, tables_dir, seed).filter((F.col("dataset") == dataset) & (F.col("split") != "test"))
     files = sample_files(spark, tables_dir).filter(F.col("dataset") == dataset).select("sample_id", "file_id")
-    readable = I.readable(read_table(spark, tables_dir, "scan_images")).select("file_id", "height", "width", "channels", "pixels")
+    readable = I.keyed_for_python(I.readable(read_table(spark, tables_dir, "scan_images")).select("file_id", "height", "width", "channels", "pixels"))
     rows = splits.select("sample_id", "target", "split", "fold").join(files, "sample_id").join(readable, "file_id")
     resized = I.resize(rows.select(F.col("sample_id").alias("file_id"), "height", "width", "channels", "pixels"), size)
     tensors = I.to_tensor(resized.withColumn("channels", F.lit(3)))
@@ -302,7 +302,7 @@ def run_fold_experiment(spark: SparkSession, tables_dir: str, epochs: int = 20,
     splits = IO.read_splits(spark, f"{workdir}/splits").filter(F.col("dataset") == MAIN_DATASET)
     stats = fold_stats_arrays(fold_train_stats(spark, tables_dir, seed).filter(F.col("dataset") == MAIN_DATASET)).drop("dataset")
     files = sample_files(spark, tables_dir).filter(F.col("dataset") == MAIN_DATASET).select("sample_id", "file_id")
-    readable = I.readable(read_table(spark, tables_dir, "scan_images")).select("file_id", "height", "width", "channels", "pixels")
+    readable = I.keyed_for_python(I.readable(read_table(spark, tables_dir, "scan_images")).select("file_id", "height", "width", "channels", "pixels"))
     imgs = splits.select("sample_id", "target", "split", "fold").join(files, "sample_id").join(readable, "file_id")
     own = imgs.filter(F.col("split") != "test")
     val = with_batches(own.filter(F.col("split") == "val"), ["fold"])
