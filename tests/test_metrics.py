@@ -8,6 +8,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from foldlab.functions import logits as LG
 from foldlab.operators import metrics as E
@@ -153,3 +154,14 @@ def test_calibration_bins_equal_brute_force(spark):
             assert got[k].confidence == pytest.approx(conf, abs=1e-12)
             assert got[k].accuracy == pytest.approx(acc, abs=1e-12)
         assert all(got[k].ece == pytest.approx(ece, abs=1e-12) for k in keys)
+
+
+def test_score_buckets_never_increase_as_scores_fall(spark):
+    rng = random.Random(3)
+    scores = [0.0, 1.0, 5e-324, 1e-300, 0.5, 0.5000000000000001] + [rng.random() ** rng.choice([1, 8, 40]) for _ in range(3000)]
+    df = spark.createDataFrame([(s,) for s in scores], "score double")
+    rows = df.select("score", E.score_bucket(F.col("score")).alias("b")).collect()
+    ordered = sorted(rows, key=lambda r: -r.score)
+    assert all(a.b >= b.b for a, b in zip(ordered, ordered[1:]))
+    near_zero = {r.b for r in rows if 0 < r.score < 1e-3}
+    assert len(near_zero) > 100
