@@ -1,8 +1,8 @@
 """Model jobs: checkpoint index, batch scoring, per-fold fitting and training,
 evaluation of fold models on the shared test set, and the whole fold experiment.
 
-Training re-aims the reference's one-device ResNet loop at Spark: linear models
-on image tensors, every fold trained in the same distributed pass per epoch.
+Training fits linear models on image tensors instead of a single-device deep
+network: every fold is trained in the same distributed pass per epoch.
 """
 
 from __future__ import annotations
