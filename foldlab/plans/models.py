@@ -10,6 +10,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -163,8 +164,12 @@ def _load_state(spark: SparkSession, workdir: str):
     last = state.agg(F.max("epoch")).first()[0]
     if last is None:
         return None
-    rows = state.filter(F.col("epoch") == last).collect()
-    return last, {r["fold"]: r for r in rows}
+    table = state.filter(F.col("epoch") == last).toArrow()
+    cols = {name: LN.list_rows(table.column(name)) for name in ("w", "m", "v")}
+    out = {}
+    for i, fold in enumerate(table.column("fold").to_pylist()):
+        out[fold] = {"t": table.column("t")[i].as_py(), **{name: cols[name][i] for name in cols}}
+    return last, out
 
 
 def train_folds(
@@ -204,23 +209,36 @@ def train_folds(
             weights[f] = np.asarray(r["w"]).reshape(num_classes, n_features + 1)
             states[f] = {"t": r["t"], "m": np.asarray(r["m"]).reshape(weights[f].shape), "v": np.asarray(r["v"]).reshape(weights[f].shape)}
         start = last + 1
-    state_schema = "fold int, epoch int, train_loss double, t int, w array<double>, m array<double>, v array<double>"
     for e in range(start, epochs + 1):
         part = rows if 0 < e < epochs else rows.filter(F.col("split") == ("train" if e == 0 else "val"))
         IO.write_table(LN.epoch_pass(part, weights, num_classes, featurize, e), f"{workdir}/pass/epoch={e}")
         if e == epochs:
             break
-        sums = LN.reduce_gradients(spark.read.parquet(f"{workdir}/pass/epoch={e}")).collect()
-        recs = []
+        sums = LN.reduce_gradients(spark.read.parquet(f"{workdir}/pass/epoch={e}")).toArrow()
+        sum_fold = sums.column("fold").to_numpy()
+        sum_chunk = sums.column("chunk").to_numpy()
+        sum_values = LN.list_rows(sums.column("values"))
+        sum_n = sums.column("n").to_numpy()
+        sum_loss = sums.column("loss_sum").to_numpy()
+        losses = []
         for f in folds:
-            chunks = sorted((r for r in sums if r["fold"] == f), key=lambda r: r["chunk"])
-            n = chunks[0]["n"]
-            g = np.concatenate([np.asarray(r["values"]) for r in chunks]).reshape(weights[f].shape) / n
-            loss = sum(r["loss_sum"] for r in chunks) / n
+            idx = np.flatnonzero(sum_fold == f)
+            idx = idx[np.argsort(sum_chunk[idx])]
+            n = int(sum_n[idx[0]])
+            g = np.concatenate([sum_values[i] for i in idx]).reshape(weights[f].shape) / n
+            losses.append(float(sum_loss[idx].sum()) / n)
             weights[f] = opt.step(weights[f], g, states[f])
-            s = states[f]
-            recs.append((int(f), e, float(loss), int(s["t"]), weights[f].ravel().tolist(), s["m"].ravel().tolist(), s["v"].ravel().tolist()))
-        spark.createDataFrame(recs, state_schema).write.mode("append").parquet(f"{workdir}/state")
+        # Model-sized arrays go to Spark as Arrow columns, not as Python floats.
+        state = pa.table({
+            "fold": pa.array([int(f) for f in folds], pa.int32()),
+            "epoch": pa.array([e] * len(folds), pa.int32()),
+            "train_loss": pa.array(losses, pa.float64()),
+            "t": pa.array([int(states[f]["t"]) for f in folds], pa.int32()),
+            "w": LN.list_column([weights[f] for f in folds]),
+            "m": LN.list_column([states[f]["m"] for f in folds]),
+            "v": LN.list_column([states[f]["v"] for f in folds]),
+        })
+        spark.createDataFrame(state).write.mode("append").parquet(f"{workdir}/state")
     passes = spark.read.parquet(f"{workdir}/pass")
     val = passes.filter((F.col("kind") == "val") & (F.col("epoch") >= 1)).select(
         "fold", (F.col("epoch") - 1).alias("epoch"), "sample_id", "target", "batch_no", F.col("values").alias("logits")
@@ -317,8 +335,10 @@ def run_fold_experiment(spark: SparkSession, tables_dir: str, epochs: int = 20,
     history = spark.read.parquet(f"{workdir}/history")
     index = save_kept_models(spark, workdir, history, (3, size[0], size[1]), "run_fold_experiment")
     best = index.select("fold", "epoch")
-    state = spark.read.parquet(f"{workdir}/state").join(best, ["fold", "epoch"]).collect()
-    weights = {r["fold"]: np.asarray(r["w"]).reshape(NUM_CLASSES, n + 1) for r in state}
+    state = spark.read.parquet(f"{workdir}/state").join(best, ["fold", "epoch"]).select("fold", "w").toArrow()
+    weights = {
+        f: w.reshape(NUM_CLASSES, n + 1) for f, w in zip(state.column("fold").to_pylist(), LN.list_rows(state.column("w")))
+    }
     folds = F.explode(F.sequence(F.lit(0), F.lit(4))).alias("fold")
     test = imgs.filter(F.col("split") == "test").select("sample_id", "target", "file_id", "height", "width", "channels", "pixels", folds)
     test = with_batches(test, ["fold"]).withColumn("split", F.lit("test")).join(stats, "fold").filter(F.col("fold").isin(list(weights)))
