@@ -136,7 +136,7 @@ def fit_classifier(spark: SparkSession, tables_dir: str, reg: float = 1e-3, k: i
     feats = spark.read.parquet(f"{out}/features").withColumn("features", array_to_vector("x"))
 
     def fit(fold: int):
-        train = feats.filter((F.col("fold") == fold) & (F.col("split") == "train"))
+        train = LN.sized_for_iterations(feats.filter((F.col("fold") == fold) & (F.col("split") == "train")), "x")
         lr = LogisticRegression(
             family="multinomial", regParam=2 * reg, elasticNetParam=0.0, standardization=False,
             maxIter=100, tol=1e-6, labelCol="target", featuresCol="features",

@@ -130,3 +130,19 @@ def test_live_metrics_equal_batch_evaluation_on_odd_rows(spark):
     assert [live[0][c] for c in cols] == pytest.approx([batch[0][c] for c in cols], rel=1e-12)
     assert [again[0][c] for c in cols] == [live[0][c] for c in cols]
     assert batch[0].n_rows == 5
+
+
+def test_fit_classifier_beats_chance_on_every_fold(spark, data_root):
+    sf = os.path.join(data_root, "sf0.1")
+    rows = models.fit_classifier(spark, sf).collect()
+    val = {(r.sample_id, r.fold) for r in models.compute_splits(spark, sf).filter(
+        (F.col("dataset") == models.MAIN_DATASET) & (F.col("split") == "val")).collect()}
+    assert rows and all((r.sample_id, r.fold) in val for r in rows)
+    for fold in range(5):
+        mine = [r for r in rows if r.fold == fold]
+        assert all(len(r.logits) == 4 and r.prediction == r.logits.index(max(r.logits)) for r in mine)
+        recalls = []
+        for t in {r.target for r in mine}:
+            hits = [r.prediction == t for r in mine if r.target == t]
+            recalls.append(sum(hits) / len(hits))
+        assert sum(recalls) / len(recalls) >= 0.5
