@@ -284,6 +284,9 @@ def train_with_validation(spark: SparkSession, tables_dir: str, epochs: int = 20
         IO.write_table(train.unionByName(val), f"{workdir}/features")
         rows = spark.read.parquet(f"{workdir}/features")
     c, (h, w) = 3, MODEL_INPUT
+    # Fixed features make each pass light NumPy work: fewer, fuller partitions
+    # cut the per-epoch scheduling cost.
+    rows = LN.sized_for_iterations(rows, "x")
     history = train_folds(spark, rows, None, c * h * w, workdir, epochs, lr, weight_decay)
     IO.write_table(history, f"{workdir}/history")
     history = spark.read.parquet(f"{workdir}/history")
