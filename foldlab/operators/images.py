@@ -169,14 +169,26 @@ def resize(images: DataFrame, size: tuple[int, int] = (128, 128), id_col: str =
 TENSOR_FIELDS = (("channels", T.IntegerType()), ("height", T.IntegerType()), ("width", T.IntegerType()), ("values", FLOATS))
 
 
-def to_tensor(images: DataFrame, id_col: str = "file_id", keep: Sequence[tuple[str, T.DataType]] = ()) -> DataFrame:
-    """RGB form as channel-first floats in [0, 1]."""
+def to_tensor(
+    images: DataFrame,
+    id_col: str = "file_id",
+    keep: Sequence[tuple[str, T.DataType]] = (),
+    transform: Callable[[np.ndarray], np.ndarray] | None = None,
+) -> DataFrame:
+    """RGB form as channel-first floats in [0, 1].
+
+    ``transform``, when given, maps each (3, height, width) float tensor to a
+    new tensor inside the same Arrow pass; the output takes its shape.
+    """
     schema = _schema((id_col, T.LongType()), *keep, *TENSOR_FIELDS)
     keep_names = [k for k, _ in keep]
 
     def fn(r):
         t = PX.to_tensor(PX.to_rgb(_img(r)))
-        return {id_col: r[id_col], **{k: r[k] for k in keep_names}, "channels": 3, "height": r["height"], "width": r["width"], "values": t.ravel()}
+        if transform is not None:
+            t = np.asarray(transform(t), dtype=np.float32)
+        c, h, w = t.shape
+        return {id_col: r[id_col], **{k: r[k] for k in keep_names}, "channels": c, "height": h, "width": w, "values": t.ravel()}
 
     return map_rows(images.select(id_col, *keep_names, "height", "width", "channels", "pixels"), fn, schema)
 

@@ -127,8 +127,12 @@ def join_images_to_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return written.select("sample_id", "file_id", "height", "width", "channels", "status")
 
 
-def build_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tensor and target of every valid sample with a readable image, at native size."""
+def build_samples(spark: SparkSession, tables_dir: str, transform=None) -> DataFrame:
+    """Tensor and target of every valid sample with a readable image, at native size.
+
+    ``transform`` is an optional user function from a (3, height, width) float
+    tensor to a tensor, applied to every sample on the executors.
+    """
     files = sample_files(spark, tables_dir).filter(F.col("file_id").isNotNull())
     readable = I.keyed_for_python(_readable(spark, tables_dir).select("file_id", "height", "width", "channels", "pixels"))
     with_img = files.join(readable, "file_id", "inner").select(
@@ -136,7 +140,7 @@ def build_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     missing = sample_files(spark, tables_dir).join(with_img.select(F.col("file_id").alias("sample_id")), "sample_id", "left_anti")
     IO.write_table(missing.select("dataset", "sample_id", "path", "file_id"), f"{run_folder(spark, 'build_samples')}/quarantine")
-    t = I.to_tensor(with_img, keep=[("target", T.IntegerType())])
+    t = I.to_tensor(with_img, keep=[("target", T.IntegerType())], transform=transform)
     return t.select(F.col("file_id").alias("sample_id"), "target", "channels", "height", "width", "values")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import os
 
 import numpy as np
 import pytest
@@ -121,3 +122,16 @@ def test_tensor_and_normalize(spark):
         assert np.allclose((np.array(a.values) - 0.2) / 0.25, np.array(b.values), atol=1e-5)
     with pytest.raises(ValueError):
         I.normalize(t, (0.2, 0.2, 0.2), (0.25, 0.0, 0.25))
+
+
+def test_build_samples_applies_a_user_transform(spark, data_root):
+    from foldlab.plans import images as plans
+
+    small = os.path.join(data_root, "sf0.001")
+    plain = {r.sample_id: r for r in plans.build_samples(spark, small).collect()}
+    flipped = {r.sample_id: r for r in plans.build_samples(spark, small, transform=lambda t: 1.0 - t[:, ::-1, :]).collect()}
+    assert plain and set(plain) == set(flipped)
+    for sid, r in plain.items():
+        a = np.asarray(r["values"], np.float32).reshape(3, r.height, r.width)
+        b = np.asarray(flipped[sid]["values"], np.float32).reshape(3, r.height, r.width)
+        assert np.allclose(b, 1.0 - a[:, ::-1, :], atol=1e-6)
