@@ -25,3 +25,38 @@ SELECT s.sample_id, l.file_id, i.height, i.width, i.channels,
             WHEN octet_length(i.pixels) <> i.height * i.width * i.channels THEN 'corrupt' ELSE 'ok' END AS status
 FROM s LEFT JOIN l ON s.path = l.p LEFT JOIN scan_images i ON l.file_id = i.file_id
 """
+
+# Per readable image and RGB channel: the channel's bytes / 255 (grey repeated,
+# alpha dropped), their mean and their n - 1 deviation.
+_IMAGE_STATS = """
+r AS (
+  SELECT file_id, height * width AS n, channels, hex(pixels) AS hx FROM scan_images
+  WHERE pixels IS NOT NULL AND octet_length(pixels) = height * width * channels
+),
+k AS (SELECT file_id, channels, hx, unnest(range(n * 3)) AS k FROM r),
+v AS (
+  SELECT file_id, CAST(k % 3 AS INTEGER) AS channel,
+         CAST('0x' || substr(hx, 2 * ((k // 3) * channels + CASE WHEN channels >= 3 THEN k % 3 ELSE 0 END) + 1, 2) AS INTEGER) / 255.0 AS x
+  FROM k
+),
+st AS (SELECT file_id, channel, avg(x) AS mean, stddev_samp(x) AS std FROM v GROUP BY file_id, channel)
+"""
+
+IMAGE_CHANNEL_STATS_SQL = "WITH " + _IMAGE_STATS + "SELECT file_id, channel, mean, std FROM st"
+
+DATASET_CHANNEL_STATS_SQL = "WITH " + _IMAGE_STATS + """,
+s AS (
+  SELECT DISTINCT m.dataset, m.sample_id, m.path FROM manifest_entries m JOIN class_map c ON m.category = c.category
+  WHERE m.path IS NOT NULL
+),
+l AS (
+  SELECT p, file_id FROM (
+    SELECT folder || '/' || file_name AS p, file_id,
+           row_number() OVER (PARTITION BY folder || '/' || file_name ORDER BY listed_at DESC, file_id DESC) AS rn
+    FROM scan_files
+  ) WHERE rn = 1
+)
+SELECT s.dataset, st.channel, avg(st.mean) AS mean, avg(st.std) AS std, CAST(count(*) AS BIGINT) AS n_images
+FROM s JOIN l ON s.path = l.p JOIN st ON st.file_id = l.file_id
+GROUP BY s.dataset, st.channel
+"""
