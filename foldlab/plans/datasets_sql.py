@@ -222,3 +222,24 @@ SELECT dataset, kind, key, CAST(ns AS BIGINT) AS n_samples, CAST(np AS BIGINT) A
        CAST(len(parts) AS BIGINT) AS n_parts, parts, len(parts) >= 2 AS leaks
 FROM g
 """
+
+# Batches of 32 over three epochs: train rows in a fresh seeded order per epoch,
+# val rows and (once per fold) test rows in sample_id order.
+ASSIGN_BATCHES_SQL = "WITH sp AS (" + PREPARE_SPLITS_SQL + """),
+c AS (
+  SELECT sp.dataset, sp.fold, sp.split, e.epoch, sp.sample_id FROM sp, (SELECT CAST(range AS INTEGER) AS epoch FROM range(3)) e
+  WHERE sp.split <> 'test'
+  UNION ALL
+  SELECT sp.dataset, f.fold, sp.split, e.epoch, sp.sample_id
+  FROM sp, (SELECT CAST(range AS INTEGER) AS fold FROM range(5)) f, (SELECT CAST(range AS INTEGER) AS epoch FROM range(3)) e
+  WHERE sp.split = 'test'
+),
+r AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY dataset, fold, split, epoch
+    ORDER BY CASE WHEN split = 'train' THEN md5('batch:1:' || CAST(epoch AS VARCHAR) || ':' || CAST(sample_id AS VARCHAR)) ELSE '' END,
+             sample_id) - 1 AS position
+  FROM c
+)
+SELECT dataset, fold, split, epoch, sample_id, CAST(position AS BIGINT) AS position, CAST(position // 32 AS BIGINT) AS batch_no FROM r
+"""

@@ -1,5 +1,7 @@
 """SQL statements of what the image bookkeeping jobs compute, for checking them in DuckDB."""
 
+from foldlab.plans.datasets_sql import PREPARE_SPLITS_SQL
+
 IMAGE_SHAPE_PROFILE_SQL = """
 SELECT height, width, channels, mode,
        CAST(sum(CASE WHEN pixels IS NOT NULL AND octet_length(pixels) = height * width * channels THEN 1 ELSE 0 END) AS BIGINT) AS n_ok,
@@ -60,3 +62,23 @@ SELECT s.dataset, st.channel, avg(st.mean) AS mean, avg(st.std) AS std, CAST(cou
 FROM s JOIN l ON s.path = l.p JOIN st ON st.file_id = l.file_id
 GROUP BY s.dataset, st.channel
 """
+
+# Training-image statistics of each fold: the dataset rule over the fold's train samples.
+FOLD_CHANNEL_STATS_SQL = "WITH sp AS (" + PREPARE_SPLITS_SQL + "), " + _IMAGE_STATS + """,
+s AS (
+  SELECT DISTINCT m.dataset, m.sample_id, m.path FROM manifest_entries m JOIN class_map c ON m.category = c.category
+  WHERE m.path IS NOT NULL
+),
+l AS (
+  SELECT p, file_id FROM (
+    SELECT folder || '/' || file_name AS p, file_id,
+           row_number() OVER (PARTITION BY folder || '/' || file_name ORDER BY listed_at DESC, file_id DESC) AS rn
+    FROM scan_files
+  ) WHERE rn = 1
+)
+SELECT sp.dataset, sp.fold, st.channel, avg(st.mean) AS mean, avg(st.std) AS std, CAST(count(*) AS BIGINT) AS n_images
+FROM sp JOIN s ON sp.dataset = s.dataset AND sp.sample_id = s.sample_id
+JOIN l ON s.path = l.p JOIN st ON st.file_id = l.file_id
+WHERE sp.split = 'train'
+GROUP BY sp.dataset, sp.fold, st.channel
+"""
