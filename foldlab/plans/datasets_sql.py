@@ -243,3 +243,32 @@ r AS (
 )
 SELECT dataset, fold, split, epoch, sample_id, CAST(position AS BIGINT) AS position, CAST(position // 32 AS BIGINT) AS batch_no FROM r
 """
+
+# Folds dealt per class in seeded order, then the quota rule inside each fold
+# picks its validation rows in another seeded order.
+SPLIT_WITHIN_FOLDS_SQL = """
+WITH s AS (
+  SELECT DISTINCT m.dataset, m.sample_id, c.target
+  FROM manifest_entries m JOIN class_map c ON m.category = c.category
+  WHERE m.path IS NOT NULL
+),
+f AS (
+  SELECT s.*, CAST((row_number() OVER (PARTITION BY dataset, target
+         ORDER BY md5('fold:1:' || CAST(sample_id AS VARCHAR)), sample_id) - 1) % 5 AS INTEGER) AS fold
+  FROM s
+),
+c AS (SELECT dataset, fold, target, count(*) AS n FROM f GROUP BY dataset, fold, target),
+q0 AS (SELECT *, sum(n) OVER (PARTITION BY dataset, fold) AS nn FROM c),
+q1 AS (SELECT *, (nn + 4) // 5 AS h FROM q0),
+q2 AS (SELECT *, (n * h) // nn AS base, (n * h) % nn AS rem FROM q1),
+q3 AS (SELECT *, h - sum(base) OVER (PARTITION BY dataset, fold) AS lft,
+              row_number() OVER (PARTITION BY dataset, fold ORDER BY rem DESC, target) AS ord FROM q2),
+q AS (SELECT dataset, fold, target, base + CASE WHEN ord <= lft THEN 1 ELSE 0 END AS q_val FROM q3),
+r AS (
+  SELECT f.*, row_number() OVER (PARTITION BY dataset, fold, target
+         ORDER BY md5('val:1:' || CAST(sample_id AS VARCHAR)), sample_id) - 1 AS rk
+  FROM f
+)
+SELECT r.dataset, r.sample_id, r.fold, r.target, CASE WHEN r.rk < q.q_val THEN 'val' ELSE 'train' END AS split
+FROM r JOIN q ON r.dataset = q.dataset AND r.fold = q.fold AND r.target = q.target
+"""

@@ -61,6 +61,7 @@ CHECKS = {
     "dataset_channel_stats": (images.dataset_channel_stats, images_sql.DATASET_CHANNEL_STATS_SQL),
     "fold_channel_stats": (images.fold_channel_stats, images_sql.FOLD_CHANNEL_STATS_SQL),
     "assign_batches": (datasets.assign_batches, datasets_sql.ASSIGN_BATCHES_SQL),
+    "split_within_folds": (datasets.split_within_folds, datasets_sql.SPLIT_WITHIN_FOLDS_SQL),
     "late_event_report": (feeds.late_event_report, feeds_sql.LATE_EVENT_REPORT_SQL),
     "file_catalogue_from_events": (feeds.file_catalogue_from_events, feeds_sql.FILE_CATALOGUE_FROM_EVENTS_SQL),
     "file_event_counts_hourly": (feeds.file_event_counts_hourly, feeds_sql.FILE_EVENT_COUNTS_HOURLY_SQL),
