@@ -82,3 +82,46 @@ JOIN l ON s.path = l.p JOIN st ON st.file_id = l.file_id
 WHERE sp.split = 'train'
 GROUP BY sp.dataset, sp.fold, st.channel
 """
+
+# Channel-first float tensors of readable images: element k of channel c, row i,
+# column j (k = (c * height + i) * width + j) is the RGB byte / 255 as a float.
+_TENSORS = """
+rt AS (
+  SELECT file_id, height, width, channels, hex(pixels) AS hx FROM scan_images
+  WHERE pixels IS NOT NULL AND octet_length(pixels) = height * width * channels
+),
+kt AS (SELECT file_id, height, width, channels, hx, unnest(range(3 * height * width)) AS k FROM rt),
+vt AS (
+  SELECT file_id, height, width, k,
+         CAST(CAST('0x' || substr(hx, 2 * ((k % (height * width)) * channels
+              + CASE WHEN channels >= 3 THEN k // (height * width) ELSE 0 END) + 1, 2) AS INTEGER) / 255.0 AS FLOAT) AS x
+  FROM kt
+)
+"""
+
+TO_TENSOR_SQL = "WITH " + _TENSORS + """
+SELECT file_id, 3 AS channels, height, width, list(x ORDER BY k) AS "values" FROM vt GROUP BY file_id, height, width
+"""
+
+NORMALIZE_SQL = "WITH " + _TENSORS + """
+SELECT file_id, 3 AS channels, height, width,
+       list(CAST((CAST(x AS DOUBLE) - CAST(0.2 AS DOUBLE)) / CAST(0.25 AS DOUBLE) AS FLOAT) ORDER BY k) AS "values"
+FROM vt GROUP BY file_id, height, width
+"""
+
+BUILD_SAMPLES_SQL = "WITH " + _TENSORS + """,
+s AS (
+  SELECT DISTINCT m.sample_id, m.path, c.target FROM manifest_entries m JOIN class_map c ON m.category = c.category
+  WHERE m.path IS NOT NULL
+),
+l AS (
+  SELECT p, file_id FROM (
+    SELECT folder || '/' || file_name AS p, file_id,
+           row_number() OVER (PARTITION BY folder || '/' || file_name ORDER BY listed_at DESC, file_id DESC) AS rn
+    FROM scan_files
+  ) WHERE rn = 1
+),
+t AS (SELECT file_id, height, width, list(x ORDER BY k) AS v FROM vt GROUP BY file_id, height, width)
+SELECT s.sample_id, s.target, 3 AS channels, t.height, t.width, t.v AS "values"
+FROM s JOIN l ON s.path = l.p JOIN t ON t.file_id = l.file_id
+"""

@@ -60,6 +60,9 @@ CHECKS = {
     "image_channel_stats": (images.image_channel_stats, images_sql.IMAGE_CHANNEL_STATS_SQL),
     "dataset_channel_stats": (images.dataset_channel_stats, images_sql.DATASET_CHANNEL_STATS_SQL),
     "fold_channel_stats": (images.fold_channel_stats, images_sql.FOLD_CHANNEL_STATS_SQL),
+    "to_tensor": (images.to_tensor, images_sql.TO_TENSOR_SQL),
+    "normalize": (images.normalize, images_sql.NORMALIZE_SQL),
+    "build_samples": (images.build_samples, images_sql.BUILD_SAMPLES_SQL),
     "assign_batches": (datasets.assign_batches, datasets_sql.ASSIGN_BATCHES_SQL),
     "split_within_folds": (datasets.split_within_folds, datasets_sql.SPLIT_WITHIN_FOLDS_SQL),
     "late_event_report": (feeds.late_event_report, feeds_sql.LATE_EVENT_REPORT_SQL),
