@@ -125,3 +125,35 @@ t AS (SELECT file_id, height, width, list(x ORDER BY k) AS v FROM vt GROUP BY fi
 SELECT s.sample_id, s.target, 3 AS channels, t.height, t.width, t.v AS "values"
 FROM s JOIN l ON s.path = l.p JOIN t ON t.file_id = l.file_id
 """
+
+# Every fold's own train and val samples, and every test sample once per fold,
+# among samples with a readable image, with the fold's training statistics.
+ATTACH_FOLD_STATS_SQL = "WITH sp AS (" + PREPARE_SPLITS_SQL + "), " + _IMAGE_STATS + """,
+s AS (
+  SELECT DISTINCT m.dataset, m.sample_id, m.path FROM manifest_entries m JOIN class_map c ON m.category = c.category
+  WHERE m.path IS NOT NULL
+),
+l AS (
+  SELECT p, file_id FROM (
+    SELECT folder || '/' || file_name AS p, file_id,
+           row_number() OVER (PARTITION BY folder || '/' || file_name ORDER BY listed_at DESC, file_id DESC) AS rn
+    FROM scan_files
+  ) WHERE rn = 1
+),
+ok AS (SELECT s.dataset, s.sample_id, l.file_id FROM s JOIN l ON s.path = l.p JOIN r ON r.file_id = l.file_id),
+fs AS (
+  SELECT sp.dataset, sp.fold, st.channel, avg(st.mean) AS m, avg(st.std) AS sd
+  FROM sp JOIN ok ON sp.dataset = ok.dataset AND sp.sample_id = ok.sample_id JOIN st ON st.file_id = ok.file_id
+  WHERE sp.split = 'train' GROUP BY sp.dataset, sp.fold, st.channel
+),
+fa AS (SELECT dataset, fold, list(m ORDER BY channel) AS mean, list(sd ORDER BY channel) AS std FROM fs GROUP BY dataset, fold),
+mem AS (
+  SELECT dataset, fold, sample_id, split FROM sp WHERE split <> 'test'
+  UNION ALL
+  SELECT sp.dataset, f.fold, sp.sample_id, sp.split FROM sp, (SELECT CAST(range AS INTEGER) AS fold FROM range(5)) f
+  WHERE sp.split = 'test'
+)
+SELECT mem.dataset, CAST(mem.fold AS INTEGER) AS fold, mem.sample_id, mem.split, fa.mean, fa.std
+FROM mem JOIN ok ON mem.dataset = ok.dataset AND mem.sample_id = ok.sample_id
+JOIN fa ON mem.dataset = fa.dataset AND mem.fold = fa.fold
+"""

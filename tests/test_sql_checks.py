@@ -63,6 +63,7 @@ CHECKS = {
     "to_tensor": (images.to_tensor, images_sql.TO_TENSOR_SQL),
     "normalize": (images.normalize, images_sql.NORMALIZE_SQL),
     "build_samples": (images.build_samples, images_sql.BUILD_SAMPLES_SQL),
+    "attach_fold_stats": (images.attach_fold_stats, images_sql.ATTACH_FOLD_STATS_SQL),
     "assign_batches": (datasets.assign_batches, datasets_sql.ASSIGN_BATCHES_SQL),
     "split_within_folds": (datasets.split_within_folds, datasets_sql.SPLIT_WITHIN_FOLDS_SQL),
     "late_event_report": (feeds.late_event_report, feeds_sql.LATE_EVENT_REPORT_SQL),
