@@ -157,3 +157,44 @@ SELECT mem.dataset, CAST(mem.fold AS INTEGER) AS fold, mem.sample_id, mem.split,
 FROM mem JOIN ok ON mem.dataset = ok.dataset AND mem.sample_id = ok.sample_id
 JOIN fa ON mem.dataset = fa.dataset AND mem.fold = fa.fold
 """
+
+# RGB bytes of readable images, row-major, channels interleaved.
+TO_RGB_SQL = """
+WITH r AS (
+  SELECT file_id, height, width, channels, hex(pixels) AS hx FROM scan_images
+  WHERE pixels IS NOT NULL AND octet_length(pixels) = height * width * channels
+),
+k AS (SELECT file_id, height, width, channels, hx, unnest(range(3 * height * width)) AS k FROM r)
+SELECT file_id, height, width,
+       unhex(string_agg(substr(hx, 2 * ((k // 3) * channels + CASE WHEN channels >= 3 THEN k % 3 ELSE 0 END) + 1, 2), ''
+                        ORDER BY k)) AS pixels
+FROM k GROUP BY file_id, height, width
+"""
+
+
+def _flip_sql(purpose: str, rows: bool) -> str:
+    """Seeded flip of epoch 0, seed 1: the draw is the first eight hex digits of
+    md5('<purpose>:1:<file_id>:0') over 2^32; below one half the image is flipped."""
+    source = (
+        "((CASE WHEN flipped THEN height - 1 - p // width ELSE p // width END) * width + p % width)"
+        if rows else
+        "((p // width) * width + CASE WHEN flipped THEN width - 1 - p % width ELSE p % width END)"
+    )
+    return f"""
+WITH r AS (
+  SELECT file_id, height, width, channels, hex(pixels) AS hx,
+         CAST('0x' || substr(md5('{purpose}:1:' || CAST(file_id AS VARCHAR) || ':0'), 1, 8) AS BIGINT) / 4294967296.0 < 0.5
+           AS flipped
+  FROM scan_images
+  WHERE pixels IS NOT NULL AND octet_length(pixels) = height * width * channels
+),
+k AS (SELECT *, unnest(range(channels * height * width)) AS k FROM r),
+b AS (SELECT file_id, flipped, height, width, k, k // channels AS p, k % channels AS ch, channels, hx FROM k)
+SELECT file_id, flipped, height, width,
+       unhex(string_agg(substr(hx, 2 * ({source} * channels + ch) + 1, 2), '' ORDER BY k)) AS pixels
+FROM b GROUP BY file_id, flipped, height, width
+"""
+
+
+RANDOM_VERTICAL_FLIP_SQL = _flip_sql("vflip", rows=True)
+RANDOM_HORIZONTAL_FLIP_SQL = _flip_sql("hflip", rows=False)

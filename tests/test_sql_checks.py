@@ -64,6 +64,9 @@ CHECKS = {
     "normalize": (images.normalize, images_sql.NORMALIZE_SQL),
     "build_samples": (images.build_samples, images_sql.BUILD_SAMPLES_SQL),
     "attach_fold_stats": (images.attach_fold_stats, images_sql.ATTACH_FOLD_STATS_SQL),
+    "to_rgb": (images.to_rgb, images_sql.TO_RGB_SQL),
+    "random_vertical_flip": (images.random_vertical_flip, images_sql.RANDOM_VERTICAL_FLIP_SQL),
+    "random_horizontal_flip": (images.random_horizontal_flip, images_sql.RANDOM_HORIZONTAL_FLIP_SQL),
     "assign_batches": (datasets.assign_batches, datasets_sql.ASSIGN_BATCHES_SQL),
     "split_within_folds": (datasets.split_within_folds, datasets_sql.SPLIT_WITHIN_FOLDS_SQL),
     "late_event_report": (feeds.late_event_report, feeds_sql.LATE_EVENT_REPORT_SQL),
