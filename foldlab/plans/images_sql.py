@@ -198,3 +198,29 @@ FROM b GROUP BY file_id, flipped, height, width
 
 RANDOM_VERTICAL_FLIP_SQL = _flip_sql("vflip", rows=True)
 RANDOM_HORIZONTAL_FLIP_SQL = _flip_sql("hflip", rows=False)
+
+# Logits of fold 0's kept model of the shared run over every readable image of
+# its input size: bias[c] + sum of weights[c][k] * (RGB byte / 255, channel first).
+SCORE_IMAGES_SQL = "WITH " + _TENSORS + """,
+m AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_tag, fold ORDER BY saved_at DESC, ckpt_id DESC) AS rn
+    FROM model_checkpoints WHERE run_tag = 'r18-aug5-b32-lr1e-4-main' AND fold = 0
+  ) WHERE rn = 1
+),
+cls AS (SELECT CAST(range AS INTEGER) AS c FROM range(64)),
+z AS (
+  SELECT vt.file_id, cls.c,
+         CAST(m.bias[cls.c + 1] AS DOUBLE)
+           + sum(CAST(vt.x AS DOUBLE) * CAST(m.weights[cls.c * (3 * vt.height * vt.width) + vt.k + 1] AS DOUBLE)) AS z
+  FROM vt JOIN m ON vt.height = m.in_height AND vt.width = m.in_width JOIN cls ON cls.c < m.num_classes
+  GROUP BY vt.file_id, cls.c, m.bias
+),
+lg AS (SELECT file_id, list(z ORDER BY c) AS logits FROM z GROUP BY file_id),
+s1 AS (SELECT *, list_max(logits) AS mx FROM lg),
+s2 AS (SELECT *, list_transform(logits, lambda x: exp(x - mx)) AS e FROM s1),
+s3 AS (SELECT *, list_reduce(e, lambda a, b: a + b) AS den FROM s2)
+SELECT file_id, logits, list_transform(e, lambda x: x / den) AS probs,
+       CAST(list_position(logits, mx) - 1 AS INTEGER) AS prediction
+FROM s3
+"""

@@ -65,6 +65,7 @@ CHECKS = {
     "build_samples": (images.build_samples, images_sql.BUILD_SAMPLES_SQL),
     "attach_fold_stats": (images.attach_fold_stats, images_sql.ATTACH_FOLD_STATS_SQL),
     "to_rgb": (images.to_rgb, images_sql.TO_RGB_SQL),
+    "score_images": (models.score_images, images_sql.SCORE_IMAGES_SQL),
     "random_vertical_flip": (images.random_vertical_flip, images_sql.RANDOM_VERTICAL_FLIP_SQL),
     "random_horizontal_flip": (images.random_horizontal_flip, images_sql.RANDOM_HORIZONTAL_FLIP_SQL),
     "assign_batches": (datasets.assign_batches, datasets_sql.ASSIGN_BATCHES_SQL),
