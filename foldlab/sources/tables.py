@@ -132,15 +132,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int = 64) -> DataFrame:
-    """Read one table folder as a file stream with its declared schema.
+    """Read one table as a file stream with its declared schema.
 
-    New Parquet files that land next to the table and match its name are picked
-    up by later micro-batches.
+    The table may be one Parquet file or a Parquet folder; new files written
+    into a folder table are picked up by later micro-batches. The path is
+    given as a glob (``<name>.parquet{,}`` matches exactly the table path),
+    because the file stream source lists a matched file or folder but refuses a
+    plain path to a single file.
     """
     return (
         spark.readStream.format("parquet")
         .schema(SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}.parquet")
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .load(tables_dir.rstrip("/"))
+        .load(table_path(tables_dir, name) + "{,}")
     )
