@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldlab.llm.components import connected_components
+from foldlab.llm.prefilter import rows_that_may_match
 from foldlab.llm.steps import Steps
 from foldlab.llm.words import flat, hashed_words, mixed, seeds, shingle_sets, slices
 
@@ -161,7 +162,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         .select("doc_id", "key", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
     )
     tiles = steps.keep(tiles, "tiles")
-    links = tiles.join(texts, "doc_id").groupBy("key", "i", "j").applyInArrow(
+    links = tiles.join(rows_that_may_match(texts, "doc_id", tiles), "doc_id").groupBy("key", "i", "j").applyInArrow(
         lambda group: _compared(group, words, percent), "a long, b long",
     )
     joined = connected_components(steps, links)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from foldlab.llm import contamination, language_model, repeated_passages
 from foldlab.llm import near_duplicates as near
 
 
@@ -14,3 +16,24 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of texts that share at least 85% of their three-word shingles."""
     return near.near_duplicates(table(spark, tables_dir, "documents"), words=3, percent=85)
+
+
+def _share(column: str, parts: int) -> Column:
+    """A fixed pseudo-random part number of each id."""
+    return F.crc32(F.col(column).cast("string")) % parts
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log10 probability, under counts from six sevenths of the documents."""
+    docs = table(spark, tables_dir, "documents")
+    return language_model.scored_texts(docs.withColumn("held_out", _share("doc_id", 7) == 2))
+
+
+def passages_seen_before(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every passage of over 50 words that a document shares with an earlier one."""
+    return repeated_passages.repeated_passages(table(spark, tables_dir, "documents"))
+
+
+def leaked_benchmark_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that holds at least half of a benchmark text, in any order."""
+    return contamination.benchmark_leaks(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))

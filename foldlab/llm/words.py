@@ -16,8 +16,12 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 4 << 20
 
-_SOLID = np.ones(256, bool)
-_SOLID[list(b" \t\n\x0b\x0c\r")] = False
+#: Bytes that belong to words.
+SOLID = np.ones(256, bool)
+SOLID[list(b" \t\n\x0b\x0c\r")] = False
+#: The same without ASCII punctuation, so that "end." and "end" are one word.
+UNPUNCTUATED = SOLID.copy()
+UNPUNCTUATED[[b for b in range(33, 127) if not chr(b).isalnum()]] = False
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -75,9 +79,9 @@ def flat(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def hashed_words(data: np.ndarray, offsets: np.ndarray) -> Words:
+def hashed_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray = SOLID) -> Words:
     """Find and hash every word of the texts ``data[offsets[i]:offsets[i + 1]]``."""
-    solid = _SOLID[data]
+    solid = word_bytes[data]
     first, last = solid.copy(), solid.copy()
     first[1:] &= ~solid[:-1]
     last[:-1] &= ~solid[1:]
