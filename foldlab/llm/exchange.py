@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Text bytes in one block, and so in the memory of one task.
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
 
 
 def in_blocks(docs: DataFrame) -> tuple[DataFrame, int]:
@@ -30,11 +30,18 @@ def in_blocks(docs: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _packed(arrays: list[np.ndarray]) -> pa.Array:
-    return pa.array([a.tobytes() for a in arrays], pa.binary())
+    """64-bit numbers as bytes, all lowest bytes first: small numbers then compress well."""
+    return pa.array([a.view(np.uint8).reshape(-1, 8).T.tobytes() for a in arrays], pa.binary())
 
 
 def _unpacked(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
-    return [np.frombuffer(value, kind) for value in column.to_pylist()]
+    planes = (np.frombuffer(value.as_buffer(), np.uint8).reshape(8, -1) for value in column)
+    return [np.ascontiguousarray(p.T).reshape(-1).view(kind) for p in planes]
+
+
+def _steps(items: np.ndarray) -> np.ndarray:
+    """Sorted hashes as the distance from each to the next, which are smaller numbers."""
+    return np.diff(items, prepend=np.uint64(0))
 
 
 def _statements(block: pa.Table, shards: int, state: Callable) -> pa.Table:
@@ -44,13 +51,13 @@ def _statements(block: pa.Table, shards: int, state: Callable) -> pa.Table:
     return pa.table({
         "shard": pa.array(present),
         "block": pa.array(np.full(len(present), block["_block"][0].as_py(), np.int32)),
-        "items": _packed(np.split(items, begins[1:]) if len(present) else []),
+        "items": _packed([_steps(x) for x in np.split(items, begins[1:])] if len(present) else []),
         "stated": _packed(np.split(stated, begins[1:]) if len(present) else []),
     })
 
 
 def _settled(shard: pa.Table, combine: np.ufunc, summary: Callable) -> pa.Table:
-    named = _unpacked(shard["items"], np.uint64)
+    named = [np.cumsum(x, dtype=np.uint64) for x in _unpacked(shard["items"], np.uint64)]
     distinct, place = np.unique(np.concatenate(named), return_inverse=True)
     order = np.argsort(place, kind="stable")
     stated = np.concatenate(_unpacked(shard["stated"], np.int64))[order]

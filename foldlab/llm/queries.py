@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldlab.llm import contamination, language_model, repeated_passages
+from foldlab.llm import byte_pairs, contamination, language_model, page_text, quality, repeated_passages
 from foldlab.llm import near_duplicates as near
 
 
@@ -37,3 +39,34 @@ def passages_seen_before(spark: SparkSession, tables_dir: str) -> DataFrame:
 def leaked_benchmark_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document that holds at least half of a benchmark text, in any order."""
     return contamination.benchmark_leaks(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality score; a quarter of the documents is kept out of the learning."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text", (_share("doc_id", 4) == 2).alias("held_out"))
+    labels = table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("good"))
+    chain = quality.fit_line_quality(docs.where("!held_out").join(labels, "doc_id"))
+    scored = quality.scored_quality(docs, chain)
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def tokenizer_definition(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
+    """Content of a tokenizer file in ``folder``, or in the folder that ``TOKENIZER_DIR`` names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
+def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's number of tokens, and digests of its token ids and of the text they decode to."""
+    definition = tokenizer_definition()
+    encoded = byte_pairs.encoded_texts(table(spark, tables_dir, "documents"), definition)
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return byte_pairs.decoded_texts(encoded, definition).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(ids, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's article without menus, notices, adverts, comments and other parts."""
+    return page_text.extracted_text(table(spark, tables_dir, "pages")).select("page_id", "url", "text", "n_chars")
