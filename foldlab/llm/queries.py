@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldlab.llm import byte_pairs, contamination, language_model, page_text, quality, repeated_passages
+from foldlab.llm import byte_pairs, contamination, language_model, page_text, quality, repeated_passages, vector_search
 from foldlab.llm import near_duplicates as near
 
 
@@ -70,3 +70,11 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page's article without menus, notices, adverts, comments and other parts."""
     return page_text.extracted_text(table(spark, tables_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best partners of every fiftieth embedding, by inner product of components in 1/256 steps."""
+    finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))  # also false for NaN, which Spark orders last
+    vectors = table(spark, tables_dir, "embeddings").where(finite)
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    return vector_search.nearest_by_product(vectors.select("vec_id", steps.alias("vector")), "vec_id % 50 = 0")
