@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldlab.llm import byte_pairs, contamination, language_model, page_text, quality, repeated_passages, vector_search
+from foldlab.llm import byte_pairs, contamination, language_model, page_language, page_text, quality, repeated_passages, vector_search
 from foldlab.llm import near_duplicates as near
 
 
@@ -78,3 +78,10 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = table(spark, tables_dir, "embeddings").where(finite)
     steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
     return vector_search.nearest_by_product(vectors.select("vec_id", steps.alias("vector")), "vec_id % 50 = 0")
+
+
+def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's language; letter pairs are learnt from the documents with a known one."""
+    declared = F.regexp_extract("html", r"(?i)<html\b[^>]*\blang\s*=\s*[\"']?([a-z]+)", 1)
+    pages = page_text.extracted_text(table(spark, tables_dir, "pages").withColumn("declared", declared))
+    return page_language.page_languages(pages, page_language.fit_letter_pairs(table(spark, tables_dir, "documents")))
