@@ -40,6 +40,21 @@ def log_sum_exp(z: Column | str) -> Column:
     return m + F.log(F.aggregate(z, F.lit(0.0), lambda acc, x: acc + F.exp(x - m)))
 
 
+def log_odds(z: Column | str) -> Column:
+    """Log-odds of each class against all others, to nine decimals.
+
+    They rank rows as the class probabilities do, but rows whose logits differ by a
+    constant get equal values. Probabilities that a double rounds to 1 or 0 are ties.
+    """
+    z = _c(z)
+
+    def one(x: Column, i: Column) -> Column:
+        odds = x - log_sum_exp(F.filter(z, lambda _, j: j != i))
+        return F.round(F.greatest(F.lit(-745.0), F.least(F.lit(36.7368), F.coalesce(odds, F.lit(36.7368)))), 9)
+
+    return F.when(valid_logits(z), F.transform(z, one))
+
+
 def cross_entropy(z: Column | str, target: Column | str) -> Column:
     """log(sum exp z) - z[target], computed stably; null for a bad target."""
     z, t = _c(z), _c(target)

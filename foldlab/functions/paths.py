@@ -27,7 +27,7 @@ def extract_file_index(name: Column | str, suffix: str = ".jpg") -> Column:
     '_007.jpg' gives 7; ' (1).jpg', '_1.JPG', '_1a.jpg' and names without '_'
     give null, and so does a value beyond the long range.
     """
-    digits = F.regexp_extract(_c(name), "_([0-9]+)" + re.escape(suffix) + "$", 1)
+    digits = F.regexp_extract(_c(name), "_([0-9]+)" + re.escape(suffix) + r"\z", 1)
     return digits.try_cast("long")
 
 

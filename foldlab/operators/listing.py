@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldlab.functions.paths import build_path, extract_file_index, has_suffix, is_image_name, last_segment
-from foldlab.operators.joins import broadcast_if_small
 from foldlab.operators.ranking import global_row_number
 
 
@@ -21,7 +20,7 @@ def with_plain_path(listing: DataFrame, out: str = "plain_path") -> DataFrame:
 
 def labelled_files(listing: DataFrame, class_map: DataFrame) -> DataFrame:
     """Listing rows in a class folder, with ``category``, ``target`` and ``plain_path``."""
-    lookup = broadcast_if_small(class_map.select("category", "target"))
+    lookup = class_map.select("category", "target")
     return with_plain_path(listing).withColumn("category", last_segment("folder")).join(lookup, "category", "inner")
 
 
@@ -67,7 +66,7 @@ def with_row_id(listing: DataFrame, order: tuple[str, ...] = ("listed_at", "file
 
 def unlabelled_folder_report(listing: DataFrame, class_map: DataFrame) -> DataFrame:
     """Folders whose last part is not a class name, with file and image counts."""
-    lookup = broadcast_if_small(class_map.select("category"))
+    lookup = class_map.select("category")
     odd = with_plain_path(listing).withColumn("_last", last_segment("folder")).join(
         lookup, F.col("_last") == F.col("category"), "left_anti"
     )

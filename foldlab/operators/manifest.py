@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldlab.functions.labels import loose_category
-from foldlab.operators.joins import broadcast_if_small
 
 
 def distinct_entries(manifest: DataFrame) -> DataFrame:
@@ -20,7 +19,7 @@ def distinct_entries(manifest: DataFrame) -> DataFrame:
 
 
 def class_lookup(class_map: DataFrame) -> DataFrame:
-    return broadcast_if_small(class_map.select("category", "target"))
+    return class_map.select("category", "target")
 
 
 def encode_labels(entries: DataFrame, class_map: DataFrame) -> DataFrame:
@@ -96,7 +95,5 @@ def category_audit(entries: DataFrame, class_map: DataFrame, by: tuple[str, ...]
     lookup = class_lookup(class_map)
     odd = entries.join(lookup, "category", "left_anti")
     counts = odd.groupBy(*by, "category").agg(F.count_distinct("sample_id").alias("n"))
-    loose = broadcast_if_small(
-        class_map.select(F.lower("category").alias("_loose"), F.col("category").alias("loose_match"))
-    )
+    loose = class_map.select(F.lower("category").alias("_loose"), F.col("category").alias("loose_match"))
     return counts.join(loose, loose_category("category") == F.col("_loose"), "left").drop("_loose")

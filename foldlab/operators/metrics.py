@@ -17,10 +17,8 @@ P, N the totals.
 
 Running sums use score buckets (see ``operators.ranking``): each window covers
 one (group, class, score bucket), so a large group is spread over many tasks.
-Buckets are log-scale, ``floor(log2(score) * 512)``: one-vs-rest scores crowd
-near 0 for the many negatives of a class, and equal-width buckets would put
-most of them into one task, while log-scale ones spread them over many and
-still cut [0.5, 1] into 512 buckets.
+Scores are log-odds, which spread the many near-certain rows of a confident model
+over many buckets; probabilities would crowd them next to 0 and 1.
 """
 
 from __future__ import annotations
@@ -30,17 +28,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldlab.functions.logits import argmax, cross_entropy, softmax, valid_logits
+from foldlab.functions.logits import argmax, cross_entropy, log_odds, softmax, valid_logits
 
 GROUP = ("run_tag", "fold", "epoch", "split")
-SCORE_BUCKETS_PER_OCTAVE = 512
-ZERO_SCORE_BUCKET = -(1 << 40)
+SCORE_BUCKETS_PER_UNIT = 256
 
 
 def score_bucket(score: Column) -> Column:
-    """Log-scale bucket of a probability; never increases as the score decreases."""
-    log_bucket = F.floor(F.log2(score) * F.lit(SCORE_BUCKETS_PER_OCTAVE))
-    return F.when(score > 0, log_bucket).otherwise(F.lit(ZERO_SCORE_BUCKET)).cast("long")
+    """Bucket of a log-odds score; never increases as the score decreases."""
+    return F.floor(score * F.lit(SCORE_BUCKETS_PER_UNIT)).cast("long")
 
 
 def scored_rows(preds: DataFrame, group: Sequence[str] = GROUP, keep: Sequence[str] = ("batch_no",)) -> DataFrame:
@@ -108,7 +104,7 @@ def class_ranking_terms(scored: DataFrame, group: Sequence[str] = GROUP) -> Data
     """Per group and class: P, N, AUC_c and AP_c (null where undefined)."""
     group = list(group)
     parts = [*group, "cls"]
-    exploded = scored.select(*group, "target", F.posexplode("probs").alias("cls", "score")).withColumn(
+    exploded = scored.select(*group, "target", F.posexplode(log_odds("logits")).alias("cls", "score")).withColumn(
         "_sb", score_bucket(F.col("score"))
     )
     is_pos = (F.col("target") == F.col("cls")).cast("long")

@@ -14,7 +14,6 @@ from foldlab.functions import paths as P
 from foldlab.operators import listing as L
 from foldlab.operators import manifest as M
 from foldlab.operators import splits as S
-from foldlab.operators.joins import broadcast_if_small
 from foldlab.operators.ranking import exact_rank, id_bucket
 from foldlab.functions.random import key_bucket, random_key
 from foldlab.session import run_folder
@@ -208,7 +207,7 @@ def split_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     samples = split_samples(spark, tables_dir)
     counts = samples.groupBy("dataset", "target").agg(F.count(F.lit(1)).alias("n"))
-    names = broadcast_if_small(_t(spark, tables_dir, "class_map").select("target", "category"))
+    names = _t(spark, tables_dir, "class_map").select("target", "category")
     return S.split_counts(counts).join(names, "target").select("dataset", "split", "fold", "category", "n")
 
 
@@ -251,7 +250,7 @@ def fold_class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     samples = split_samples(spark, tables_dir)
     counts = samples.groupBy("dataset", "target").agg(F.count(F.lit(1)).alias("n"))
-    names = broadcast_if_small(_t(spark, tables_dir, "class_map").select("target", "category"))
+    names = _t(spark, tables_dir, "class_map").select("target", "category")
     return S.class_balance(S.split_counts(counts)).join(names, "target").select(
         "dataset", "split", "fold", "category", "n", "share", "dataset_share", "share_gap"
     )

@@ -9,7 +9,6 @@ from foldlab.functions import logits as LG
 from foldlab.operators import history as H
 from foldlab.operators import manifest as M
 from foldlab.operators import metrics as E
-from foldlab.operators.joins import broadcast_if_small
 from foldlab.session import run_folder
 from foldlab.sources import manifests as IO
 from foldlab.sources.tables import read_table
@@ -66,7 +65,7 @@ def prediction_restart_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame
     )
     out = f"{run_folder(spark, 'prediction_restart_dedupe')}/predictions"
     IO.write_table(kept, out, ("run_tag",))
-    return spark.read.parquet(out).select(*keys, "pred_id", "scored_at", "n_copies")
+    return spark.read.schema(kept.schema).parquet(out).select(*keys, "pred_id", "scored_at", "n_copies")
 
 
 # ---- metrics --------------------------------------------------------------------

@@ -25,6 +25,14 @@ sc AS (
 )
 """
 
+# Log-odds of each class against all others, to nine decimals, as the score to rank by.
+_ODDS = """
+list_transform(logits, lambda x, i: round(greatest(-745.0, least(36.7368, coalesce(x - (
+  list_max(list_filter(logits, lambda y, j: j <> i))
+  + ln(list_sum(list_transform(list_filter(logits, lambda y, j: j <> i), lambda y: exp(y - list_max(list_filter(logits, lambda u, k: k <> i))))))
+), 36.7368))), 9))
+"""
+
 _LOSS = f"""
 bl AS (SELECT {_G}, batch_no, avg(loss) AS b FROM sc GROUP BY {_G}, batch_no),
 loss AS (
@@ -39,7 +47,7 @@ ba AS (SELECT {_G}, avg(r) AS balanced_accuracy FROM rc GROUP BY {_G})
 """
 
 _RANK = f"""
-ex AS (SELECT {_G}, target, unnest(probs) AS score, unnest(range(len(probs))) AS cls FROM sc),
+ex AS (SELECT {_G}, target, unnest({_ODDS}) AS score, unnest(range(len(logits))) AS cls FROM sc),
 ties AS (
   SELECT {_G}, cls, score, CAST(sum(CASE WHEN target = cls THEN 1 ELSE 0 END) AS BIGINT) AS pos,
          CAST(sum(CASE WHEN target <> cls THEN 1 ELSE 0 END) AS BIGINT) AS neg

@@ -8,6 +8,8 @@ results are joined to samples, so pixel bytes never cross a shuffle for them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -202,18 +204,16 @@ def attach_fold_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return members.join(stats, ["dataset", "fold"], "inner").select("dataset", F.col("fold").cast("int"), "sample_id", "split", "mean", "std")
 
 
-def augment_images(spark: SparkSession, tables_dir: str, dataset: str = "mri_main", epoch: int = 0, seed: int = 1) -> DataFrame:
-    """Training chain of one epoch for every fold's train samples of ``dataset``."""
-    files = sample_files(spark, tables_dir).filter(F.col("dataset") == dataset)
+def augment_images(spark: SparkSession, tables_dir: str, epochs: Sequence[int] = (0, 1), seed: int = 1) -> DataFrame:
+    """Training chain of every fold's train samples in every dataset, drawn afresh for each epoch."""
+    files = sample_files(spark, tables_dir).select("dataset", "sample_id", "file_id")
     readable = I.keyed_for_python(_readable(spark, tables_dir).select("file_id", "height", "width", "channels", "pixels"))
-    stats = fold_stats_arrays(fold_train_stats(spark, tables_dir, seed).filter(F.col("dataset") == dataset))
-    train = compute_splits(spark, tables_dir, seed).filter((F.col("split") == "train") & (F.col("dataset") == dataset))
-    rows = (
-        train.select("dataset", "sample_id", "fold")
-        .join(files.select("dataset", "sample_id", "file_id"), ["dataset", "sample_id"])
-        .join(readable, "file_id")
-        .join(stats, ["dataset", "fold"])
-        .select(F.col("sample_id").alias("file_id"), F.lit(epoch).alias("epoch"), "fold", "mean", "std", "height", "width", "channels", "pixels")
+    stats = fold_stats_arrays(fold_train_stats(spark, tables_dir, seed))
+    train = compute_splits(spark, tables_dir, seed).filter(F.col("split") == "train").select("dataset", "sample_id", "fold")
+    members = train.join(files, ["dataset", "sample_id"]).join(stats, ["dataset", "fold"])
+    rows = members.join(readable, "file_id").select(
+        F.col("sample_id").alias("file_id"), F.explode(F.array(*map(F.lit, epochs))).alias("epoch"),
+        "dataset", "fold", "mean", "std", "height", "width", "channels", "pixels",
     )
-    out = I.augment(rows, SIZE, seed, keep=[("fold", T.IntegerType())])
-    return out.select("fold", F.col("file_id").alias("sample_id"), "epoch", "channels", "height", "width", "values")
+    out = I.augment(rows, SIZE, seed, keep=[("dataset", T.StringType()), ("fold", T.IntegerType())])
+    return out.select("dataset", "fold", F.col("file_id").alias("sample_id"), "epoch", "channels", "height", "width", "values")

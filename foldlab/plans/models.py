@@ -133,7 +133,10 @@ def fit_classifier(spark: SparkSession, tables_dir: str, reg: float = 1e-3, k: i
     """
     out = run_folder(spark, "fit_classifier")
     IO.write_table(model_features(spark, tables_dir), f"{out}/features")
-    feats = spark.read.parquet(f"{out}/features").withColumn("features", array_to_vector("x"))
+    # The label's metadata names all classes, so a fold that lacks one still gets its logit.
+    classes = [str(r.target) for r in read_table(spark, tables_dir, "class_map").select("target").distinct().orderBy("target").collect()]
+    label = F.col("target").alias("target", metadata={"ml_attr": {"type": "nominal", "name": "target", "vals": classes}})
+    feats = spark.read.parquet(f"{out}/features").select("sample_id", label, "split", "fold", "x", array_to_vector("x").alias("features"))
 
     def fit(fold: int):
         train = LN.sized_for_iterations(feats.filter((F.col("fold") == fold) & (F.col("split") == "train")), "x")

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from foldlab.functions.paths import file_name_of, has_suffix, last_segment, parent_folder
 from foldlab.operators import metrics as E
-from foldlab.operators.joins import broadcast_if_small
 from foldlab.session import run_folder
 from foldlab.sources.tables import read_table, stream_table
 from foldlab.streaming import snapshots as SN
@@ -99,7 +98,7 @@ def file_event_counts_hourly(spark: SparkSession, tables_dir: str, workdir: str
 
 def labelled_event_paths(events: DataFrame, class_map: DataFrame, suffix: str = ".jpg") -> DataFrame:
     """Events on paths whose folder ends with '/' + a class name and whose name has the suffix."""
-    lookup = broadcast_if_small(class_map.select("category"))
+    lookup = class_map.select("category")
     folder = parent_folder("path")
     tagged = events.withColumn("_folder", folder).withColumn("category", last_segment(F.col("_folder")))
     ok = F.col("_folder").contains("/") & has_suffix(file_name_of("path"), suffix)

@@ -158,10 +158,22 @@ def test_calibration_bins_equal_brute_force(spark):
 
 def test_score_buckets_never_increase_as_scores_fall(spark):
     rng = random.Random(3)
-    scores = [0.0, 1.0, 5e-324, 1e-300, 0.5, 0.5000000000000001] + [rng.random() ** rng.choice([1, 8, 40]) for _ in range(3000)]
+    shares = [5e-324, 1e-300, 0.5, 0.5000000000000001] + [rng.random() ** rng.choice([1, 8, 40]) for _ in range(3000)]
+    scores = [-745.0, 36.7368] + [math.log(p) - math.log1p(-p) for p in shares]
     df = spark.createDataFrame([(s,) for s in scores], "score double")
     rows = df.select("score", E.score_bucket(F.col("score")).alias("b")).collect()
     ordered = sorted(rows, key=lambda r: -r.score)
     assert all(a.b >= b.b for a, b in zip(ordered, ordered[1:]))
-    near_zero = {r.b for r in rows if 0 < r.score < 1e-3}
+    near_zero = {r.b for r in rows if r.score < math.log(1e-3)}
     assert len(near_zero) > 100
+
+
+def test_equal_probabilities_tie_and_confident_scores_spread(spark):
+    from foldlab.functions.logits import log_odds
+
+    rows = [([0.5, 0.3],), ([0.7, 0.5],), ([100.0, 0.0],), ([200.0, 0.0],), ([1.0],), (None,)]
+    odds = [r[0] for r in spark.createDataFrame(rows, "z array<double>").select(log_odds("z")).collect()]
+    assert odds[0] == odds[1] and odds[2][0] == odds[3][0] == odds[4][0] and odds[5] is None
+    sure = spark.range(1000).select(F.array(F.lit(7.0) + F.col("id") / 200, F.lit(0.0)).alias("z"))
+    buckets = sure.groupBy(E.score_bucket(log_odds("z")[0]).alias("b")).count()
+    assert buckets.agg(F.max("count")).first()[0] < 10

@@ -96,6 +96,12 @@ def test_global_row_number_is_dense_and_ordered(spark):
     assert [r.rid for r in out] == list(range(3000))
 
 
+def test_row_numbers_stay_dense_with_columns_outside_the_order(spark):
+    df = spark.range(120_000).select((F.col("id") * 7919 % 120_000).alias("k"), F.repeat(F.lit("x"), (F.col("id") % 50).cast("int")).alias("extra"))
+    out = global_row_number(df.repartition(9), ["k"], "rid", partitions=16)
+    assert out.agg(F.count_distinct("rid"), F.max("rid"), F.sum(F.abs(F.col("rid") - F.col("k")))).first()[:] == (120_000, 119_999, 0)
+
+
 def test_class_balance_fills_absent_classes_and_keeps_test(spark):
     counts = spark.createDataFrame(
         [("d", 0, "test", None, 3), ("d", 1, "test", None, 1), ("d", 0, "val", 0, 2), ("d", 1, "train", 0, 4)],
