@@ -71,6 +71,14 @@ def _likelihoods(batches: Iterator[pa.RecordBatch], model: LetterPairs) -> Itera
             yield part.drop_columns(["text"]).append_column("likely", lists)
 
 
+def _total(numbers: str) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda a, b: a + b)
+
+
+def _parts_of_host() -> dict[str, Column]:
+    return {"domain": F.regexp_extract("host", r"([^.]*\.)?[^.]*$", 0), "suffix": F.regexp_extract("host", r"[^.]*$", 0)}
+
+
 def page_languages(pages: DataFrame, model: LetterPairs) -> DataFrame:
     """The likeliest language of each page, by Bayes' rule over all that is known of it.
 
@@ -87,45 +95,46 @@ def page_languages(pages: DataFrame, model: LetterPairs) -> DataFrame:
     ``lang`` and ``probability`` are null.
     """
     steps = Steps(pages.sparkSession, "page-languages")
-    known = range(len(model.languages))
     if not model.languages:
         return pages.select("page_id", "url", F.lit(None).cast("string").alias("lang"), F.lit(None).cast("double").alias("probability"))
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
     facts = pages.select("page_id", "url", F.col("text").cast("string").alias("text"), F.lower(F.coalesce("declared", F.lit(""))).alias("declared"), host.alias("host"))
-    facts = facts.withColumn("domain", F.regexp_extract("host", r"([^.]*\.)?[^.]*$", 0)).withColumn("suffix", F.regexp_extract("host", r"[^.]*$", 0))
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in facts.drop("text").schema) + ", likely array<double>"
     facts = facts.mapInArrow(lambda batches: _likelihoods(batches, model), schema)
-    total = F.aggregate("likely", F.lit(0.0), lambda a, b: a + b)
-    facts = steps.keep(facts.withColumn("own", F.transform("likely", lambda x: x / total)), "evidence")
+    own = F.transform("likely", lambda x: x / _total("likely"))
+    facts = steps.keep(facts.withColumn("own", own), "evidence")
+
+    def sums(groups: DataFrame, key: str, pages: str) -> DataFrame:
+        return groups.groupBy(key).agg(F.array(*(F.sum(F.col(pages)[k]) for k in range(len(model.languages)))).alias(f"by_{key}"))
+
+    # a host has one domain and one suffix, so only the hosts are counted page by page
+    hosts = steps.keep(sums(facts, "host", "own").withColumns(_parts_of_host()), "hosts")
+    suffixes = steps.keep(sums(hosts, "suffix", "by_host"), "suffixes")
+    hosts = steps.keep(hosts.join(sums(hosts, "domain", "by_host"), "domain").join(suffixes, "suffix").drop("domain", "suffix"), "host-groups")
+    declared = steps.keep(sums(facts, "declared", "own"), "declared")
+    everywhere = suffixes.agg(*(F.coalesce(F.sum(F.col("by_suffix")[k]), F.lit(0.0)) for k in range(len(model.languages)))).first()
+    pages_seen = max(sum(everywhere), 1.0)
 
-    def sums(column: str) -> DataFrame:
-        by = facts.groupBy(column).agg(F.array(*(F.sum(F.col("own")[k]) for k in known)).alias(f"by_{column}"))
-        return steps.keep(by, column)
+    groups = ("host", "domain", "suffix", "declared")
+    others = {g: F.zip_with(f"by_{g}", "own", lambda group, page: F.greatest(group - page, F.lit(0.0))) for g in groups}
+    counted = facts.join(hosts, "host").join(declared, "declared").select("page_id", "url", "likely", *(others[g].alias(g) for g in groups))
+    counted = counted.withColumns({f"{g}_pages": _total(g) for g in groups})
 
-    everywhere = facts.agg(F.array(*(F.coalesce(F.sum(F.col("own")[k]), F.lit(0.0)) for k in known))).first()[0]
-    pages_seen = max(sum(everywhere), 1.0)
-    for column in ("host", "domain", "suffix", "declared"):
-        facts = facts.join(sums(column), column)
-
-    def rest(column: str, k: int) -> Column:
-        """Pages of a group in a language, without the page itself."""
-        return F.greatest(F.col(f"by_{column}")[k] - F.col("own")[k], F.lit(0.0))
-
-    def share(column: str, k: int, wider: Column) -> Column:
-        return (rest(column, k) + SMOOTHING * wider) / (sum((rest(column, j) for j in known), F.lit(0.0)) + SMOOTHING)
-
-    weights = []
-    for k in known:
-        overall = (everywhere[k] + 1) / (pages_seen + len(model.languages))
-        weight = F.col("likely")[k] * share("host", k, share("domain", k, F.lit(overall)))
-        for column in ("suffix", "declared"):
-            common = sum((rest(column, j) for j in known), F.lit(0.0)) / pages_seen
-            weight *= (rest(column, k) + SMOOTHING * common + 1e-9) / (everywhere[k] + SMOOTHING)
-        weights.append(weight)
-    fused = facts.select("page_id", "url", F.array(*weights).alias("weights"))
+    def share(group: str, wider: Column) -> Column:
+        """Share of each language in a group, smoothed by its share in the wider one."""
+        return F.zip_with(group, wider, lambda n, w: (n + SMOOTHING * w) / (F.col(f"{group}_pages") + SMOOTHING))
+
+    def likelihood(group: str) -> Column:
+        """How often pages in each language are in a group."""
+        common = SMOOTHING * F.col(f"{group}_pages") / pages_seen + 1e-9
+        return F.zip_with(group, F.array(*map(F.lit, everywhere)), lambda n, pages: (n + common) / (pages + SMOOTHING))
+
+    weights = share("host", share("domain", F.array(*(F.lit((n + 1) / (pages_seen + len(everywhere))) for n in everywhere))))
+    for evidence in (F.col("likely"), likelihood("suffix"), likelihood("declared")):
+        weights = F.zip_with(weights, evidence, lambda a, b: a * b)
     best = F.array_max("weights")
     place = F.array_position("weights", best).cast("int")
-    return fused.select(
+    return counted.select("page_id", "url", weights.alias("weights")).select(
         "page_id", "url", F.element_at(F.array(*map(F.lit, model.languages)), place).alias("lang"),
-        (best / F.aggregate("weights", F.lit(0.0), lambda a, b: a + b)).alias("probability"),
+        (best / _total("weights")).alias("probability"),
     )
