@@ -72,15 +72,19 @@ def _training_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             ], ["good", "n_lines", "features"])
 
 
-def fit_line_quality(labelled: DataFrame, texts: int = TRAINING_TEXTS, lines: int = TRAINING_LINES) -> Chain | None:
-    """Learn good and bad lines from documents with ``doc_id``, ``text`` and ``good`` (0 or 1).
+def fit_line_quality(docs: DataFrame, labels: DataFrame, texts: int = TRAINING_TEXTS, lines: int = TRAINING_LINES) -> Chain | None:
+    """Learn good and bad lines from ``docs`` (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``good``) marks 0 or 1.
 
-    Every line takes its document's label. The sample is drawn by a hash of ``doc_id``
-    among documents of up to ``lines`` lines. Without labelled documents there is no model.
+    Every line takes its document's label; of several labels the lowest counts. ``texts``
+    documents are drawn by a hash of ``doc_id``, and those of up to ``lines`` lines are
+    learnt from. Only the drawn texts are shuffled. Without labelled documents there is
+    no model.
     """
-    Steps(labelled.sparkSession, "line-quality")
-    sample = labelled.where("good in (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id").limit(texts)
-    sample = sample.select(F.col("text").cast("string").alias("text"), F.col("good").cast("long").alias("good"))
+    Steps(docs.sparkSession, "line-quality")
+    known = labels.where("good in (0, 1)").groupBy("doc_id").agg(F.min("good").cast("long").alias("good"))
+    drawn = known.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(texts)
+    found = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(drawn), "doc_id")
+    sample = found.groupBy("doc_id", "good").agg(F.max("text").alias("text")).select("text", "good")  # one text for a repeated doc_id
     rows = sample.mapInArrow(_training_lines, "good long, n_lines long, features binary").where(F.col("n_lines") <= lines).toArrow()
     if not len(rows):
         return None
@@ -115,6 +119,6 @@ def scored_quality(docs: DataFrame, chain: Chain | None) -> DataFrame:
 
 def without_bad_texts(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
     """``docs`` whose quality is at least ``least``, learnt from ``labels`` (``doc_id``, ``quality``)."""
-    known = docs.join(labels.select("doc_id", F.col("quality").alias("good")), "doc_id").select("doc_id", "text", "good")
-    scored = scored_quality(docs.withColumnRenamed("score", "_score"), fit_line_quality(known))
+    chain = fit_line_quality(docs, labels.select("doc_id", F.col("quality").alias("good")))
+    scored = scored_quality(docs.withColumnRenamed("score", "_score"), chain)
     return scored.where(F.col("score") >= least).drop("score").withColumnRenamed("_score", "score")

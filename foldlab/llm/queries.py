@@ -45,7 +45,7 @@ def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's quality score; a quarter of the documents is kept out of the learning."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text", (_share("doc_id", 4) == 2).alias("held_out"))
     labels = table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("good"))
-    chain = quality.fit_line_quality(docs.where("!held_out").join(labels, "doc_id"))
+    chain = quality.fit_line_quality(docs.where("!held_out"), labels)
     scored = quality.scored_quality(docs, chain)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
