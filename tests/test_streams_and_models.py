@@ -48,6 +48,14 @@ def test_model_store_round_trip(spark, small):
             assert got.weights == r.weights and got.bias == r.bias
 
 
+def test_models_of_several_stores_keep_their_tags(spark, small):
+    one = read_table(spark, small, "model_checkpoints").limit(1)
+    root = tempfile.mkdtemp(prefix="models-")
+    indexes = [MS.save_models(one.withColumn("run_tag", F.lit(tag)), os.path.join(root, tag)) for tag in ("7", "007")]
+    back = MS.load_models(spark, indexes[0].unionByName(indexes[1])).collect()
+    assert sorted(r.run_tag for r in back) == ["007", "7"]
+
+
 def test_linear_scores_match_numpy(spark, small):
     kept = models.kept_fold_models(spark, small, models.SHARED_RUN).filter(F.col("fold") == 0)
     row = kept.first()
