@@ -2,11 +2,12 @@
 evaluation of fold models on the shared test set, and the whole fold experiment.
 
 Training fits linear models on image tensors instead of a single-device deep
-network: every fold is trained in the same distributed pass per epoch.
+network: all folds take their mini-batch steps in one distributed pass per epoch.
 """
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -15,7 +16,6 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from foldlab.functions import logits as LG
@@ -61,27 +61,22 @@ def score_images(spark: SparkSession, tables_dir: str, run_tag: str = SHARED_RUN
 
     Images not scored, because of damage or size, are listed in a side table.
     """
-    models = LN.collect_models(kept_fold_models(spark, tables_dir, run_tag).filter(F.col("fold") == fold), ["fold"])
+    out = run_folder(spark, "score_images")
     images = read_table(spark, tables_dir, "scan_images")
-    readable = I.spread_scan(I.readable(images))
-    scored = LN.score_with_models(readable, models, ["file_id"], ["fold"])
-    shapes = {(m["shape"][1], m["shape"][2]) for m in models.values()}
-    fits = F.lit(False)
-    for h, w in shapes:
-        fits = fits | ((F.col("height") == h) & (F.col("width") == w))
-    skipped = images.withColumn("_status", I.image_status(images)).filter((F.col("_status") != "ok") | ~fits)
-    IO.write_table(skipped.select("file_id", "height", "width", "channels", "_status"), f"{run_folder(spark, 'score_images')}/not_scored")
+    models = kept_fold_models(spark, tables_dir, run_tag).filter(F.col("fold") == fold)
+    scored = LN.score_in_groups(I.spread_scan(I.readable(images)), models, ["file_id"], ["fold"], f"{out}/scores")
+    shapes = images.select("file_id", "height", "width", "channels", I.image_status(images).alias("_status"))
+    IO.write_table(shapes.join(scored.select("file_id"), "file_id", "left_anti"), f"{out}/not_scored")
     return scored.select(
         "file_id", "logits", LG.softmax("logits").alias("probs"), LG.argmax("logits").alias("prediction")
     )
 
 
-def test_images(spark: SparkSession, tables_dir: str, dataset: str = MAIN_DATASET, seed: int = 1) -> DataFrame:
-    """Test rows of ``dataset`` with their readable image."""
-    test = compute_splits(spark, tables_dir, seed).filter((F.col("split") == "test") & (F.col("dataset") == dataset))
+def sample_splits(spark: SparkSession, tables_dir: str, dataset: str = MAIN_DATASET, seed: int = 1) -> DataFrame:
+    """Every sample of ``dataset`` with its split, fold and image file; no pixels."""
+    splits = compute_splits(spark, tables_dir, seed).filter(F.col("dataset") == dataset).drop("dataset")
     files = sample_files(spark, tables_dir).filter(F.col("dataset") == dataset).select("sample_id", "file_id")
-    readable = I.keyed_for_python(I.readable(read_table(spark, tables_dir, "scan_images")).select("file_id", "height", "width", "channels", "pixels"))
-    return test.select("sample_id", "target").join(files, "sample_id").join(readable, "file_id")
+    return splits.select("sample_id", "target", "split", "fold").join(files, "sample_id")
 
 
 def with_batches(rows: DataFrame, group: list[str], size: int = 32) -> DataFrame:
@@ -92,21 +87,16 @@ def with_batches(rows: DataFrame, group: list[str], size: int = 32) -> DataFrame
 
 def evaluate_fold_models(spark: SparkSession, tables_dir: str, run_tag: str = SHARED_RUN) -> DataFrame:
     """Each fold's kept model of ``run_tag`` scored alone on the shared test set."""
+    out = run_folder(spark, "evaluate_fold_models")
     kept = kept_fold_models(spark, tables_dir, run_tag)
-    models = LN.collect_models(kept, ["fold", "epoch"])
-    sizes = {(m["shape"][1], m["shape"][2]) for m in models.values()}
-    binary = {k: m["row"]["num_classes"] == 2 for k, m in models.items()}
-    rows = test_images(spark, tables_dir)
-    fits = F.lit(False)
-    for h, w in sizes:
-        fits = fits | ((F.col("height") == h) & (F.col("width") == w))
-    rows = rows.filter(fits)
-    scored = LN.score_with_models(rows, models, ["sample_id", "target"], ["fold", "epoch"])
-    two = [f for (f, e), b in binary.items() if b]
-    target = F.when(F.col("fold").isin(two), (F.col("target") >= 1).cast("int")).otherwise(F.col("target")) if two else F.col("target")
-    out = f"{run_folder(spark, 'evaluate_fold_models')}/scores"
-    IO.write_table(scored.withColumn("target", target), out)
-    preds = with_batches(spark.read.parquet(out), ["fold"])
+    images = I.spread_scan(I.readable(read_table(spark, tables_dir, "scan_images")))
+    # Images are scored where they are read; only their logits are joined to the samples.
+    scored = LN.score_in_groups(images, kept, ["file_id"], ["fold", "epoch"], f"{out}/logits")
+    test = sample_splits(spark, tables_dir).filter(F.col("split") == "test").select("sample_id", "target", "file_id")
+    classes = kept.select("fold", "num_classes")
+    target = F.when(F.col("num_classes") == 2, (F.col("target") >= 1).cast("int")).otherwise(F.col("target"))
+    IO.write_table(scored.join(test, "file_id").join(classes, "fold").withColumn("target", target), f"{out}/scores")
+    preds = with_batches(spark.read.parquet(f"{out}/scores"), ["fold"])
     return E.evaluate(preds, ["fold", "epoch"])
 
 
@@ -114,15 +104,11 @@ def evaluate_fold_models(spark: SparkSession, tables_dir: str, run_tag: str = SH
 
 def model_features(spark: SparkSession, tables_dir: str, dataset: str = MAIN_DATASET, size=MODEL_INPUT, seed: int = 1) -> DataFrame:
     """Train and val rows of every fold with a flat model input: RGB, resized, / 255, CHW."""
-    splits = compute_splits(spark, tables_dir, seed).filter((F.col("dataset") == dataset) & (F.col("split") != "test"))
-    files = sample_files(spark, tables_dir).filter(F.col("dataset") == dataset).select("sample_id", "file_id")
-    readable = I.keyed_for_python(I.readable(read_table(spark, tables_dir, "scan_images")).select("file_id", "height", "width", "channels", "pixels"))
-    rows = splits.select("sample_id", "target", "split", "fold").join(files, "sample_id").join(readable, "file_id")
-    resized = I.resize(rows.select(F.col("sample_id").alias("file_id"), "height", "width", "channels", "pixels"), size)
-    tensors = I.to_tensor(resized.withColumn("channels", F.lit(3)))
-    return rows.select("sample_id", "target", "split", "fold").join(
-        tensors.select(F.col("file_id").alias("sample_id"), F.col("values").alias("x")), "sample_id"
-    )
+    images = I.spread_scan(I.readable(read_table(spark, tables_dir, "scan_images")))
+    # Images shrink where they are read; only the small inputs are joined to the samples.
+    tensors = I.to_tensor(I.resize(images, size).withColumn("channels", F.lit(3)))
+    samples = sample_splits(spark, tables_dir, dataset, seed).filter(F.col("split") != "test")
+    return samples.join(tensors.select("file_id", F.col("values").alias("x")), "file_id").drop("file_id")
 
 
 def fit_classifier(spark: SparkSession, tables_dir: str, reg: float = 1e-3, k: int = 5) -> DataFrame:
@@ -159,141 +145,129 @@ def fit_classifier(spark: SparkSession, tables_dir: str, reg: float = 1e-3, k: i
     return scored.select(F.col("fold").cast("int"), "sample_id", "target", "logits", LG.argmax("logits").alias("prediction"))
 
 
-def _load_state(spark: SparkSession, workdir: str):
+def _last_state(spark: SparkSession, workdir: str, shape: tuple[int, int]) -> tuple[int, dict[int, dict]]:
+    """The next epoch to train and each fold's model so far; epoch 0 and none for a new run."""
     try:
         state = spark.read.parquet(f"{workdir}/state")
     except AnalysisException:
-        return None
+        return 0, {}
     last = state.agg(F.max("epoch")).first()[0]
-    if last is None:
-        return None
     table = state.filter(F.col("epoch") == last).toArrow()
-    cols = {name: LN.list_rows(table.column(name)) for name in ("w", "m", "v")}
-    out = {}
-    for i, fold in enumerate(table.column("fold").to_pylist()):
-        out[fold] = {"t": table.column("t")[i].as_py(), **{name: cols[name][i] for name in cols}}
-    return last, out
+    arrays = {name: LN.list_rows(table[name]) for name in ("w", "m", "v")}
+    return last + 1, {
+        fold: {"t": table["t"][i].as_py(), "best": table["best"][i].as_py(), **{k: a[i].reshape(shape) for k, a in arrays.items()}}
+        for i, fold in enumerate(table["fold"].to_pylist())
+    }
+
+
+def _fold_accuracy(scores: DataFrame) -> dict[int, float]:
+    """Balanced accuracy of each fold."""
+    recall = scores.groupBy("fold", "target").agg(F.avg((LG.argmax("logits") == F.col("target")).cast("int")).alias("recall"))
+    return {r.fold: round(r.accuracy, 12) for r in recall.groupBy("fold").agg(F.avg("recall").alias("accuracy")).collect()}
+
+
+def _stored_model(spark: SparkSession, models: dict[int, dict], epoch: int, in_shape: tuple[int, int, int], run_tag: str) -> DataFrame:
+    """Trained models as rows of the model store."""
+    c, h, w = in_shape
+    n = len(models)
+    return spark.createDataFrame(pa.table({
+        "run_tag": pa.array([run_tag] * n), "fold": pa.array(list(models), pa.int32()), "epoch": pa.array([epoch] * n, pa.int32()),
+        "num_classes": pa.array([NUM_CLASSES] * n, pa.int32()), "in_channels": pa.array([c] * n, pa.int32()),
+        "in_height": pa.array([h] * n, pa.int32()), "in_width": pa.array([w] * n, pa.int32()),
+        "weights": LN.list_column([m["w"][:, :-1] for m in models.values()]).cast(pa.list_(pa.float32())),
+        "bias": LN.list_column([m["w"][:, -1] for m in models.values()]).cast(pa.list_(pa.float32())),
+    }))
 
 
 def train_folds(
     spark: SparkSession,
     rows: DataFrame,
-    featurize,
-    n_features: int,
+    featurize: LN.Featurize | None,
+    in_shape: tuple[int, int, int],
     workdir: str,
+    run_tag: str,
     epochs: int = 20,
     lr: float = 0.003,
     weight_decay: float = 1e-3,
-    num_classes: int = NUM_CLASSES,
-) -> DataFrame:
+    batch_size: int = 32,
+    shards: int = 1,
+) -> tuple[DataFrame, DataFrame]:
     """Train one linear model per fold, epoch by epoch, all folds in one pass per epoch.
 
-    Pass e computes the mean training cross-entropy and its gradient at the
-    weights of epoch e (a full-data Adam step follows) and scores val rows with
-    the weights after epoch e - 1. Gradients are reduced chunk-wise on the
-    executors; only model-sized sums reach the driver. After every epoch the
-    weights and solver state are written to ``workdir``/state, so a rerun on the
-    same ``workdir`` resumes from the last completed epoch. ``featurize`` is
-    :func:`linear.epoch_pass`'s row callable, or None to read fixed feature
-    vectors from the column ``x``.
-
-    Returns the history: fold, epoch, train_loss, then evaluate's scores of
-    the epoch's model on the fold's val rows.
+    Each fold takes a step per ``batch_size`` train rows; see :func:`linear.train_epoch`
+    for ``shards``, the number of tasks that share a fold. Use more of them as folds
+    grow: each one goes through its rows in order. The epoch's model then scores the val
+    rows. When that is a fold's best balanced accuracy so far, the model is saved at
+    once. The epoch ends with rows in ``workdir``/state that name its tables, so a rerun
+    on the same ``workdir`` resumes after the last completed epoch.
+
+    Returns the history (fold, epoch, train_loss, and evaluate's scores of the epoch's
+    model on the fold's val rows) and the index of each fold's best model.
     """
-    folds = [r[0] for r in rows.select("fold").distinct().collect()]
-    opt = LN.Adam(lr=lr, weight_decay=weight_decay)
-    weights = {f: np.zeros((num_classes, n_features + 1)) for f in folds}
-    states: dict[int, dict] = {f: {} for f in folds}
-    start = 0
-    resumed = _load_state(spark, workdir)
-    if resumed is not None:
-        last, st = resumed
-        for f, r in st.items():
-            weights[f] = np.asarray(r["w"]).reshape(num_classes, n_features + 1)
-            states[f] = {"t": r["t"], "m": np.asarray(r["m"]).reshape(weights[f].shape), "v": np.asarray(r["v"]).reshape(weights[f].shape)}
-        start = last + 1
-    for e in range(start, epochs + 1):
-        part = rows if 0 < e < epochs else rows.filter(F.col("split") == ("train" if e == 0 else "val"))
-        IO.write_table(LN.epoch_pass(part, weights, num_classes, featurize, e), f"{workdir}/pass/epoch={e}")
-        if e == epochs:
-            break
-        sums = LN.reduce_gradients(spark.read.parquet(f"{workdir}/pass/epoch={e}")).toArrow()
-        sum_fold = sums.column("fold").to_numpy()
-        sum_chunk = sums.column("chunk").to_numpy()
-        sum_values = LN.list_rows(sums.column("values"))
-        sum_n = sums.column("n").to_numpy()
-        sum_loss = sums.column("loss_sum").to_numpy()
-        losses = []
-        for f in folds:
-            idx = np.flatnonzero(sum_fold == f)
-            idx = idx[np.argsort(sum_chunk[idx])]
-            n = int(sum_n[idx[0]])
-            g = np.concatenate([sum_values[i] for i in idx]).reshape(weights[f].shape) / n
-            losses.append(float(sum_loss[idx].sum()) / n)
-            weights[f] = opt.step(weights[f], g, states[f])
-        # Model-sized arrays go to Spark as Arrow columns, not as Python floats.
+    c, h, w = in_shape
+    shape = (NUM_CLASSES, c * h * w + 1)
+    start, models = _last_state(spark, workdir, shape)
+    if not models:
+        fresh = {"w": np.zeros(shape), "m": np.zeros(shape), "v": np.zeros(shape), "t": 0, "best": 0.0}
+        models = {r.fold: dict(fresh) for r in rows.select("fold").distinct().collect()}
+    solver = LN.Adam(lr=lr, weight_decay=weight_decay)
+    train, val = rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "val")
+    attempt = f"{workdir}/{uuid.uuid4().hex}"
+    for e in range(start, epochs):
+        chunks = LN.train_epoch(train, models, solver, featurize, e, shards, batch_size).toArrow()
+        for fold, trained in LN.trained_models(chunks, shape).items():
+            models[fold] |= trained
+        scores_path, store = f"{attempt}/val-{e}", f"{attempt}/models-{e}"
+        weights = {fold: m["w"] for fold, m in models.items()}
+        LN.fold_logits(val, weights, featurize, e).withColumn("epoch", F.lit(e)).write.parquet(scores_path)
+        accuracy = _fold_accuracy(spark.read.parquet(scores_path))
+        better = {fold: m for fold, m in models.items() if accuracy.get(fold, 0.0) > m["best"]}
+        if better:
+            MS.save_models(_stored_model(spark, better, e, in_shape, run_tag), store)
+        for fold, m in better.items():
+            m["best"] = accuracy[fold]
         state = pa.table({
-            "fold": pa.array([int(f) for f in folds], pa.int32()),
-            "epoch": pa.array([e] * len(folds), pa.int32()),
-            "train_loss": pa.array(losses, pa.float64()),
-            "t": pa.array([int(states[f]["t"]) for f in folds], pa.int32()),
-            "w": LN.list_column([weights[f] for f in folds]),
-            "m": LN.list_column([states[f]["m"] for f in folds]),
-            "v": LN.list_column([states[f]["v"] for f in folds]),
+            "fold": pa.array(list(models), pa.int32()),
+            "epoch": pa.array([e] * len(models), pa.int32()),
+            "train_loss": pa.array([m.get("loss") for m in models.values()], pa.float64()),
+            "best": pa.array([m["best"] for m in models.values()], pa.float64()),
+            "scores": pa.array([scores_path] * len(models)),
+            "model": pa.array([f"{store}/index" if fold in better else None for fold in models], pa.string()),
+            "t": pa.array([m["t"] for m in models.values()], pa.int32()),
+            **{k: LN.list_column([m[k] for m in models.values()]) for k in ("w", "m", "v")},
         })
-        spark.createDataFrame(state).write.mode("append").parquet(f"{workdir}/state")
-    passes = spark.read.parquet(f"{workdir}/pass")
-    val = passes.filter((F.col("kind") == "val") & (F.col("epoch") >= 1)).select(
-        "fold", (F.col("epoch") - 1).alias("epoch"), "sample_id", "target", "batch_no", F.col("values").alias("logits")
-    )
-    scores = E.evaluate(val, ["fold", "epoch"])
-    losses = spark.read.parquet(f"{workdir}/state").groupBy("fold", "epoch").agg(F.max("train_loss").alias("train_loss"))
-    return losses.join(scores, ["fold", "epoch"], "left").select(
-        F.col("fold").cast("int"), F.col("epoch").cast("int"), "train_loss", F.col("loss").alias("val_loss"),
-        "balanced_accuracy", "roc_auc", "average_precision",
+        # One file, so that an epoch is either complete or absent.
+        spark.createDataFrame(state).coalesce(1).write.mode("append").parquet(f"{workdir}/state")
+    state = spark.read.parquet(f"{workdir}/state").select("fold", "epoch", "train_loss", "scores", "model")
+    scores = E.evaluate(spark.read.parquet(*[r.scores for r in state.select("scores").distinct().collect()]), ["fold", "epoch"])
+    history = state.join(scores, ["fold", "epoch"], "left").select(
+        "fold", "epoch", "train_loss", F.col("loss").alias("val_loss"), "balanced_accuracy", "roc_auc", "average_precision",
     )
-
-
-def save_kept_models(spark: SparkSession, workdir: str, history: DataFrame, in_shape, run_tag: str) -> DataFrame:
-    """Write the weights of each fold's best epoch to the model store with an index."""
-    kept = H.select_best_epoch(history.withColumn("run_tag", F.lit(run_tag)).withColumn("log_id", F.lit(0).cast("long")).withColumn("logged_at", F.current_timestamp()))
-    state = spark.read.parquet(f"{workdir}/state").select("fold", "epoch", "w")
-    c, h, w = in_shape
-    n = c * h * w
-    models = kept.select("run_tag", "fold", "epoch").join(state, ["fold", "epoch"]).select(
-        "run_tag", "fold", "epoch",
-        F.lit(NUM_CLASSES).alias("num_classes"), F.lit(c).alias("in_channels"), F.lit(h).alias("in_height"), F.lit(w).alias("in_width"),
-        F.flatten(F.transform(F.sequence(F.lit(0), F.lit(NUM_CLASSES - 1)), lambda k: F.slice("w", k * (n + 1) + 1, n))).cast("array<float>").alias("weights"),
-        F.transform(F.sequence(F.lit(0), F.lit(NUM_CLASSES - 1)), lambda k: F.element_at("w", k * (n + 1) + n + 1)).cast("array<float>").alias("bias"),
-    )
-    return MS.save_models(models, f"{workdir}/models")
+    IO.write_table(history, f"{attempt}/history")
+    kept = state.filter("model is not null").groupBy("fold").agg(F.max("epoch").alias("epoch"), F.max_by("model", "epoch").alias("model"))
+    paths = [r.model for r in kept.select("model").distinct().collect()]
+    if not paths:
+        raise ValueError("no fold has a val row that its model gets right")
+    index = spark.read.parquet(*paths).join(kept.select("fold", "epoch"), ["fold", "epoch"], "left_semi")
+    IO.write_table(index, f"{attempt}/index")
+    return spark.read.parquet(f"{attempt}/history"), spark.read.parquet(f"{attempt}/index")
 
 
 def train_with_validation(spark: SparkSession, tables_dir: str, epochs: int = 20, workdir: str | None = None,
-                          lr: float = 0.003, weight_decay: float = 1e-3) -> DataFrame:
+                          lr: float = 0.003, weight_decay: float = 1e-3, shards: int = 1) -> DataFrame:
     """Train each fold of the main dataset epoch by epoch and record five series per epoch.
 
-    Writes the history table and the best epoch's model of each fold; a rerun
-    with the same ``workdir`` resumes after the last completed epoch.
+    Writes the history table and, whenever an epoch is a fold's best so far, its model;
+    a rerun with the same ``workdir`` resumes after the last completed epoch.
     """
     workdir = workdir or run_folder(spark, "train_with_validation")
-    try:
-        rows = spark.read.parquet(f"{workdir}/features")
-    except AnalysisException:
-        IO.write_table(model_features(spark, tables_dir), f"{workdir}/features_raw")
-        raw = spark.read.parquet(f"{workdir}/features_raw")
-        val = with_batches(raw.filter(F.col("split") == "val"), ["fold"])
-        train = raw.filter(F.col("split") == "train").withColumn("batch_no", F.lit(None).cast("int"))
-        IO.write_table(train.unionByName(val), f"{workdir}/features")
-        rows = spark.read.parquet(f"{workdir}/features")
-    c, (h, w) = 3, MODEL_INPUT
-    # Fixed features make each pass light NumPy work: fewer, fuller partitions
-    # cut the per-epoch scheduling cost.
-    rows = LN.sized_for_iterations(rows, "x")
-    history = train_folds(spark, rows, None, c * h * w, workdir, epochs, lr, weight_decay)
-    IO.write_table(history, f"{workdir}/history")
-    history = spark.read.parquet(f"{workdir}/history")
-    save_kept_models(spark, workdir, history, (c, h, w), SHARED_RUN)
+    inputs = f"{workdir}/{uuid.uuid4().hex}"
+    IO.write_table(model_features(spark, tables_dir), f"{inputs}/features")
+    raw = spark.read.parquet(f"{inputs}/features")
+    numbers = with_batches(raw.filter(F.col("split") == "val").select("sample_id", "fold"), ["fold"])
+    IO.write_table(raw.join(numbers, ["sample_id", "fold"], "left"), f"{inputs}/rows")
+    rows = spark.read.parquet(f"{inputs}/rows")
+    history, _ = train_folds(spark, rows, None, (3, *MODEL_INPUT), workdir, SHARED_RUN, epochs, lr, weight_decay, shards=shards)
     return history
 
 
@@ -312,7 +286,7 @@ def _experiment_features(size):
 
 
 def run_fold_experiment(spark: SparkSession, tables_dir: str, epochs: int = 20, size=EXPERIMENT_SIZE,
-                        lr: float = 1e-4, weight_decay: float = 1e-3, seed: int = 1) -> DataFrame:
+                        lr: float = 1e-4, weight_decay: float = 1e-3, seed: int = 1, shards: int = 1) -> DataFrame:
     """Whole training job on the main dataset, one row per fold with its test scores.
 
     Splits are written; each fold's statistics come from its train images only;
@@ -326,32 +300,29 @@ def run_fold_experiment(spark: SparkSession, tables_dir: str, epochs: int = 20,
     splits = IO.read_splits(spark, f"{workdir}/splits").filter(F.col("dataset") == MAIN_DATASET)
     stats = fold_stats_arrays(fold_train_stats(spark, tables_dir, seed).filter(F.col("dataset") == MAIN_DATASET)).drop("dataset")
     files = sample_files(spark, tables_dir).filter(F.col("dataset") == MAIN_DATASET).select("sample_id", "file_id")
-    readable = I.keyed_for_python(I.readable(read_table(spark, tables_dir, "scan_images")).select("file_id", "height", "width", "channels", "pixels"))
-    imgs = splits.select("sample_id", "target", "split", "fold").join(files, "sample_id").join(readable, "file_id")
-    own = imgs.filter(F.col("split") != "test")
-    val = with_batches(own.filter(F.col("split") == "val"), ["fold"])
-    train = own.filter(F.col("split") == "train").withColumn("batch_no", F.lit(None).cast("int"))
-    rows_all = train.unionByName(val).join(stats, "fold")
-    IO.write_table(rows_all, f"{workdir}/rows")
+    samples = splits.select("sample_id", "target", "split", "fold").join(files, "sample_id")
+    # Test rows belong to no fold: each is scored once per fold, with that fold's statistics.
+    every = F.when(F.col("split") == "test", F.sequence(F.lit(0), F.lit(4))).otherwise(F.array(F.col("fold").cast("int")))
+    samples = samples.withColumn("fold", F.explode(every))
+    readable = I.readable(read_table(spark, tables_dir, "scan_images")).select("file_id", "height", "width", "channels", "pixels")
+    # Batches are numbered over the samples with a readable image, before any pixels join them.
+    scored_rows = samples.filter(F.col("split") != "train").join(readable.select("file_id"), "file_id", "left_semi")
+    numbers = with_batches(scored_rows.select("sample_id", "split", "fold"), ["split", "fold"])
+    samples = samples.join(numbers, ["sample_id", "split", "fold"], "left").join(F.broadcast(stats), "fold")
+    IO.write_table(samples.join(I.keyed_for_python(readable), "file_id"), f"{workdir}/rows")
     rows = spark.read.parquet(f"{workdir}/rows")
-    n = 3 * size[0] * size[1]
     featurize = _experiment_features(size)
-    history = train_folds(spark, rows, featurize, n, workdir, epochs, lr, weight_decay)
-    IO.write_table(history, f"{workdir}/history")
-    history = spark.read.parquet(f"{workdir}/history")
-    index = save_kept_models(spark, workdir, history, (3, size[0], size[1]), "run_fold_experiment")
+    own = rows.filter(F.col("split") != "test")
+    _, index = train_folds(spark, own, featurize, (3, *size), workdir, "run_fold_experiment", epochs, lr, weight_decay, shards=shards)
     best = index.select("fold", "epoch")
-    state = spark.read.parquet(f"{workdir}/state").join(best, ["fold", "epoch"]).select("fold", "w").toArrow()
+    kept = MS.load_models(spark, index).toArrow()
     weights = {
-        f: w.reshape(NUM_CLASSES, n + 1) for f, w in zip(state.column("fold").to_pylist(), LN.list_rows(state.column("w")))
+        fold: np.hstack([w.reshape(NUM_CLASSES, -1), b.reshape(-1, 1)]).astype(np.float64)
+        for fold, w, b in zip(kept["fold"].to_pylist(), LN.list_rows(kept["weights"]), LN.list_rows(kept["bias"]))
     }
-    folds = F.explode(F.sequence(F.lit(0), F.lit(4))).alias("fold")
-    test = imgs.filter(F.col("split") == "test").select("sample_id", "target", "file_id", "height", "width", "channels", "pixels", folds)
-    test = with_batches(test, ["fold"]).withColumn("split", F.lit("test")).join(stats, "fold").filter(F.col("fold").isin(list(weights)))
-    IO.write_table(LN.epoch_pass(test, weights, NUM_CLASSES, featurize, epochs), f"{workdir}/test_scores")
-    scored = spark.read.parquet(f"{workdir}/test_scores").filter(F.col("kind") == "val").select(
-        "fold", "sample_id", "target", "batch_no", F.col("values").alias("logits")
-    )
+    test = rows.filter((F.col("split") == "test") & F.col("fold").isin(list(weights)))
+    IO.write_table(LN.fold_logits(test, weights, featurize, epochs), f"{workdir}/test_scores")
+    scored = spark.read.parquet(f"{workdir}/test_scores")
     result = E.evaluate(scored, ["fold"]).join(best.withColumnRenamed("epoch", "best_epoch"), "fold").select(
         F.col("fold").cast("int"), F.col("best_epoch").cast("int"), "loss", "balanced_accuracy", "roc_auc", "average_precision"
     )
