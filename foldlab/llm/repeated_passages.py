@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from foldlab.llm.exchange import gathered_facts, in_blocks, with_facts
 from foldlab.llm.prefilter import rows_that_may_match, rows_without_match
 from foldlab.llm.steps import Steps
-from foldlab.llm.words import Words, flat, hashed_words, mixed, seeds, slices
+from foldlab.llm.words import Words, flat, hashed_words, mixed, seeds, sequences, slices
 
 #: Words that decide one value of the rolling hash.
 WINDOW = 4
@@ -57,69 +57,136 @@ def chunks(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return starts, mixed(np.add.reduceat(words.hashes * seeds(int(lengths.max()), 50_000)[offsets], starts))
 
 
-def _block_chunks(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Digest, first word (within its text), length in words and row of every chunk."""
+def _block_chunks(block: pa.Table) -> tuple[np.ndarray, ...]:
+    """Digest, first word and first byte (within its text), length in words and row of every chunk."""
     found, row = [], 0
     for part in slices(block, "text"):
-        words = hashed_words(*flat(part["text"]))
+        data, offsets = flat(part["text"])
+        words = hashed_words(data, offsets)
         starts, digests = chunks(words)
         rows = np.searchsorted(words.bounds, starts, side="right") - 1
-        found.append((digests, starts - words.bounds[rows], np.diff(np.append(starts, len(words.hashes))), rows + row))
+        lengths = np.diff(np.append(starts, len(words.hashes)))
+        found.append((digests, starts - words.bounds[rows], words.starts[starts] - offsets[rows], lengths, rows + row))
         row += len(part)
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
-def _first_owners(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    digests, _, _, rows = _block_chunks(block)
+def _document_counts(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct chunks of a block, and how many documents have each."""
+    digests, _, _, _, rows = _block_chunks(block)
     ids = block["doc_id"].to_numpy()[rows]
     order = np.lexsort((ids, digests))
-    items, first = np.unique(digests[order], return_index=True)
-    return items, ids[order][first]
+    digests, ids = digests[order], ids[order]
+    new = np.ones(len(ids), bool)
+    new[1:] = (digests[1:] != digests[:-1]) | (ids[1:] != ids[:-1])
+    return np.unique(digests[new], return_counts=True)
 
 
-def _seeds(block: pa.Table, owners: np.ndarray, min_words: int) -> pa.Table:
-    """Chunks that an earlier document has too, where they may belong to a long enough passage.
+def _shared_parts(block: pa.Table, documents: np.ndarray, min_words: int) -> pa.Table:
+    """The parts of each text in which every passage lies that another document may have.
 
-    A passage covers, besides the repeated chunks in a row, at most the chunk before
-    and after them and the few words that decide where those start.
+    Two texts with a common passage have the same chunk starts in it, but for its first
+    ``WINDOW + REACH - 1`` and last ``REACH`` words. So it lies in a run of shared chunks,
+    the chunk before and after them and the few words that decide where those start. Only
+    where the words repeat themselves can a passage have fewer than two such starts; one
+    of its chunks is then so long that it is taken as shared unseen.
     """
-    digests, starts, lengths, rows = _block_chunks(block)
-    ids = block["doc_id"].to_numpy()
-    owner = owners[np.unique(digests, return_inverse=True)[1]]
-    repeated = owner < ids[rows]
+    digests, words, first_bytes, lengths, rows = _block_chunks(block)
+    shared = documents[np.unique(digests, return_inverse=True)[1]] > 1
+    shared |= 2 * lengths >= min_words - WINDOW - 2 * REACH + 1
     change = np.ones(len(rows), bool)
-    change[1:] = (repeated[1:] != repeated[:-1]) | (rows[1:] != rows[:-1])
+    change[1:] = (shared[1:] != shared[:-1]) | (rows[1:] != rows[:-1])
     runs = np.flatnonzero(change)
     ends = np.append(runs[1:], len(rows))
     total = np.append(0, np.cumsum(lengths))
     texts = np.searchsorted(rows, [rows[runs], rows[runs] + 1]) if len(runs) else np.empty((2, 0), int)
     reach = total[np.minimum(ends + 1, texts[1])] - total[np.maximum(runs - 1, texts[0])] + 2 * (WINDOW + REACH)
-    long = repeated[runs] & (reach >= min_words)
-    keep = np.repeat(long, ends - runs)
-    # One chunk for each earlier document within a run is enough: the match is extended later.
-    run = np.repeat(np.arange(len(runs)), ends - runs)[keep]
-    _, first = np.unique(np.stack([run, owner[keep]]), axis=1, return_index=True)
+    long = shared[runs] & (reach >= min_words)
+    # Two more chunks on each side hold those few words, as a chunk has over REACH of them.
+    margin = 1 + -(-(WINDOW + REACH) // (REACH + 1))
+    depth = np.zeros(len(rows) + 1, int)
+    np.add.at(depth, np.maximum(runs - margin, texts[0])[long], 1)
+    np.add.at(depth, np.minimum(ends + margin, texts[1])[long], -1)
+    kept = np.cumsum(depth[:-1]) > 0
+    first, last = kept.copy(), kept.copy()
+    first[1:] &= ~kept[:-1] | (rows[1:] != rows[:-1])
+    last[:-1] &= ~kept[1:] | (rows[1:] != rows[:-1])
+    first, last = np.flatnonzero(first), np.flatnonzero(last)
+    parts, row, data = [], -1, b""
+    for start, end in zip(first.tolist(), last.tolist(), strict=True):
+        if rows[start] != row:
+            row = int(rows[start])
+            data = block["text"][row].as_py().encode()
+        stop = first_bytes[end + 1] if end + 1 < len(rows) and rows[end + 1] == row else len(data)
+        parts.append(data[first_bytes[start]:stop].decode())
     return pa.table({
-        "doc_id": ids[rows[keep][first]], "first_id": owner[keep][first],
-        "word": starts[keep][first], "size": lengths[keep][first],
+        "_block": pa.array(np.full(len(parts), block["_block"][0].as_py(), np.int32)),
+        "doc_id": block["doc_id"].to_numpy()[rows[first]], "word": words[first], "text": pa.array(parts, pa.string()),
     })
 
 
+def _sequences(parts: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first word (within the whole text) and row of every sequence of ``size`` words."""
+    found, row = [], 0
+    for part in slices(parts, "text"):
+        words = hashed_words(*flat(part["text"]))
+        hashes, whole = sequences(words, size)
+        places = np.flatnonzero(whole)
+        rows = np.searchsorted(words.bounds, places, side="right") - 1
+        found.append((hashes[places], places - words.bounds[rows] + part["word"].to_numpy()[rows], rows + row))
+        row += len(part)
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+
+def _first_owners(parts: pa.Table, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    hashes, _, rows = _sequences(parts, min_words)
+    ids = parts["doc_id"].to_numpy()[rows]
+    order = np.lexsort((ids, hashes))
+    items, first = np.unique(hashes[order], return_index=True)
+    return items, ids[order][first]
+
+
+def _seeds(parts: pa.Table, owners: np.ndarray, min_words: int) -> pa.Table:
+    """Runs of ``min_words``-word sequences whose first document is the same earlier one."""
+    hashes, words, rows = _sequences(parts, min_words)
+    ids = parts["doc_id"].to_numpy()[rows]
+    owner = owners[np.unique(hashes, return_inverse=True)[1]]
+    change = np.ones(len(rows), bool)
+    change[1:] = (owner[1:] != owner[:-1]) | (rows[1:] != rows[:-1])
+    runs = np.flatnonzero(change)
+    sizes = np.diff(np.append(runs, len(rows)))
+    earlier = owner[runs] < ids[runs]
+    runs, sizes = runs[earlier], sizes[earlier]
+    return pa.table({"doc_id": ids[runs], "first_id": owner[runs], "word": words[runs], "size": sizes})
+
+
 def _longest_match(text: np.ndarray, other: np.ndarray, word: int, size: int) -> tuple[int, int]:
     """The longest run of equal words around ``text[word:word + size]`` that ``other`` has too."""
     best = (word, word)
-    for at in np.flatnonzero(other[:len(other) - size + 1] == text[word]):
-        if (other[at:at + size] == text[word:word + size]).all():
-            n = min(word, at)
-            unequal = np.flatnonzero(text[word - n:word] != other[at - n:at])
-            start = word - n + (unequal[-1] + 1 if len(unequal) else 0)
-            n = min(len(text) - word, len(other) - at)
-            unequal = np.flatnonzero(text[word:word + n] != other[at:at + n])
-            end = word + (unequal[0] if len(unequal) else n)
+    for at in np.flatnonzero(other[:max(len(other) - size + 1, 0)] == text[word]):
+        before, after = min(word, at), min(len(text) - word, len(other) - at)
+        if before + after > best[1] - best[0] and (other[at:at + size] == text[word:word + size]).all():
+            unequal = np.flatnonzero(text[word - before:word] != other[at - before:at])
+            start = word - before + (unequal[-1] + 1 if len(unequal) else 0)
+            unequal = np.flatnonzero(text[word:word + after] != other[at:at + after])
+            end = word + (unequal[0] if len(unequal) else after)
             best = max(best, (start, end), key=lambda span: span[1] - span[0])
     return best
 
 
+def _matches(text: np.ndarray, other: np.ndarray, seeds: list[dict], min_words: int) -> set[tuple[int, int]]:
+    """Matches that together hold every ``min_words``-word sequence of the seeds."""
+    spans, word = set(), 0
+    for seed in sorted(seeds, key=lambda s: s["word"]):
+        word = max(word, seed["word"])
+        while word < min(seed["word"] + seed["size"], len(text) - min_words + 1):
+            start, end = _longest_match(text, other, word, min_words)
+            if end > start:
+                spans.add((int(start), int(end)))
+            word = max(word + 1, int(end) - min_words + 1)
+    return spans
+
+
 def _passages(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = []
@@ -127,12 +194,10 @@ def _passages(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.
             pair = batch.slice(row, 1)
             data, offsets = flat(pair["text"])
             words, other = hashed_words(data, offsets), hashed_words(*flat(pair["first_text"])).hashes
-            spans = {_longest_match(words.hashes, other, seed["word"], seed["size"]) for seed in pair["seeds"][0].as_py()}
-            for start, end in sorted(spans):
-                if end - start >= min_words:
-                    first, last = int(words.starts[start]), int(words.ends[end - 1])
-                    found.append((pair["doc_id"][0].as_py(), pair["first_id"][0].as_py(), end - start, first, last,
-                                  data[first:last].tobytes().decode()))
+            for start, end in sorted(_matches(words.hashes, other, pair["seeds"][0].as_py(), min_words)):
+                first, last = int(words.starts[start]), int(words.ends[end - 1])
+                found.append((pair["doc_id"][0].as_py(), pair["first_id"][0].as_py(), end - start, first, last,
+                              data[first:last].tobytes().decode()))
         columns = zip(*found, strict=True) if found else [[]] * 6
         types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string()]
         yield pa.RecordBatch.from_arrays(
@@ -145,10 +210,12 @@ def repeated_passages(docs: DataFrame, min_words: int = 51) -> DataFrame:
     """Passages of at least ``min_words`` words that a document with a smaller ``doc_id`` has too.
 
     Texts are cut into chunks by a rolling hash of their words, and chunks are compared
-    by digest over the whole corpus. Where repeated chunks can be part of a long enough
-    passage, the two texts are compared and the match is extended word by word, so a
-    passage is reported whole and shorter repeats (stock lines, licences) are not.
-    White space and ASCII capitals make no difference.
+    by digest over the whole corpus. Where shared chunks can be part of a long enough
+    passage, the first document of every ``min_words``-word sequence is looked up. The two
+    texts are then compared and the match is extended word by word, so a passage is
+    reported whole and shorter repeats (stock lines, licences) are not. Each sequence that
+    an earlier document has lies in a reported passage, also where several documents
+    have different parts of a text. White space and ASCII capitals make no difference.
 
     Returns one row per document and passage: ``doc_id``, ``start_byte`` and ``end_byte``
     in the UTF-8 text, ``first_id`` (the earliest document that has it), ``n_words`` and
@@ -159,9 +226,15 @@ def repeated_passages(docs: DataFrame, min_words: int = 51) -> DataFrame:
     steps = Steps(docs.sparkSession, "repeated-passages")
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     blocks, count = in_blocks(texts)
-    facts = gathered_facts(blocks, count, _first_owners, np.minimum)
+    facts = gathered_facts(blocks, count, _document_counts, np.add)
+    parts = with_facts(
+        blocks, facts, lambda block, documents, _: _shared_parts(block, documents, min_words),
+        "_block int, doc_id long, word long, text string",
+    )
+    parts = steps.keep(parts, "shared-parts")
+    owners = gathered_facts(parts, count, lambda block: _first_owners(block, min_words), np.minimum)
     found = with_facts(
-        blocks, facts, lambda block, owners, _: _seeds(block, owners, min_words),
+        parts, owners, lambda block, owners, _: _seeds(block, owners, min_words),
         "doc_id long, first_id long, word long, size long",
     )
     found = steps.keep(found, "seeds")

@@ -69,6 +69,38 @@ def test_finds_whole_passages_and_no_short_ones(spark, rng):
     assert left[70].text == "" and left[70].word == "x"
 
 
+def assert_equals_plain_comparison(spark, texts: dict[int, list[str]], size: int = 51):
+    """The words in reported passages are those of all ``size``-word windows that an earlier text has."""
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    found, seen = {i: set() for i in texts}, set()
+    for r in repeated_passages.repeated_passages(docs, size).collect():
+        start = len(" ".join(texts[r.doc_id]).encode()[:r.start_byte].split())
+        found[r.doc_id] |= set(range(start, start + r.n_words))
+        assert r.first_id < r.doc_id and r.n_words >= size
+        assert f" {r.passage} " in f" {' '.join(texts[r.first_id])} "
+    for i in sorted(texts):
+        windows = [tuple(texts[i][k:k + size]) for k in range(len(texts[i]) - size + 1)]
+        assert found[i] == {k + n for k, w in enumerate(windows) if w in seen for n in range(size)}, i
+        seen |= set(windows)
+
+
+def test_edited_copies_are_followed_past_each_edit(spark, rng):
+    text = prose(rng, 2000)
+    edited = lambda *places: [f"edit{rng.random()}" if k in places else w for k, w in enumerate(text)]
+    texts = {1: edited(100), 2: edited(150), 3: text}
+    for group in range(1, 9):
+        text = prose(rng, 600)
+        texts |= {10 * group + i: edited(*rng.sample(range(600), rng.randrange(12))) for i in range(3 + group % 4)}
+    assert_equals_plain_comparison(spark, texts)
+
+
+def test_repetitive_words(spark, rng):
+    own, again = lambda: prose(rng, 20), lambda words, n: (words.split() * n)[:n]
+    texts = {i: own() + again(words, n) + own() for i, (words, n) in enumerate(
+        [("of", 70), ("of", 300), ("a b", 55), ("a b", 90), ("a b c", 51), ("a b c", 52), ("a b c d e", 80), ("a b c d e", 60), ("of", 50)])}
+    assert_equals_plain_comparison(spark, texts)
+
+
 @pytest.mark.parametrize("operator", [repeated_passages.repeated_passages, repeated_passages.without_repeats])
 def test_empty_tables(spark, operator):
     assert operator(spark.createDataFrame([], "doc_id long, text string")).count() == 0
