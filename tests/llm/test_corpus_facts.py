@@ -94,6 +94,15 @@ def test_edited_copies_are_followed_past_each_edit(spark, rng):
     assert_equals_plain_comparison(spark, texts)
 
 
+def test_passage_whose_parts_are_in_earlier_documents(spark, rng):
+    own, texts = lambda: prose(rng, 30), {}
+    for group in range(0, 200, 10):
+        passage = prose(rng, 60)
+        for i, part in enumerate([passage[:40], passage[20:], passage, passage]):
+            texts[group + i] = own() + part + own()
+    assert_equals_plain_comparison(spark, texts)
+
+
 def test_repetitive_words(spark, rng):
     own, again = lambda: prose(rng, 20), lambda words, n: (words.split() * n)[:n]
     texts = {i: own() + again(words, n) + own() for i, (words, n) in enumerate(
