@@ -150,9 +150,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     keys = filled.join(firsts, F.col("doc_id") == F.col("first_id"), "left_semi").select("doc_id", F.explode("bands").alias("key"))
     # Most near copies meet in many bands; buckets with the same members are compared once.
+    # Two sums of independent hashes tell members apart; one alone is equal by chance in large corpora.
+    sums = [F.sum(F.xxhash64("doc_id", *more) % (1 << 40)).alias(name) for name, more in (("members_a", []), ("members_b", [F.lit(1)]))]
     buckets = (
-        keys.groupBy("key").agg(F.count("*").alias("n"), F.sum(F.xxhash64("doc_id") % (1 << 40)).alias("members"))
-        .where("n > 1").groupBy("n", "members").agg(F.min("key").alias("key"))
+        keys.groupBy("key").agg(F.count("*").alias("n"), *sums)
+        .where("n > 1").groupBy("n", "members_a", "members_b").agg(F.min("key").alias("key"))
     )
     buckets = steps.keep(buckets.select("key", F.ceil(F.col("n") / TILE).alias("parts")), "buckets")
     part = F.pmod(F.xxhash64("doc_id", "key"), F.col("parts"))

@@ -78,3 +78,13 @@ def test_sketch_estimates_overlap():
         assert (sketch[:2] != np.uint64(2**64 - 1)).all()
         overlap = len(np.intersect1d(a, b)) / len(np.union1d(a, b))
         assert abs((sketch[0] == sketch[1]).mean() - overlap) < 0.06
+
+
+@pytest.mark.parametrize("ids", [(2003, 4374, 1716, 2592), (585, 4014, 2346, 3142)])
+def test_pairs_whose_hashes_have_one_sum(spark, ids):
+    """The documents of both pairs have hashes of the same sum, yet both pairs are found."""
+    rng = random.Random(5)
+    words = [[f"{name}{k}" for k in range(200)] for name in "ab"]
+    rows = [(i, edited(rng, words[k // 2], k % 2)) for k, i in enumerate(ids)]
+    found = near.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: min(ids[k // 2 * 2:k // 2 * 2 + 2]) for k, i in enumerate(ids)}
