@@ -34,11 +34,14 @@ def _pairs(data: np.ndarray) -> np.ndarray:
 
 
 def fit_letter_pairs(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> LetterPairs:
-    """Learn letter pairs from up to ``texts`` documents (``text``) of each language (``lang``)."""
+    """Learn letter pairs from up to ``texts`` documents (``text``) of each language (``lang``).
+
+    Every language is learnt, however rare; the model takes 256 KB for each.
+    """
     Steps(labelled.sparkSession, "letter-pairs")
     counted = labelled.where("lang is not null and text is not null").select(F.col("text").cast("string").alias("text"), "lang")
     total = counted.groupBy("lang").count()
-    drawn = counted.join(F.broadcast(total.orderBy(F.desc("count"), "lang").limit(200)), "lang")
+    drawn = counted.join(F.broadcast(total), "lang")
     drawn = drawn.where(F.pmod(F.xxhash64("text"), F.col("count")) < texts)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,10 +56,13 @@ def fit_letter_pairs(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> Letter
 
     rows = drawn.select("text", "lang").mapInArrow(count, "lang string, pair long, n long").groupBy("lang", "pair").agg(F.sum("n").alias("n")).toArrow()
     languages = sorted(set(rows["lang"].to_pylist()))
-    counts = np.full((len(languages), 1 << 16), 0.5)
-    place = np.array([languages.index(x) for x in rows["lang"].to_pylist()], int)
-    counts[place, rows["pair"].to_numpy()] += rows["n"].to_numpy()
-    return LetterPairs(languages, np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32))
+    log_shares = np.empty((len(languages), 1 << 16), np.float32)
+    for place, lang in enumerate(languages):
+        own = rows.filter(pa.compute.equal(rows["lang"], lang))
+        counts = np.full(1 << 16, 0.5)
+        counts[own["pair"].to_numpy()] += own["n"].to_numpy()
+        log_shares[place] = np.log(counts / counts.sum())
+    return LetterPairs(languages, log_shares)
 
 
 def _likelihoods(batches: Iterator[pa.RecordBatch], model: LetterPairs) -> Iterator[pa.RecordBatch]:
@@ -64,8 +70,9 @@ def _likelihoods(batches: Iterator[pa.RecordBatch], model: LetterPairs) -> Itera
         for part in slices(batch, "text"):
             data, offsets = flat(part["text"])
             pairs, lengths = _pairs(data), np.diff(offsets)
-            sums = np.stack([np.append(0, np.cumsum(row[pairs], dtype=float)) for row in model.log_shares])
-            logs = (sums[:, offsets[1:]] - sums[:, offsets[:-1]]) * np.minimum(1, TEXT_WEIGHT / np.maximum(lengths, 1))
+            # one language at a time, so that only one has running sums in memory
+            logs = np.stack([np.diff(np.append(0, np.cumsum(row[pairs], dtype=float))[offsets]) for row in model.log_shares])
+            logs *= np.minimum(1, TEXT_WEIGHT / np.maximum(lengths, 1))
             likely = np.exp(logs - logs.max(axis=0)).T.reshape(-1)
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(part) + 1) * len(model.languages), pa.int32()), pa.array(likely))
             yield part.drop_columns(["text"]).append_column("likely", lists)

@@ -54,3 +54,14 @@ def test_languages(spark):
     assert (languages[100], languages[101], languages[102]) == ("xx", "yy", "yy")
     assert page_language.page_languages(pages.limit(0), model).count() == 0
     assert page_language.page_languages(pages, page_language.fit_letter_pairs(labelled.limit(0))).where("lang is null").count() == len(rows)
+
+
+def test_rare_languages_are_learnt_too(spark):
+    # made-up languages, each with a letter of its own; the last one has the fewest texts
+    names = [f"l{k:03}" for k in range(205)]
+    text = {name: f"{chr(0x4E00 + 7 * k)} " * 40 for k, name in enumerate(names)}
+    rows = [(text[name], name) for name in names for _ in range(1 if name == names[-1] else 2)]
+    model = page_language.fit_letter_pairs(spark.createDataFrame(rows, "text string, lang string"))
+    assert model.languages == names
+    pages = spark.createDataFrame([(1, None, text[names[-1]], None), (2, None, text[names[0]], None)], "page_id long, url string, text string, declared string")
+    assert {r.page_id: r.lang for r in page_language.page_languages(pages, model).collect()} == {1: names[-1], 2: names[0]}
