@@ -29,6 +29,16 @@ def in_blocks(docs: DataFrame) -> tuple[DataFrame, int]:
     return docs.withColumn("_block", F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int")), count
 
 
+def shortened(hashes: np.ndarray, blocks: int) -> np.ndarray:
+    """64-bit hashes with only so many leading bits that few items of ``blocks`` blocks fall together.
+
+    Short hashes take much less room on the way. Use them where a total that is now and
+    then too high does no harm, such as for a first selection.
+    """
+    bits = min(64, 28 + int(blocks).bit_length())
+    return hashes & np.uint64(2**64 - 2**(64 - bits))
+
+
 def _packed(arrays: list[np.ndarray]) -> pa.Array:
     """64-bit numbers as bytes, all lowest bytes first: small numbers then compress well."""
     return pa.array([a.view(np.uint8).reshape(-1, 8).T.tobytes() for a in arrays], pa.binary())

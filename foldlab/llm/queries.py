@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldlab.llm import byte_pairs, contamination, language_model, page_language, page_text, quality, repeated_passages, vector_search
+from foldlab.llm import byte_pairs, collocations, contamination, language_model, page_language, page_text, quality, repeated_passages, vector_search
 from foldlab.llm import near_duplicates as near
 
 
@@ -85,3 +85,8 @@ def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     declared = F.regexp_extract("html", r"(?i)<html\b[^>]*\blang\s*=\s*[\"']?([a-z]+)", 1)
     pages = page_text.extracted_text(table(spark, tables_dir, "pages").withColumn("declared", declared))
     return page_language.page_languages(pages, page_language.fit_letter_pairs(table(spark, tables_dir, "documents")))
+
+
+def fixed_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of up to four words that hold together best."""
+    return collocations.collocations(table(spark, tables_dir, "documents"))
