@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldlab.llm import byte_pairs, collocations, contamination, language_model, page_language, page_text, quality, repeated_passages, vector_search
+from foldlab.llm import byte_pairs, collocations, contamination, language_model, page_language, page_text, quality, repeated_passages, shingle_join, vector_search
 from foldlab.llm import near_duplicates as near
 
 
@@ -90,3 +90,8 @@ def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fixed_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each language's 2,000 phrases of up to four words that hold together best."""
     return collocations.collocations(table(spark, tables_dir, "documents"))
+
+
+def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of texts that share at least 85% of their four-word shingles."""
+    return shingle_join.linked_documents(table(spark, tables_dir, "documents"), words=4, percent=85)
