@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldlab.llm import byte_pairs, collocations, contamination, language_model, page_language, page_text, quality, repeated_passages, shingle_join, vector_search
+from foldlab.llm import byte_pairs, collocations, contamination, hard_negatives, language_model, page_language, page_text, quality, repeated_passages, shingle_join, vector_search
 from foldlab.llm import near_duplicates as near
 
 
@@ -72,12 +72,16 @@ def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return page_text.extracted_text(table(spark, tables_dir, "pages")).select("page_id", "url", "text", "n_chars")
 
 
-def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The five best partners of every fiftieth embedding, by inner product of components in 1/256 steps."""
+def _stepped_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Finite embeddings with components as whole numbers of 1/256 steps."""
     finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))  # also false for NaN, which Spark orders last
-    vectors = table(spark, tables_dir, "embeddings").where(finite)
     steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
-    return vector_search.nearest_by_product(vectors.select("vec_id", steps.alias("vector")), "vec_id % 50 = 0")
+    return table(spark, tables_dir, "embeddings").where(finite).select("vec_id", "label", steps.alias("vector"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best partners of every fiftieth embedding, by inner product of components in 1/256 steps."""
+    return vector_search.nearest_by_product(_stepped_embeddings(spark, tables_dir), "vec_id % 50 = 0")
 
 
 def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,3 +99,9 @@ def fixed_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
 def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of texts that share at least 85% of their four-word shingles."""
     return shingle_join.linked_documents(table(spark, tables_dir, "documents"), words=4, percent=85)
+
+
+def hard_negative_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Triplets for every hundredth embedding; every seventh has the next label, as a wrong one to learn from."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(_stepped_embeddings(spark, tables_dir).withColumn("label", label), "vec_id % 100 = 0")
