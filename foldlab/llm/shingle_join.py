@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from foldlab.llm.components import connected_components
 from foldlab.llm.exchange import gathered_facts, in_blocks, shortened, with_facts
+from foldlab.llm.near_duplicates import linked_texts
 from foldlab.llm.prefilter import rows_that_may_match
 from foldlab.llm.steps import Steps
 from foldlab.llm.words import flat, hashed_words, mixed, seeds, shingle_sets, slices
@@ -17,7 +18,8 @@ from foldlab.llm.words import flat, hashed_words, mixed, seeds, shingle_sets, sl
 MOST_MATCHES = 8
 #: Shingles that are checked in the time in which one entry of the prefix index is read.
 CHECKED_PER_ENTRY = 8
-#: Shingles of the documents that are compared with one other document in one group.
+#: Documents, and shingles of documents, that are compared with others in one group.
+GROUP_SIZE = 256
 GROUP_SHINGLES = 1 << 20
 
 _DOCUMENTS = "doc_id long, n_shingles long, set_a long, set_b long, matches int, prefix array<long>"
@@ -98,9 +100,45 @@ def _enough(found: DataFrame, percent: int) -> DataFrame:
     """
     sized = found.where(100 * F.least("n_shingles", "hub_shingles") >= percent * F.greatest("n_shingles", "hub_shingles"))
     counted = sized.groupBy("hub", "doc_id").agg(
-        F.count("*").alias("shared"), F.min(F.least("matches", "hub_matches")).alias("asked"), F.min("n_shingles").alias("n_shingles"),
+        F.count("*").alias("shared"), F.min(F.least("matches", "hub_matches")).alias("asked"),
+        F.min("n_shingles").alias("n_shingles"), F.min("hub_shingles").alias("hub_shingles"),
     )
-    return counted.where("shared >= asked").select("hub", "doc_id", "n_shingles")
+    return counted.where("shared >= asked").drop("asked")
+
+
+def _families(tried: DataFrame, links: DataFrame) -> DataFrame:
+    """Documents around one hub, with ``family`` (that hub) and ``near`` (linked with it).
+
+    The hub is the one that a document shares most entries with, or that hub's own.
+    """
+    nearest = tried.groupBy("doc_id").agg(F.max_by("hub", F.struct("shared", -F.col("hub"))).alias("hub"), F.max("n_shingles").alias("n_shingles"))
+    above = nearest.select(F.col("doc_id").alias("hub"), F.col("hub").alias("above"))
+    members = nearest.join(above, "hub", "left").select("doc_id", "n_shingles", F.coalesce("above", "hub").alias("family"))
+    heads = tried.select(F.col("hub").alias("doc_id"), F.col("hub_shingles").alias("n_shingles")).distinct().join(nearest, "doc_id", "left_anti")
+    linked = links.select(F.col("a").alias("family"), F.col("b").alias("doc_id"), F.lit(True).alias("linked"))
+    members = members.unionByName(heads.withColumn("family", F.col("doc_id"))).join(linked, ["family", "doc_id"], "left")
+    return members.withColumn("near", F.col("linked").isNotNull() | (F.col("doc_id") == F.col("family"))).drop("linked")
+
+
+def _tiles(families: DataFrame) -> DataFrame:
+    """Groups of documents in which every pair of a family meets, but for pairs that are both near its hub."""
+    size = lambda near: F.ceil(F.greatest(
+        F.count_if(F.col("near") == near) / GROUP_SIZE, F.sum(F.when(F.col("near") == near, F.col("n_shingles"))) / GROUP_SHINGLES,
+    ))
+    parts = families.groupBy("family").agg(size(False).alias("far_parts"), F.coalesce(size(True), F.lit(0)).alias("near_parts")).where("far_parts > 0")
+    place = F.xxhash64("doc_id")
+    part = F.when(F.col("near"), F.col("far_parts") + F.pmod(place, F.col("near_parts"))).otherwise(F.pmod(place, F.col("far_parts")))
+    last = F.col("far_parts") - 1 + F.when(F.col("near"), 0).otherwise(F.col("near_parts"))
+    met = families.join(parts, "family").withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+    return met.select("family", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "doc_id")
+
+
+def _met(group: pa.Table, words: int, percent: int) -> pa.Table:
+    """Links that join what is linked in a group, from the first document of each part to the others."""
+    group = group.sort_by("doc_id")
+    ids, labels = group["doc_id"].to_numpy(), linked_texts(_sets(group, words), percent)
+    linked = labels != np.arange(len(ids))
+    return pa.table({"a": ids[labels[linked]], "b": ids[linked]})
 
 
 def linked_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -116,8 +154,9 @@ def linked_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
 
     Documents with equal sets are joined beforehand. Then every document is compared with
     the smallest one under each of its entries, which joins large groups of near copies
-    at linear cost. Last, documents that share entries but are not joined yet are compared
-    pair by pair, so pairs within a joined group are never listed.
+    at linear cost. Documents that this leaves apart are compared with all others around
+    the same smallest one, many at a time in groups of bounded size; only pairs that share
+    enough entries but no such centre are listed one by one.
 
     A text with fewer words has its whole word sequence as its one shingle. Null, empty
     and blank texts have none and are linked with nothing. ``doc_id`` must be unique; rows
@@ -141,28 +180,28 @@ def linked_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     )
     tried = steps.keep(_enough(index.join(hubs, "shingle").where("doc_id != hub"), percent), "hub-pairs")
     links = steps.keep(_checked(steps, texts, tried, words, percent), "hub-links")
-    joined = connected_components(steps, links)
-
-    index = index.join(joined, F.col("doc_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "doc_id")).drop("node")
-    groups = index.groupBy("shingle", "component").agg(F.count("*").alias("n"))
-    # Under each shingle, the members of all groups but the largest are compared with those of other groups.
-    largest = groups.groupBy("shingle").agg(F.count("*").alias("n"), F.max_by("component", F.struct("n", "component")).alias("largest"))
-    open_index = steps.keep(index.join(largest.where("n > 1").drop("n"), "shingle"), "open-index")
-    one, other = F.struct("doc_id", "n_shingles", "matches", "component"), F.struct("doc_id", "n_shingles", "matches", "component", "largest")
-    asking = open_index.where("component != largest").select("shingle", one.alias("x"))
-    pairs = asking.join(open_index.select("shingle", other.alias("y")), "shingle").where(
-        "x.component != y.component and (y.component = y.largest or x.doc_id < y.doc_id)",
+    families = steps.keep(_families(tried, links), "families")
+    tiles = steps.keep(_tiles(families), "tiles")
+    within = tiles.join(rows_that_may_match(texts, "doc_id", tiles), "doc_id").groupBy("family", "i", "j").applyInArrow(
+        lambda group: _met(group, words, percent), "a long, b long",
+    )
+
+    index = index.join(families.select("doc_id", "family"), "doc_id", "left").withColumn("family", F.coalesce("family", "doc_id"))
+    groups = index.groupBy("shingle", "family").agg(F.count("*").alias("n"))
+    # Under each shingle, the members of all families but the largest are paired with those of other families.
+    largest = groups.groupBy("shingle").agg(F.count("*").alias("n"), F.max_by("family", F.struct("n", "family")).alias("largest"))
+    mixed_index = steps.keep(index.join(largest.where("n > 1").drop("n"), "shingle"), "mixed-index")
+    member = F.struct("doc_id", "n_shingles", "matches", "family", "largest")
+    pairs = mixed_index.where("family != largest").select("shingle", member.alias("x")).join(mixed_index.select("shingle", member.alias("y")), "shingle")
+    pairs = pairs.where("x.family != y.family and (y.family = y.largest or x.doc_id < y.doc_id)")
+    smaller = F.col("x.doc_id") < F.col("y.doc_id")
+    one, other = F.when(smaller, F.col("x")).otherwise(F.col("y")), F.when(smaller, F.col("y")).otherwise(F.col("x"))
+    pairs = pairs.select(one.alias("x"), other.alias("y")).select(
+        F.col("x.doc_id").alias("hub"), F.col("x.n_shingles").alias("hub_shingles"), F.col("x.matches").alias("hub_matches"), "y.doc_id", "y.n_shingles", "y.matches",
     )
-    first = F.col("x.doc_id") < F.col("y.doc_id")
-    side = lambda field, smaller: F.when(first == smaller, F.col(f"x.{field}")).otherwise(F.col(f"y.{field}"))
-    rest = _enough(pairs.select(*[
-        side(field, smaller).alias(name) for smaller, names in ((True, ("hub", "hub_shingles", "hub_matches")), (False, ("doc_id", "n_shingles", "matches")))
-        for field, name in zip(("doc_id", "n_shingles", "matches"), names, strict=True)
-    ]), percent)
-    tested = tried.select("hub", "doc_id")
-    rest = steps.keep(rest.join(tested, ["hub", "doc_id"], "left_anti"), "other-pairs")
-    more = _checked(steps, texts, rest, words, percent)
-    joined = connected_components(steps, links.unionByName(more))
+    across = steps.keep(_enough(pairs, percent).join(tried, ["hub", "doc_id"], "left_anti"), "other-pairs")
+    across = _checked(steps, texts, across, words, percent)
+    joined = connected_components(steps, links.unionByName(within).unionByName(across))
 
     found = (
         documents.select("doc_id", "n_shingles", "set_a", "set_b").join(firsts, ["set_a", "set_b"], "left")
