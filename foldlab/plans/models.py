@@ -1,22 +1,15 @@
-"""Model jobs: checkpoint index, batch scoring, per-fold fitting and training,
-evaluation of fold models on the shared test set, and the whole fold experiment.
-
-Training fits linear models on image tensors instead of a single-device deep
-network: all folds take their mini-batch steps in one distributed pass per epoch.
+"""Model jobs: checkpoint index, batch scoring, per-fold fitting, and evaluation of
+fold models on the shared test set. See ``plans.training`` for training by epochs.
 """
 
 from __future__ import annotations
 
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from foldlab.functions import logits as LG
 from foldlab.operators import history as H
@@ -25,7 +18,7 @@ from foldlab.operators import linear as LN
 from foldlab.operators import metrics as E
 from foldlab.operators.ranking import exact_rank, id_bucket
 from foldlab.plans.datasets import compute_splits
-from foldlab.plans.images import fold_stats_arrays, fold_train_stats, sample_files
+from foldlab.plans.images import sample_files
 from foldlab.session import run_folder
 from foldlab.sources import manifests as IO
 from foldlab.sources import models as MS
@@ -34,7 +27,6 @@ from foldlab.sources.tables import read_table
 SHARED_RUN = "r18-aug5-b32-lr1e-4-main"
 MAIN_DATASET = "mri_main"
 MODEL_INPUT = (16, 16)
-NUM_CLASSES = 4
 
 
 # ---- checkpoints and scoring -------------------------------------------------------
@@ -100,7 +92,7 @@ def evaluate_fold_models(spark: SparkSession, tables_dir: str, run_tag: str = SH
     return E.evaluate(preds, ["fold", "epoch"])
 
 
-# ---- fitting and training ----------------------------------------------------------
+# ---- fitting ----------------------------------------------------------
 
 def model_features(spark: SparkSession, tables_dir: str, dataset: str = MAIN_DATASET, size=MODEL_INPUT, seed: int = 1) -> DataFrame:
     """Train and val rows of every fold with a flat model input: RGB, resized, / 255, CHW."""
@@ -143,190 +135,3 @@ def fit_classifier(spark: SparkSession, tables_dir: str, reg: float = 1e-3, k: i
         ).parquet(f"{out}/scores")
     scored = spark.read.parquet(f"{out}/scores")
     return scored.select(F.col("fold").cast("int"), "sample_id", "target", "logits", LG.argmax("logits").alias("prediction"))
-
-
-def _last_state(spark: SparkSession, workdir: str, shape: tuple[int, int]) -> tuple[int, dict[int, dict]]:
-    """The next epoch to train and each fold's model so far; epoch 0 and none for a new run."""
-    try:
-        state = spark.read.parquet(f"{workdir}/state")
-    except AnalysisException:
-        return 0, {}
-    last = state.agg(F.max("epoch")).first()[0]
-    table = state.filter(F.col("epoch") == last).toArrow()
-    arrays = {name: LN.list_rows(table[name]) for name in ("w", "m", "v")}
-    return last + 1, {
-        fold: {"t": table["t"][i].as_py(), "best": table["best"][i].as_py(), **{k: a[i].reshape(shape) for k, a in arrays.items()}}
-        for i, fold in enumerate(table["fold"].to_pylist())
-    }
-
-
-def _fold_accuracy(scores: DataFrame) -> dict[int, float]:
-    """Balanced accuracy of each fold."""
-    recall = scores.groupBy("fold", "target").agg(F.avg((LG.argmax("logits") == F.col("target")).cast("int")).alias("recall"))
-    return {r.fold: round(r.accuracy, 12) for r in recall.groupBy("fold").agg(F.avg("recall").alias("accuracy")).collect()}
-
-
-def _stored_model(spark: SparkSession, models: dict[int, dict], epoch: int, in_shape: tuple[int, int, int], run_tag: str) -> DataFrame:
-    """Trained models as rows of the model store."""
-    c, h, w = in_shape
-    n = len(models)
-    return spark.createDataFrame(pa.table({
-        "run_tag": pa.array([run_tag] * n), "fold": pa.array(list(models), pa.int32()), "epoch": pa.array([epoch] * n, pa.int32()),
-        "num_classes": pa.array([NUM_CLASSES] * n, pa.int32()), "in_channels": pa.array([c] * n, pa.int32()),
-        "in_height": pa.array([h] * n, pa.int32()), "in_width": pa.array([w] * n, pa.int32()),
-        "weights": LN.list_column([m["w"][:, :-1] for m in models.values()]).cast(pa.list_(pa.float32())),
-        "bias": LN.list_column([m["w"][:, -1] for m in models.values()]).cast(pa.list_(pa.float32())),
-    }))
-
-
-def train_folds(
-    spark: SparkSession,
-    rows: DataFrame,
-    featurize: LN.Featurize | None,
-    in_shape: tuple[int, int, int],
-    workdir: str,
-    run_tag: str,
-    epochs: int = 20,
-    lr: float = 0.003,
-    weight_decay: float = 1e-3,
-    batch_size: int = 32,
-    shards: int = 1,
-) -> tuple[DataFrame, DataFrame]:
-    """Train one linear model per fold, epoch by epoch, all folds in one pass per epoch.
-
-    Each fold takes a step per ``batch_size`` train rows; see :func:`linear.train_epoch`
-    for ``shards``, the number of tasks that share a fold. Use more of them as folds
-    grow: each one goes through its rows in order. The epoch's model then scores the val
-    rows. When that is a fold's best balanced accuracy so far, the model is saved at
-    once. The epoch ends with rows in ``workdir``/state that name its tables, so a rerun
-    on the same ``workdir`` resumes after the last completed epoch.
-
-    Returns the history (fold, epoch, train_loss, and evaluate's scores of the epoch's
-    model on the fold's val rows) and the index of each fold's best model.
-    """
-    c, h, w = in_shape
-    shape = (NUM_CLASSES, c * h * w + 1)
-    start, models = _last_state(spark, workdir, shape)
-    if not models:
-        fresh = {"w": np.zeros(shape), "m": np.zeros(shape), "v": np.zeros(shape), "t": 0, "best": 0.0}
-        models = {r.fold: dict(fresh) for r in rows.select("fold").distinct().collect()}
-    solver = LN.Adam(lr=lr, weight_decay=weight_decay)
-    train, val = rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "val")
-    attempt = f"{workdir}/{uuid.uuid4().hex}"
-    for e in range(start, epochs):
-        chunks = LN.train_epoch(train, models, solver, featurize, e, shards, batch_size).toArrow()
-        for fold, trained in LN.trained_models(chunks, shape).items():
-            models[fold] |= trained
-        scores_path, store = f"{attempt}/val-{e}", f"{attempt}/models-{e}"
-        weights = {fold: m["w"] for fold, m in models.items()}
-        LN.fold_logits(val, weights, featurize, e).withColumn("epoch", F.lit(e)).write.parquet(scores_path)
-        accuracy = _fold_accuracy(spark.read.parquet(scores_path))
-        better = {fold: m for fold, m in models.items() if accuracy.get(fold, 0.0) > m["best"]}
-        if better:
-            MS.save_models(_stored_model(spark, better, e, in_shape, run_tag), store)
-        for fold, m in better.items():
-            m["best"] = accuracy[fold]
-        state = pa.table({
-            "fold": pa.array(list(models), pa.int32()),
-            "epoch": pa.array([e] * len(models), pa.int32()),
-            "train_loss": pa.array([m.get("loss") for m in models.values()], pa.float64()),
-            "best": pa.array([m["best"] for m in models.values()], pa.float64()),
-            "scores": pa.array([scores_path] * len(models)),
-            "model": pa.array([f"{store}/index" if fold in better else None for fold in models], pa.string()),
-            "t": pa.array([m["t"] for m in models.values()], pa.int32()),
-            **{k: LN.list_column([m[k] for m in models.values()]) for k in ("w", "m", "v")},
-        })
-        # One file, so that an epoch is either complete or absent.
-        spark.createDataFrame(state).coalesce(1).write.mode("append").parquet(f"{workdir}/state")
-    state = spark.read.parquet(f"{workdir}/state").select("fold", "epoch", "train_loss", "scores", "model")
-    scores = E.evaluate(spark.read.parquet(*[r.scores for r in state.select("scores").distinct().collect()]), ["fold", "epoch"])
-    history = state.join(scores, ["fold", "epoch"], "left").select(
-        "fold", "epoch", "train_loss", F.col("loss").alias("val_loss"), "balanced_accuracy", "roc_auc", "average_precision",
-    )
-    IO.write_table(history, f"{attempt}/history")
-    kept = state.filter("model is not null").groupBy("fold").agg(F.max("epoch").alias("epoch"), F.max_by("model", "epoch").alias("model"))
-    paths = [r.model for r in kept.select("model").distinct().collect()]
-    if not paths:
-        raise ValueError("no fold has a val row that its model gets right")
-    index = spark.read.parquet(*paths).join(kept.select("fold", "epoch"), ["fold", "epoch"], "left_semi")
-    IO.write_table(index, f"{attempt}/index")
-    return spark.read.parquet(f"{attempt}/history"), spark.read.parquet(f"{attempt}/index")
-
-
-def train_with_validation(spark: SparkSession, tables_dir: str, epochs: int = 20, workdir: str | None = None,
-                          lr: float = 0.003, weight_decay: float = 1e-3, shards: int = 1) -> DataFrame:
-    """Train each fold of the main dataset epoch by epoch and record five series per epoch.
-
-    Writes the history table and, whenever an epoch is a fold's best so far, its model;
-    a rerun with the same ``workdir`` resumes after the last completed epoch.
-    """
-    workdir = workdir or run_folder(spark, "train_with_validation")
-    inputs = f"{workdir}/{uuid.uuid4().hex}"
-    IO.write_table(model_features(spark, tables_dir), f"{inputs}/features")
-    raw = spark.read.parquet(f"{inputs}/features")
-    numbers = with_batches(raw.filter(F.col("split") == "val").select("sample_id", "fold"), ["fold"])
-    IO.write_table(raw.join(numbers, ["sample_id", "fold"], "left"), f"{inputs}/rows")
-    rows = spark.read.parquet(f"{inputs}/rows")
-    history, _ = train_folds(spark, rows, None, (3, *MODEL_INPUT), workdir, SHARED_RUN, epochs, lr, weight_decay, shards=shards)
-    return history
-
-
-EXPERIMENT_SIZE = (128, 128)
-
-
-def _experiment_features(size):
-    def featurize(r: dict, epoch: int) -> np.ndarray:
-        if r["split"] == "train":
-            t = I.augment_one(r, r["sample_id"], epoch, 1, size)
-        else:
-            t = I.preprocess_one(r, size)
-        return t.ravel().astype(np.float64)
-
-    return featurize
-
-
-def run_fold_experiment(spark: SparkSession, tables_dir: str, epochs: int = 20, size=EXPERIMENT_SIZE,
-                        lr: float = 1e-4, weight_decay: float = 1e-3, seed: int = 1, shards: int = 1) -> DataFrame:
-    """Whole training job on the main dataset, one row per fold with its test scores.
-
-    Splits are written; each fold's statistics come from its train images only;
-    train images are augmented afresh every epoch and val and test images are
-    preprocessed with the fold's statistics; the best epoch's model is saved with
-    an index and scored on the shared test rows; fold-averaged scores are written.
-    """
-    workdir = run_folder(spark, "run_fold_experiment")
-    splits = compute_splits(spark, tables_dir, seed)
-    IO.write_splits(splits, f"{workdir}/splits")
-    splits = IO.read_splits(spark, f"{workdir}/splits").filter(F.col("dataset") == MAIN_DATASET)
-    stats = fold_stats_arrays(fold_train_stats(spark, tables_dir, seed).filter(F.col("dataset") == MAIN_DATASET)).drop("dataset")
-    files = sample_files(spark, tables_dir).filter(F.col("dataset") == MAIN_DATASET).select("sample_id", "file_id")
-    samples = splits.select("sample_id", "target", "split", "fold").join(files, "sample_id")
-    # Test rows belong to no fold: each is scored once per fold, with that fold's statistics.
-    every = F.when(F.col("split") == "test", F.sequence(F.lit(0), F.lit(4))).otherwise(F.array(F.col("fold").cast("int")))
-    samples = samples.withColumn("fold", F.explode(every))
-    readable = I.readable(read_table(spark, tables_dir, "scan_images")).select("file_id", "height", "width", "channels", "pixels")
-    # Batches are numbered over the samples with a readable image, before any pixels join them.
-    scored_rows = samples.filter(F.col("split") != "train").join(readable.select("file_id"), "file_id", "left_semi")
-    numbers = with_batches(scored_rows.select("sample_id", "split", "fold"), ["split", "fold"])
-    samples = samples.join(numbers, ["sample_id", "split", "fold"], "left").join(F.broadcast(stats), "fold")
-    IO.write_table(samples.join(I.keyed_for_python(readable), "file_id"), f"{workdir}/rows")
-    rows = spark.read.parquet(f"{workdir}/rows")
-    featurize = _experiment_features(size)
-    own = rows.filter(F.col("split") != "test")
-    _, index = train_folds(spark, own, featurize, (3, *size), workdir, "run_fold_experiment", epochs, lr, weight_decay, shards=shards)
-    best = index.select("fold", "epoch")
-    kept = MS.load_models(spark, index).toArrow()
-    weights = {
-        fold: np.hstack([w.reshape(NUM_CLASSES, -1), b.reshape(-1, 1)]).astype(np.float64)
-        for fold, w, b in zip(kept["fold"].to_pylist(), LN.list_rows(kept["weights"]), LN.list_rows(kept["bias"]))
-    }
-    test = rows.filter((F.col("split") == "test") & F.col("fold").isin(list(weights)))
-    IO.write_table(LN.fold_logits(test, weights, featurize, epochs), f"{workdir}/test_scores")
-    scored = spark.read.parquet(f"{workdir}/test_scores")
-    result = E.evaluate(scored, ["fold"]).join(best.withColumnRenamed("epoch", "best_epoch"), "fold").select(
-        F.col("fold").cast("int"), F.col("best_epoch").cast("int"), "loss", "balanced_accuracy", "roc_auc", "average_precision"
-    )
-    IO.write_table(result, f"{workdir}/fold_scores")
-    result = spark.read.parquet(f"{workdir}/fold_scores")
-    IO.write_table(result.agg(*[F.avg(c).alias(c) for c in ("loss", "balanced_accuracy", "roc_auc", "average_precision")]), f"{workdir}/averaged")
-    return result

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from foldlab.operators import linear as LN
-from foldlab.plans import models
+from foldlab.plans import models, training
 from foldlab.sources import models as MS
 from foldlab.sources.tables import read_table
 from foldlab.streaming import feeds
@@ -72,9 +72,9 @@ def test_linear_scores_match_numpy(spark, small):
 def test_training_loss_falls_and_resumes(spark, data_root):
     sf = os.path.join(data_root, "sf0.01")
     work = tempfile.mkdtemp(prefix="train-")
-    short = models.train_with_validation(spark, sf, epochs=2, workdir=work).collect()
-    full = models.train_with_validation(spark, sf, epochs=4, workdir=work).orderBy("fold", "epoch").collect()
-    fresh = models.train_with_validation(spark, sf, epochs=4).orderBy("fold", "epoch").collect()
+    short = training.train_with_validation(spark, sf, epochs=2, workdir=work).collect()
+    full = training.train_with_validation(spark, sf, epochs=4, workdir=work).orderBy("fold", "epoch").collect()
+    fresh = training.train_with_validation(spark, sf, epochs=4).orderBy("fold", "epoch").collect()
     assert len(short) == 10 and len(full) == 20
     for a, b in zip(full, fresh):
         assert a.train_loss == pytest.approx(b.train_loss, rel=1e-9)

@@ -10,8 +10,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from foldlab.operators import linear as LN
-from foldlab.plans import models
+from foldlab.operators import training as TR
+from foldlab.operators.networks import Network
+from foldlab.plans import models, training
 from foldlab.sources.tables import read_table
 
 
@@ -40,9 +41,10 @@ def test_an_epoch_takes_one_step_per_batch_in_every_shard(spark, partitions):
     rng = np.random.default_rng(3)
     data = [(f, f * 1000 + i, int(rng.integers(4)), rng.random(6).tolist()) for f in (1, 3) for i in range(150)]
     rows = spark.createDataFrame(data, "fold int, sample_id long, target int, x array<double>").repartition(partitions)
-    start = {f: {"w": np.zeros((4, 7)), "m": np.zeros((4, 7)), "v": np.zeros((4, 7)), "t": 0} for f in (1, 3)}
-    chunks = LN.train_epoch(rows, start, LN.Adam(0.01, 1e-3), None, epoch=2, shards=2, batch_size=32).toArrow()
-    got = LN.trained_models(chunks, (4, 7))
+    jobs = {"own": TR.Job(Network(), 0.01, 1e-3, 32)}
+    start = {("own", f): TR.fresh(jobs["own"], (1, 1, 6), 4, seed=0) for f in (1, 3)}
+    trained = TR.train_epoch(rows, jobs, start, (1, 1, 6), 4, None, epoch=2, shards=2)
+    got = {f: {"w": np.vstack(TR.unpacked(trained["own", f]["w"], [np.zeros((6, 4)), np.zeros((1, 4))])).T, "loss": trained["own", f]["loss"]} for f in (1, 3)}
 
     places = rows.select("fold", "target", "x", F.expr("pmod(xxhash64(sample_id), 2)").alias("shard"), F.expr("xxhash64(sample_id, 2)").alias("place")).collect()
     for fold in (1, 3):
@@ -57,7 +59,7 @@ def test_an_epoch_takes_one_step_per_batch_in_every_shard(spark, partitions):
 
 def test_a_stopped_run_has_its_best_models_stored(spark, data_root):
     work = tempfile.mkdtemp(prefix="train-")
-    history = models.train_with_validation(spark, os.path.join(data_root, "sf0.01"), epochs=2, workdir=work).collect()
+    history = training.train_with_validation(spark, os.path.join(data_root, "sf0.01"), epochs=2, workdir=work).collect()
     stores = glob.glob(f"{work}/*/models-*/store")
     stored = {(r.fold, r.epoch) for r in spark.read.parquet(*stores).select("fold", "epoch").collect()}
     for fold in range(5):
@@ -67,7 +69,7 @@ def test_a_stopped_run_has_its_best_models_stored(spark, data_root):
 
 
 def test_the_fold_experiment_beats_chance(spark, data_root):
-    rows = models.run_fold_experiment(spark, os.path.join(data_root, "sf0.1"), epochs=3, size=(16, 16), lr=0.003).collect()
+    rows = training.run_fold_experiment(spark, os.path.join(data_root, "sf0.1"), epochs=3, size=(16, 16), lr=0.003).collect()
     assert sorted(r.fold for r in rows) == [0, 1, 2, 3, 4]
     for r in rows:
         assert 0 <= r.best_epoch < 3
@@ -100,3 +102,71 @@ def test_fold_models_are_evaluated_on_the_test_images_alone(spark, data_root):
         assert row.n_rows == len(losses)
         assert row.loss == pytest.approx(np.mean([np.mean(losses[i:i + 32]) for i in range(0, len(losses), 32)]), rel=1e-5)
         assert row.balanced_accuracy == pytest.approx(np.mean([np.mean(h) for h in hits.values()]))
+
+
+def _two_sided(spark, count=600):
+    """Classes that no linear model can part: the sign of a product, and its size."""
+    rng = np.random.default_rng(4)
+    x = rng.choice([-1.0, 1.0], (count, 4)) + rng.normal(0, 0.1, (count, 4))
+    target = 2 * (x[:, 0] * x[:, 1] > 0) + (x[:, 2] * x[:, 3] > 0)
+    rows = [(0, i, int(t), i // 32, "val" if i % 4 == 0 else "train", v.tolist()) for i, (v, t) in enumerate(zip(x, target, strict=True))]
+    return spark.createDataFrame(rows, "fold int, sample_id long, target int, batch_no int, split string, x array<double>")
+
+
+def test_models_side_by_side_learn_alone_and_resume(spark, tmp_path):
+    rows = _two_sided(spark)
+    jobs = {"linear": TR.Job(Network(), 0.01), "deep": TR.Job(Network((32,)), 0.01, batch_size=16)}
+    run = lambda jobs, folder, epochs: training.train(spark, rows, jobs, None, (1, 2, 2), str(tmp_path / folder), epochs, shards=2)
+    both, index = run(jobs, "both", 12)
+    best = {r.run_tag: r.best for r in both.groupBy("run_tag").agg(F.max("balanced_accuracy").alias("best")).collect()}
+    assert best["deep"] > 0.95 and best["linear"] < 0.6
+    assert {r.run_tag for r in index.collect()} == set(jobs)
+
+    # Alone, stopped and resumed, and joined later by another model, it learns the same.
+    run({"deep": jobs["deep"]}, "apart", 5)
+    run(jobs, "apart", 12)
+    apart, _ = run(jobs, "apart", 12)
+    series = lambda history: [(r.run_tag, r.epoch, round(r.train_loss, 9)) for r in history.orderBy("run_tag", "epoch").collect()]
+    assert series(apart) == series(both) and len(series(both)) == 24
+
+
+def test_training_jobs_take_a_model_of_your_own(spark, data_root):
+    class Constant:
+        """Always scores the second class highest, by one trained number."""
+
+        def initial(self, shape, classes, seed):
+            return [np.zeros(1)]
+
+        def logits(self, weights, images):
+            return np.tile([0.0, 1.0, 0.0, 0.0], (len(images), 1)) + weights[0]
+
+        def gradient(self, weights, images, target):
+            return float(len(images)), [np.zeros(1)]
+
+    rows = training.train_with_validation(spark, os.path.join(data_root, "sf0.01"), epochs=1, model=Constant()).collect()
+    assert len(rows) == 5 and all(r.train_loss == 1.0 for r in rows)
+
+
+def test_cross_validation_uses_the_statistics_of_the_other_folds(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    rows = training.cross_validate(spark, folder, epochs=2, size=(16, 16)).collect()
+    splits = {r.sample_id: r.fold for r in models.sample_splits(spark, folder).where("split != 'test'").collect()}
+    assert len({r.sample_id for r in rows}) == len(rows) > 300
+    assert all(splits[r.sample_id] == r.fold and abs(sum(r.probs) - 1) < 1e-9 for r in rows)
+
+    own = spark.createDataFrame([(r.sample_id, r.fold) for r in rows], "sample_id long, fold int")
+    stats = {r.fold: r for r in training._other_folds_stats(spark, folder, own).collect()}
+    images = training.sample_image_stats(spark, folder).where("dataset = 'mri_main'").select("sample_id", "means", "stds").collect()
+    for fold, found in stats.items():
+        others = [r for r in images if splits.get(r.sample_id, fold) != fold]
+        assert np.allclose(found.mean, np.mean([r.means for r in others], axis=0))
+        assert np.allclose(found.std, np.mean([r.stds for r in others], axis=0))
+
+
+def test_tuning_tests_the_chosen_setting_alone(spark, data_root):
+    rows = training.tune_settings(spark, os.path.join(data_root, "sf0.01"), epochs=2, size=(16, 16)).collect()
+    best = min(rows, key=lambda r: (-r.val_balanced_accuracy, r.batch_size, r.learning_rate, r.weight_decay))
+    assert len(rows) == 3
+    for r in rows:
+        assert r.chosen == (r == best)
+        assert (r.roc_auc is not None) == r.chosen and (r.balanced_accuracy is not None) == r.chosen
