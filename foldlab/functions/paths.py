@@ -39,7 +39,7 @@ def last_segment(folder: Column | str) -> Column:
 def parent_folder(path: Column | str) -> Column:
     """Everything before the last '/' of a path ('' when there is none)."""
     path = _c(path)
-    return F.when(path.contains("/"), F.regexp_extract(path, r"^(.*)/[^/]*$", 1)).otherwise(F.lit(""))
+    return F.when(path.contains("/"), F.regexp_extract(path, r"(?s)^(.*)/[^/]*\z", 1)).otherwise(F.lit(""))
 
 
 def file_name_of(path: Column | str) -> Column:

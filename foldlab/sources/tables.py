@@ -109,6 +109,16 @@ FILE_EVENTS = T.StructType([
     T.StructField("content_hash", T.StringType()),
 ])
 
+EVENT_IMAGES = T.StructType([
+    T.StructField("event_id", T.LongType()),
+    T.StructField("height", T.IntegerType()),
+    T.StructField("width", T.IntegerType()),
+    T.StructField("channels", T.IntegerType()),
+    T.StructField("mode", T.StringType()),
+    T.StructField("pixels", T.BinaryType()),
+    T.StructField("decoded_at", T.TimestampType()),
+])
+
 SCHEMAS = {
     "scan_files": SCAN_FILES,
     "scan_images": SCAN_IMAGES,
@@ -119,6 +129,7 @@ SCHEMAS = {
     "train_history": TRAIN_HISTORY,
     "model_checkpoints": MODEL_CHECKPOINTS,
     "file_events": FILE_EVENTS,
+    "event_images": EVENT_IMAGES,
 }
 
 

@@ -32,7 +32,7 @@ def delay_micros(event: str = "event_ts", arrival: str = "arrival_ts") -> Column
     return F.unix_micros(F.col(arrival)) - F.unix_micros(F.col(event))
 
 
-def _run(query_df: DataFrame, workdir: str, name: str, sink, mode: str) -> None:
+def run_stream(query_df: DataFrame, workdir: str, name: str, sink, mode: str) -> None:
     q = (
         query_df.writeStream.outputMode(mode)
         .option("checkpointLocation", f"{workdir}/checkpoints/{name}")
@@ -68,7 +68,7 @@ def file_catalogue_from_events(spark: SparkSession, tables_dir: str, workdir: st
     def sink(batch: DataFrame, batch_id: int) -> None:
         SN.upsert_version(spark, batch, root, batch_id, ["path"])
 
-    _run(catalogue_stream(_events(spark, tables_dir)), workdir, "catalogue", sink, "update")
+    run_stream(catalogue_stream(_events(spark, tables_dir)), workdir, "catalogue", sink, "update")
     table = SN.latest(spark, root)
     if table is None:
         return spark.createDataFrame([], "path string, size_bytes long, content_hash string, last_event_ts timestamp, n_events long")
@@ -89,7 +89,7 @@ def file_event_counts_hourly(spark: SparkSession, tables_dir: str, workdir: str
     def sink(batch: DataFrame, batch_id: int) -> None:
         SN.upsert_version(spark, batch, root, batch_id, ["window_start", "action"])
 
-    _run(counts, workdir, "hourly", sink, "update")
+    run_stream(counts, workdir, "hourly", sink, "update")
     table = SN.latest(spark, root)
     if table is None:
         return spark.createDataFrame([], "window_start timestamp, action string, n long, n_late long")
@@ -124,7 +124,7 @@ def new_images_per_class_daily(spark: SparkSession, tables_dir: str, workdir: st
     def sink(batch: DataFrame, batch_id: int) -> None:
         SN.upsert_version(spark, batch, root, batch_id, ["day", "category"])
 
-    _run(changes, workdir, "daily", sink, "update")
+    run_stream(changes, workdir, "daily", sink, "update")
     table = SN.latest(spark, root)
     if table is None:
         return spark.createDataFrame([], "day date, category string, n_created long, n_deleted long")
@@ -223,7 +223,7 @@ def live_validation_metrics(spark: SparkSession, tables_dir: str, workdir: str |
         fresh = E.evaluate(scored, RUN_GROUP + ["split"]).drop("split")
         SN.upsert_version(spark, fresh, metrics_root, batch_id, RUN_GROUP)
 
-    _run(latest, workdir, "live", sink, "update")
+    run_stream(latest, workdir, "live", sink, "update")
     table = SN.latest(spark, metrics_root)
     if table is None:
         return spark.createDataFrame([], "run_tag string, fold int, epoch int, loss double, balanced_accuracy double, roc_auc double, average_precision double, n_rows long")
