@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import functools
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -25,6 +25,8 @@ _MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({_SKIPPED})\b(?:[^>]*/>|.*?(?:</\1\s*>|\Z))"
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-z][^\s/>]*)([^>]*)>|<[!?/][^>]*>""", re.S | re.I,
 )
+#: What hides the rest of a page if it is not ended.
+_HIDING = re.compile(rf"<!--|<(?:{_SKIPPED})\b", re.I)
 #: Elements inside a line of text; all others start and end a block.
 _INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split(),
@@ -54,7 +56,9 @@ class Block(NamedTuple):
 def blocks(page: str) -> list[Block]:
     """Text blocks of a page in order: what stands between two block elements, white space made single."""
     found: list[Block] = []
-    open_tags: list[tuple[str, int, bool]] = []
+    # Each open element with the features and the mark of all elements around its content.
+    open_tags: list[tuple[str, int, bool]] = [("", 0, False)]
+    depths: defaultdict[str, list[int]] = defaultdict(list)
     text: list[str] = []
     linked, in_link = 0, False
 
@@ -62,14 +66,14 @@ def blocks(page: str) -> list[Block]:
         nonlocal linked, in_link
         content = " ".join(html.unescape("".join(text)).split())
         if content:
-            around = functools.reduce(int.__or__, (flags for _, flags, _ in open_tags), 0)
+            _, around, main = open_tags[-1]
             n = len(content)
             words = content.count(" ") + 1
             bits = [float(around >> k & 1) for k in range(len(_TAGS) + len(_NAMES))]
             found.append(Block(content, [
                 *bits, min(linked / n, 1.0), min(words, 60) / 60, float(words < 4), float(content[-1] in ".!?:;\"”»"),
                 sum(map(content.count, ".,;")) / words, float("©" in content), float("|" in content or "·" in content),
-            ], any(main for *_, main in open_tags)))
+            ], main))
         text.clear()
         linked, in_link = 0, False
 
@@ -78,8 +82,15 @@ def blocks(page: str) -> list[Block]:
         text.append(piece)
         linked += len(piece) if in_link else 0
 
+    def close(depth: int) -> None:
+        while len(open_tags) > depth:
+            depths[open_tags.pop()[0]].pop()
+
     at = 0
-    for markup in _MARKUP.finditer(page):
+    # With the added ">", a tag that the page does not end is found once, not again at every "<" in it.
+    for markup in _MARKUP.finditer(page + ">"):
+        if markup.end() > len(page) and not _HIDING.match(page, markup.start()):
+            break
         add(page[at:markup.start()])
         at = markup.end()
         tag = (markup[3] or markup[6] or "").lower()
@@ -94,17 +105,19 @@ def blocks(page: str) -> list[Block]:
             continue
         finish()
         if closing:
-            names = [name for name, *_ in open_tags]
-            if tag in names:
-                del open_tags[len(names) - 1 - names[::-1].index(tag):]
+            if depths[tag]:
+                close(depths[tag][-1])
         elif tag not in _EMPTY:
-            if open_tags and (open_tags[-1][0] == "p" or _CLOSED_BY_NEXT.get(open_tags[-1][0], "") == _CLOSED_BY_NEXT.get(tag)):
-                open_tags.pop()
+            if len(open_tags) > 1 and (open_tags[-1][0] == "p" or _CLOSED_BY_NEXT.get(open_tags[-1][0], "") == _CLOSED_BY_NEXT.get(tag)):
+                close(len(open_tags) - 1)
             named = " ".join(re.findall(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", attributes, re.I)).lower().replace("_", " ")
             flags = sum(1 << k for k, tags in enumerate(_TAGS) if tag in tags)
             flags |= sum(1 << k for k, pattern in enumerate(_NAMES, len(_TAGS)) if named and pattern.search(named))
-            open_tags.append((tag, flags, "data-main" in attributes))
-    add(page[at:])
+            depths[tag].append(len(open_tags))
+            _, around, main = open_tags[-1]
+            open_tags.append((tag, flags | around, main or "data-main" in attributes))
+    hidden = _HIDING.search(page, at)
+    add(page[at:hidden.start() if hidden else len(page)])
     finish()
     return found
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 
 import pytest
 
@@ -41,3 +42,12 @@ def test_table(spark, chain):
     assert len(found) == 5 and texts[1] == "Head line\n" + re.sub(r"\s+", " ", body).strip()
     assert texts[2] == texts[3] == "" and all(r.n_chars == len(r.text) for r in found)
     assert page_text.extracted_text(spark.createDataFrame([], "page_id long, html string"), chain).count() == 0
+
+
+@pytest.mark.parametrize("piece", ["<div>", "<a ", "<!", "<p>a", "</div><div>", "<i class='", "<svg ", "<div>x</p>", '<a title="b>'])
+def test_a_page_of_unclosed_markup_is_read_once(piece):
+    page = "<p>First words.</p>" + piece * (400_000 // len(piece))
+    start = time.process_time()
+    found = page_text.blocks(page)
+    assert time.process_time() - start < 10
+    assert found[0].text == "First words."
