@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foldlab.functions import logits as LG
+from foldlab.operators import calibration as C
 from foldlab.operators import history as H
+from foldlab.operators import intervals as N
 from foldlab.operators import manifest as M
 from foldlab.operators import metrics as E
 from foldlab.session import run_folder
@@ -172,3 +174,40 @@ def best_checkpoint_per_fold(spark: SparkSession, tables_dir: str) -> DataFrame:
 def checkpoint_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which logged epochs have a stored model, and which stored models have no log line."""
     return H.checkpoint_coverage(_history(spark, tables_dir), read_table(spark, tables_dir, "model_checkpoints"))
+
+
+RUN_GROUP = ["run_tag", "fold", "epoch"]
+
+
+def score_intervals(spark: SparkSession, tables_dir: str, resamples: int = 1000, seed: int = 1) -> DataFrame:
+    """Every test score with its 95% interval, by redrawing the rows of each class."""
+    preds = read_table(spark, tables_dir, "fold_predictions").where(F.col("split") == "test")
+    scored = E.scored_rows(preds).drop("split")
+    values = E.evaluate(scored, RUN_GROUP).select(*RUN_GROUP, F.explode(F.array(*[
+        F.struct(F.lit(name).alias("metric"), F.col(name).alias("value")) for name in N.METRICS
+    ])).alias("_m")).select(*RUN_GROUP, "_m.*")
+    bound = lambda shift: F.when(F.col("value").isNotNull(), F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("value") + F.col(shift))))
+    return values.join(N.score_shifts(scored, RUN_GROUP, resamples, seed), [*RUN_GROUP, "metric"]).select(
+        *RUN_GROUP, "metric", "value", bound("below").alias("low"), bound("above").alias("high"),
+    )
+
+
+def calibrate_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run, fold and epoch: the temperature that suits the val rows best, and what it gains on test rows.
+
+    The calibrated class probabilities of every scored test row are written.
+    """
+    out = run_folder(spark, "calibrate_probabilities")
+    IO.write_table(E.scored_rows(read_table(spark, tables_dir, "fold_predictions")), f"{out}/scored")
+    scored = spark.read.parquet(f"{out}/scored")
+    val, test = (scored.where(F.col("split") == split).drop("split") for split in ("val", "test"))
+    IO.write_table(C.best_temperatures(val, RUN_GROUP, f"{out}/search"), f"{out}/temperatures")
+    found = spark.read.parquet(f"{out}/temperatures")
+    losses = C.losses(test.join(found, RUN_GROUP), RUN_GROUP, ["temperature"])
+    divided = F.transform("logits", lambda z: z / F.col("temperature"))
+    IO.write_table(test.join(found, RUN_GROUP).select(*RUN_GROUP, "sample_id", LG.softmax(divided).alias("probs")), f"{out}/test_probabilities")
+    val_losses = C.losses(val.join(found, RUN_GROUP), RUN_GROUP, ["temperature"])
+    named = lambda rows, split: rows.withColumnsRenamed({"loss": f"{split}_loss", "calibrated": f"{split}_calibrated"})
+    return named(val_losses, "val").join(named(losses, "test").drop("temperature"), RUN_GROUP).select(
+        *RUN_GROUP, "temperature", "val_loss", "val_calibrated", "test_loss", "test_calibrated",
+    )
