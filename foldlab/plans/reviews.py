@@ -12,7 +12,13 @@ from foldlab.functions import pixels as PX
 from foldlab.functions.logits import softmax
 from foldlab.operators import images as I
 from foldlab.operators import metrics as E
+from foldlab.operators.near_copies import near_copies
 from foldlab.plans.datasets import valid_samples
+from foldlab.plans.images import sample_files
+from foldlab.plans.models import MAIN_DATASET
+from foldlab.plans.updates import extend_splits
+from foldlab.session import run_folder
+from foldlab.sources import manifests as IO
 from foldlab.sources.tables import read_table
 
 #: Decimal places to which class probabilities are compared, so that rounding decides no tie.
@@ -76,3 +82,28 @@ def duplicate_image_content(spark: SparkSession, tables_dir: str) -> DataFrame:
     return images.join(groups.where("n_files > 1"), "digest").select(
         "source", "image_id", "path", F.col("first.source").alias("first_source"), F.col("first.image_id").alias("first_id"), "n_files", "n_images",
     )
+
+
+def sample_images(spark: SparkSession, tables_dir: str, samples: DataFrame) -> DataFrame:
+    """The image of each sample of :func:`extend_splits`: as listed, or as the file's last event brought it."""
+    pixels = ["height", "width", "channels", "pixels"]
+    files = sample_files(spark, tables_dir).where(F.col("dataset") == MAIN_DATASET).select("sample_id", "file_id")
+    listed = samples.where("not is_new").select("sample_id").join(files, "sample_id").join(read_table(spark, tables_dir, "scan_images"), "file_id")
+    last = read_table(spark, tables_dir, "file_events").groupBy("path").agg(F.max_by("event_id", F.struct("event_ts", "event_id")).alias("event_id"))
+    new = samples.where("is_new").select("sample_id", "path").join(last, "path").join(read_table(spark, tables_dir, "event_images"), "event_id")
+    return listed.select("sample_id", *pixels).unionByName(new.select("sample_id", *pixels))
+
+
+def near_copies_across_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near copies of one scan, and whether they leak from training into validation or test."""
+    samples = extend_splits(spark, tables_dir)
+    images = f"{run_folder(spark, 'near_copies_across_splits')}/images"
+    IO.write_table(sample_images(spark, tables_dir, samples), images)
+    pairs = near_copies(I.spread_scan(spark.read.parquet(images)), "sample_id")
+    parts = samples.select("sample_id", "split", "fold")
+    others = parts.toDF("other_id", "other_split", "other_fold")
+    one_tested = (F.col("split") == "test") != (F.col("other_split") == "test")
+    same_fold = F.coalesce(F.col("fold") == F.col("other_fold"), F.lit(False)) & (F.col("split") != F.col("other_split"))
+    return pairs.join(parts, "sample_id").join(others, "other_id").select(
+        "sample_id", "other_id", "similarity", "split", "fold", "other_split", "other_fold", (one_tested | same_fold).alias("leaks"),
+    )
