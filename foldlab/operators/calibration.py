@@ -34,13 +34,20 @@ def best_temperatures(rows: DataFrame, group: Sequence[str], folder: str) -> Dat
     averages are shuffled. Passes are stored in ``folder``.
     """
     spark, group = rows.sparkSession, list(group)
+    # A row's loss at t is best / t + log(sum(exp(below / t))), with the largest logit taken out.
+    most = F.array_max("logits")
+    rows = rows.select(*group, (most - F.get("logits", "target")).alias("best"), F.transform("logits", lambda z: z - most).alias("below"))
+    loss = lambda t: F.col("best") / t + F.log(F.aggregate("below", F.lit(0.0), lambda total, z: total + F.exp(z / t)))
     ranges = rows.select(*group).distinct().withColumn("low", F.lit(math.log(LOWEST))).withColumn("high", F.lit(math.log(HIGHEST)))
     for n in range(PASSES):
         ranges.write.parquet(f"{folder}/{n}")
         ranges = spark.read.parquet(f"{folder}/{n}")
-        at = lambda i: F.exp(F.col("low") + (F.col("high") - F.col("low")) * i / (TRIED - 1))
-        tried = rows.join(ranges, group).groupBy(*group, "low", "high").agg(*[F.avg(_loss_at(at(i))).alias(f"loss_{i}") for i in range(TRIED)])
-        best = F.array_position(all_losses := F.array(*[f"loss_{i}" for i in range(TRIED)]), F.array_min(all_losses)) - 1
+        at = [F.exp(F.col("low") + (F.col("high") - F.col("low")) * i / (TRIED - 1)).alias(f"t_{i}") for i in range(TRIED)]
+        tried = rows.join(ranges.select(*group, "low", "high", *at), group).groupBy(*group, "low", "high").agg(
+            *[F.avg(loss(F.col(f"t_{i}"))).alias(f"loss_{i}") for i in range(TRIED)],
+        )
+        found = F.array(*[f"loss_{i}" for i in range(TRIED)])
+        best = F.array_position(found, F.array_min(found)) - 1
         step = (F.col("high") - F.col("low")) / (TRIED - 1)
         place = F.col("low") + step * best
         ranges = tried.select(
