@@ -107,3 +107,43 @@ def near_copies_across_splits(spark: SparkSession, tables_dir: str) -> DataFrame
     return pairs.join(parts, "sample_id").join(others, "other_id").select(
         "sample_id", "other_id", "similarity", "split", "fold", "other_split", "other_fold", (one_tested | same_fold).alias("leaks"),
     )
+
+
+def file_states(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record of a path, from the listing and the change feed: when, in what order, present or not, content."""
+    listed = read_table(spark, tables_dir, "scan_files").select(
+        F.concat("folder", F.lit("/"), "file_name").alias("path"), F.struct(F.col("listed_at").alias("time"), F.lit(0).alias("kind"), F.col("file_id").alias("id")).alias("order"),
+        F.lit(True).alias("present"), "content_hash",
+    )
+    events = read_table(spark, tables_dir, "file_events").dropDuplicates(["event_id"]).select(
+        "path", F.struct(F.col("event_ts").alias("time"), F.lit(1).alias("kind"), F.col("event_id").alias("id")).alias("order"),
+        (F.col("action") != "deleted").alias("present"), "content_hash",
+    )
+    return listed.unionByName(events)
+
+
+def stale_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run, how many of its scored scans have changed or vanished since they were last scored.
+
+    A file's last record up to a time tells its state then; an event decides a tie with a
+    listing, then the larger id. Each run's changed and deleted samples are written.
+    """
+    paths = read_table(spark, tables_dir, "manifest_entries").where("path is not null").groupBy("sample_id").agg(F.min("path").alias("path"))
+    scored = read_table(spark, tables_dir, "fold_predictions").groupBy("run_tag", "sample_id").agg(F.max("scored_at").alias("scored_at")).join(paths, "sample_id")
+    state = F.struct("present", "content_hash")
+    known = F.when(F.col("order.time") <= F.col("scored_at"), F.col("order"))
+    both = scored.join(file_states(spark, tables_dir), "path", "left").groupBy("run_tag", "sample_id", "path").agg(
+        F.max_by(state, known).alias("then"), F.max_by(state, "order").alias("now"),
+    )
+    equal = F.col("then.content_hash") == F.col("now.content_hash")
+    status = (
+        F.when(~F.coalesce("then.present", F.lit(False)), "unknown").when(~F.col("now.present"), "deleted")
+        .when(equal, "same").when(~equal, "changed").otherwise("unknown")
+    )
+    out = run_folder(spark, "stale_results")
+    IO.write_table(both.select("run_tag", "sample_id", "path", status.alias("status")), f"{out}/samples")
+    samples = spark.read.parquet(f"{out}/samples")
+    IO.write_table(samples.where(F.col("status").isin("changed", "deleted")), f"{out}/stale")
+    return samples.groupBy("run_tag").agg(
+        F.count("*").alias("n_samples"), *[F.count_if(F.col("status") == s).alias(f"n_{s}") for s in ("same", "changed", "deleted", "unknown")],
+    )

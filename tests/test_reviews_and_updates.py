@@ -101,3 +101,32 @@ def test_arrival_order_and_restarts_do_not_change_what_new_scans_are_classed(spa
             x = (raw[..., [0, 0, 0]] if image.channels == 1 else raw[..., :3]).transpose(2, 0, 1).ravel() / 255.0
             z = [np.exp(np.array(m.weights).reshape(m.num_classes, -1) @ x + np.array(m.bias)) for m in kept]
             assert got[path] == pytest.approx(np.mean([e / e.sum() for e in z], axis=0), abs=1e-6)
+
+
+def test_results_go_stale_when_files_change(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    records = {}
+    for r in read_table(spark, folder, "scan_files").collect():
+        records.setdefault(f"{r.folder}/{r.file_name}", set()).add((r.listed_at, 0, r.file_id, True, r.content_hash))
+    for r in read_table(spark, folder, "file_events").collect():
+        records.setdefault(r.path, set()).add((r.event_ts, 1, r.event_id, r.action != "deleted", r.content_hash))
+    paths = {r.sample_id: r.path for r in read_table(spark, folder, "manifest_entries").collect() if r.path is not None}
+    scored = {}
+    for r in read_table(spark, folder, "fold_predictions").select("run_tag", "sample_id", "scored_at").collect():
+        if r.sample_id in paths:
+            key = r.run_tag, r.sample_id
+            scored[key] = max(scored.get(key, r.scored_at), r.scored_at)
+    want = Counter()
+    for (run, sample), time in scored.items():
+        own = sorted(records.get(paths[sample], []), key=lambda x: x[:3])
+        before = [x for x in own if x[0] <= time]
+        status = "unknown"
+        if before and before[-1][3]:
+            then, now = before[-1][4], own[-1][4]
+            status = "deleted" if not own[-1][3] else "unknown" if None in (then, now) else "same" if then == now else "changed"
+        want[run, status] += 1
+    rows = reviews.stale_results(spark, folder).collect()
+    assert {r.run_tag for r in rows} == {run for run, _ in scored}
+    for r in rows:
+        parts = {s: r[f"n_{s}"] for s in ("same", "changed", "deleted", "unknown")}
+        assert sum(parts.values()) == r.n_samples and parts == {s: want[r.run_tag, s] for s in parts}
