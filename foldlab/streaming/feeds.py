@@ -4,7 +4,7 @@ Events may arrive weeks late and some are delivered twice. No watermark is set,
 because no event may be dropped for lateness: state holds one row per event id
 (for exact de-duplication) and one row per output key. Each job checkpoints its
 stream under ``workdir``, so a restart with the same ``workdir`` resumes without
-losing or repeating input. Results land in versioned snapshot tables.
+losing or repeating input, and each micro-batch writes only the rows it changed.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from foldlab.functions.paths import file_name_of, has_suffix, last_segment, pare
 from foldlab.operators import metrics as E
 from foldlab.session import run_folder
 from foldlab.sources.tables import read_table, stream_table
-from foldlab.streaming import snapshots as SN
+from foldlab.streaming.changes import appended, newest
 
 HOUR_MICROS = 3_600_000_000
 DAY_MICROS = 86_400_000_000
@@ -32,19 +32,6 @@ def delay_micros(event: str = "event_ts", arrival: str = "arrival_ts") -> Column
     return F.unix_micros(F.col(arrival)) - F.unix_micros(F.col(event))
 
 
-def run_stream(query_df: DataFrame, workdir: str, name: str, sink, mode: str) -> None:
-    q = (
-        query_df.writeStream.outputMode(mode)
-        .option("checkpointLocation", f"{workdir}/checkpoints/{name}")
-        .foreachBatch(sink)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise RuntimeError(str(q.exception()))
-
-
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_table(spark, tables_dir, "file_events").dropDuplicates(["event_id"])
 
@@ -63,37 +50,20 @@ def catalogue_stream(events: DataFrame) -> DataFrame:
 def file_catalogue_from_events(spark: SparkSession, tables_dir: str, workdir: str | None = None) -> DataFrame:
     """Upsert the change feed into a catalogue keyed by path; deleted paths are hidden."""
     workdir = workdir or run_folder(spark, "file_catalogue_from_events")
-    root = f"{workdir}/catalogue"
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        SN.upsert_version(spark, batch, root, batch_id, ["path"])
-
-    run_stream(catalogue_stream(_events(spark, tables_dir)), workdir, "catalogue", sink, "update")
-    table = SN.latest(spark, root)
-    if table is None:
-        return spark.createDataFrame([], "path string, size_bytes long, content_hash string, last_event_ts timestamp, n_events long")
+    table = newest(appended(catalogue_stream(_events(spark, tables_dir)), workdir, "catalogue", "update"), ["path"])
     return table.filter(F.col("action") != "deleted").select("path", "size_bytes", "content_hash", "last_event_ts", "n_events")
 
 
 def file_event_counts_hourly(spark: SparkSession, tables_dir: str, workdir: str | None = None) -> DataFrame:
     """Distinct events per one-hour window of event time and action, with late arrivals."""
     workdir = workdir or run_folder(spark, "file_event_counts_hourly")
-    root = f"{workdir}/hourly"
     late = (delay_micros() > F.lit(HOUR_MICROS)).cast("long")
     counts = (
         _events(spark, tables_dir)
         .groupBy(F.window("event_ts", "1 hour").start.alias("window_start"), "action")
         .agg(F.count(F.lit(1)).alias("n"), F.sum(late).alias("n_late"))
     )
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        SN.upsert_version(spark, batch, root, batch_id, ["window_start", "action"])
-
-    run_stream(counts, workdir, "hourly", sink, "update")
-    table = SN.latest(spark, root)
-    if table is None:
-        return spark.createDataFrame([], "window_start timestamp, action string, n long, n_late long")
-    return table.select("window_start", "action", "n", "n_late")
+    return newest(appended(counts, workdir, "hourly", "update"), ["window_start", "action"])
 
 
 def labelled_event_paths(events: DataFrame, class_map: DataFrame, suffix: str = ".jpg") -> DataFrame:
@@ -108,7 +78,6 @@ def labelled_event_paths(events: DataFrame, class_map: DataFrame, suffix: str =
 def new_images_per_class_daily(spark: SparkSession, tables_dir: str, workdir: str | None = None) -> DataFrame:
     """Distinct labelled image paths created, and deleted, per UTC day and class."""
     workdir = workdir or run_folder(spark, "new_images_per_class_daily")
-    root = f"{workdir}/daily"
     events = labelled_event_paths(_events(spark, tables_dir), read_table(spark, tables_dir, "class_map"))
     changes = (
         events.filter(F.col("action").isin("created", "deleted"))
@@ -120,15 +89,7 @@ def new_images_per_class_daily(spark: SparkSession, tables_dir: str, workdir: st
             F.sum((F.col("action") == "deleted").cast("long")).alias("n_deleted"),
         )
     )
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        SN.upsert_version(spark, batch, root, batch_id, ["day", "category"])
-
-    run_stream(changes, workdir, "daily", sink, "update")
-    table = SN.latest(spark, root)
-    if table is None:
-        return spark.createDataFrame([], "day date, category string, n_created long, n_deleted long")
-    return table.filter(F.col("n_created") >= 1).select("day", "category", "n_created", "n_deleted")
+    return newest(appended(changes, workdir, "daily", "update"), ["day", "category"]).filter(F.col("n_created") >= 1)
 
 
 # ---- batch reports over the feed ---------------------------------------------------
@@ -192,12 +153,11 @@ def live_validation_metrics(spark: SparkSession, tables_dir: str, workdir: str |
     change, and the kept copy of a sample is the latest among rows that are
     valid for that K. So the stream keeps, per prediction key, the latest row of
     each logit count and row validity (a re-scored row replaces the earlier one
-    of its kind); that is a handful of rows per key. Each micro-batch upserts
-    the changed rows into a snapshot and re-evaluates only the groups it
-    touched, with the same rule as the batch evaluation.
+    of its kind); that is a handful of rows per key. Each micro-batch appends
+    the rows it changed; the newest ones are scored once all input is read,
+    with the same rule as the batch evaluation.
     """
     workdir = workdir or run_folder(spark, "live_validation_metrics")
-    rows_root, metrics_root = f"{workdir}/predictions", f"{workdir}/metrics"
     preds = stream_table(spark, tables_dir, "fold_predictions").filter(F.col("split") == "val")
     row_ok = (
         F.col("target").isNotNull() & E.valid_logits("logits") & (F.col("target") >= 0) & (F.col("target") < F.size("logits"))
@@ -212,19 +172,8 @@ def live_validation_metrics(spark: SparkSession, tables_dir: str, workdir: str |
         .agg(F.max_by(payload, F.struct(F.col("scored_at"), -F.col("pred_id"))).alias("_p"))
         .select(*PRED_KEY, *kind, "_p.*")
     )
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        SN.write_version(batch, f"{workdir}/changes", batch_id)
-        changes = spark.read.parquet(SN.version_path(f"{workdir}/changes", batch_id))
-        SN.upsert_version(spark, changes, rows_root, batch_id, PRED_KEY + kind)
-        rows = spark.read.parquet(SN.version_path(rows_root, batch_id))
-        touched = changes.select(*RUN_GROUP).distinct()
-        scored = E.scored_rows(rows.join(touched, RUN_GROUP, "left_semi"), RUN_GROUP + ["split"])
-        fresh = E.evaluate(scored, RUN_GROUP + ["split"]).drop("split")
-        SN.upsert_version(spark, fresh, metrics_root, batch_id, RUN_GROUP)
-
-    run_stream(latest, workdir, "live", sink, "update")
-    table = SN.latest(spark, metrics_root)
-    if table is None:
-        return spark.createDataFrame([], "run_tag string, fold int, epoch int, loss double, balanced_accuracy double, roc_auc double, average_precision double, n_rows long")
-    return table.select(*RUN_GROUP, "loss", "balanced_accuracy", "roc_auc", "average_precision", "n_rows")
+    rows = newest(appended(latest, workdir, "predictions", "update"), PRED_KEY + kind)
+    group = [*RUN_GROUP, "split"]
+    return E.evaluate(E.scored_rows(rows, group), group).drop("split").select(
+        *RUN_GROUP, "loss", "balanced_accuracy", "roc_auc", "average_precision", "n_rows",
+    )

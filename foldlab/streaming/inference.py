@@ -17,10 +17,7 @@ from foldlab.plans.models import SHARED_RUN, kept_fold_models
 from foldlab.session import run_folder
 from foldlab.sources import manifests as IO
 from foldlab.sources.tables import stream_table
-from foldlab.streaming.feeds import run_stream
-
-EVENTS = "path string, event_id long, event_ts timestamp, action string"
-SCORES = "event_id long, probs array<double>"
+from foldlab.streaming.changes import appended
 
 
 def mean_probabilities(images: DataFrame, models: list[dict], id_col: str) -> DataFrame:
@@ -44,17 +41,6 @@ def mean_probabilities(images: DataFrame, models: list[dict], id_col: str) -> Da
     return I.map_rows(I.readable(images).select(id_col, "height", "width", "channels", "pixels"), score, schema)
 
 
-def _appended(stream: DataFrame, workdir: str, name: str, schema: str) -> DataFrame:
-    """All rows of a stream so far: each micro-batch adds a folder with its own rows only.
-
-    A micro-batch that is repeated after a stop writes its own folder again.
-    """
-    spark, root = stream.sparkSession, f"{workdir}/{name}"
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{root}/batch=-1")
-    run_stream(stream, workdir, name, lambda batch, batch_id: batch.write.mode("overwrite").parquet(f"{root}/batch={batch_id}"), "append")
-    return spark.read.schema(schema).parquet(root)
-
-
 def classify_new_scans(spark: SparkSession, tables_dir: str, run_tag: str = SHARED_RUN, workdir: str | None = None) -> DataFrame:
     """Class probabilities of every present file in the change feed, by a run's fold models.
 
@@ -70,8 +56,8 @@ def classify_new_scans(spark: SparkSession, tables_dir: str, run_tag: str = SHAR
     models = [model for group in model_groups(kept, ["fold"]) for model in group.values()]
     if not models:
         raise ValueError(f"run {run_tag} has no saved models")
-    scores = _appended(mean_probabilities(stream_table(spark, tables_dir, "event_images"), models, "event_id"), workdir, "scores", SCORES)
-    events = _appended(stream_table(spark, tables_dir, "file_events").select("path", "event_id", "event_ts", "action"), workdir, "events", EVENTS)
+    scores = appended(mean_probabilities(stream_table(spark, tables_dir, "event_images"), models, "event_id"), workdir, "scores").drop("batch")
+    events = appended(stream_table(spark, tables_dir, "file_events").select("path", "event_id", "event_ts", "action"), workdir, "events")
     last = events.groupBy("path").agg(F.max_by(F.struct("event_id", "event_ts", "action"), F.struct("event_ts", "event_id")).alias("last"))
     present = last.where("last.action != 'deleted'").select("path", "last.event_id", F.col("last.event_ts").alias("last_event_ts"))
     found = present.join(scores.dropDuplicates(["event_id"]), "event_id", "left")

@@ -38,6 +38,24 @@ def test_hourly_counts_restart_without_double_counting(spark, small):
     assert sum(r.n for r in a) == distinct
 
 
+def test_new_files_change_only_their_own_rows(spark, small):
+    work, parts = tempfile.mkdtemp(prefix="stream-"), tempfile.mkdtemp(prefix="feed-")
+    events = read_table(spark, small, "file_events")
+    read_table(spark, small, "class_map").write.parquet(f"{parts}/class_map.parquet")
+    jobs = (feeds.file_catalogue_from_events, feeds.file_event_counts_hourly, feeds.new_images_per_class_daily)
+    for third in range(3):
+        events.where(F.pmod(F.hash("event_id"), F.lit(3)) == third).coalesce(1).write.mode("append").parquet(f"{parts}/file_events.parquet")
+        grown = [sorted(job(spark, parts, workdir=f"{work}/{job.__name__}").collect(), key=repr) for job in jobs]
+    assert grown == [sorted(job(spark, small).collect(), key=repr) for job in jobs]
+
+    path = grown[0][0].path
+    events.where(F.col("path") == path).limit(1).withColumn("event_id", F.lit(10**9).cast("long")).coalesce(1).write.mode("append").parquet(f"{parts}/file_events.parquet")
+    feeds.file_catalogue_from_events(spark, parts, workdir=f"{work}/file_catalogue_from_events")
+    changes = spark.read.parquet(f"{work}/file_catalogue_from_events/catalogue")
+    last = changes.agg(F.max("batch")).first()[0]
+    assert [r.path for r in changes.where(F.col("batch") == last).collect()] == [path]
+
+
 def test_model_store_round_trip(spark, small):
     ckpts = read_table(spark, small, "model_checkpoints")
     index = MS.save_models(ckpts, os.path.join(tempfile.mkdtemp(prefix="models-"), "m"))
