@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from foldlab.llm import byte_pairs, contamination, near_duplicates, quality, repeated_passages
 from foldlab.llm.queries import table, tokenizer_definition
-from foldlab.llm.steps import Steps
+from foldlab.session import Steps
 
 
 def drop_bad_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

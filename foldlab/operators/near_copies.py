@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from foldlab.functions import pixels as PX
 from foldlab.operators import images as I
+from foldlab.session import Steps
 
 #: Height and width of the small grey pictures that are compared.
 SIDE = 16
@@ -36,11 +37,10 @@ def picture(r: dict) -> np.ndarray | None:
     return small / np.sqrt((small**2).sum())
 
 
-def near_copies(images: DataFrame, id_col: str, least: float = 0.998) -> DataFrame:
-    """Pairs of images whose small grey pictures correlate by ``least`` or more.
+def pictures(images: DataFrame, id_col: str) -> DataFrame:
+    """The small grey ``picture`` of each image and its ``places``, one in each table.
 
-    Returns ``id_col`` (the smaller id), ``other_id`` and ``similarity``. No pair is wrong;
-    a few in ten thousand at the threshold may be missed. Unreadable and blank images are left out.
+    Unreadable and blank images are left out.
     """
     planes, weights = _planes(), np.int64(1) << np.arange(BITS)
     schema = T.StructType([
@@ -54,10 +54,45 @@ def near_copies(images: DataFrame, id_col: str, least: float = 0.998) -> DataFra
         sides = (planes @ small > 0).reshape(TABLES, BITS)
         return [{id_col: r[id_col], "picture": small.tolist(), "places": (sides @ weights).tolist()}]
 
-    pictures = I.map_rows(I.readable(images).select(id_col, "height", "width", "channels", "pixels"), filed, schema)
-    places = pictures.select(id_col, F.posexplode("places").alias("table", "place"))
-    others = places.withColumnRenamed(id_col, "other_id")
-    pairs = places.join(others, ["table", "place"]).where(F.col(id_col) < F.col("other_id")).select(id_col, "other_id").distinct()
+    return I.map_rows(I.readable(images).select(id_col, "height", "width", "channels", "pixels"), filed, schema)
+
+
+def _alike(pairs: DataFrame, pictures: DataFrame, id_col: str, least: float) -> DataFrame:
+    """The ``pairs`` (``id_col``, ``other_id``) whose pictures correlate by ``least`` or more."""
     one, other = pictures.select(id_col, "picture"), pictures.select(F.col(id_col).alias("other_id"), F.col("picture").alias("other_picture"))
     product = F.aggregate(F.zip_with("picture", "other_picture", lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
     return pairs.join(one, id_col).join(other, "other_id").select(id_col, "other_id", product.alias("similarity")).where(F.col("similarity") >= least)
+
+
+def near_copies(pictures: DataFrame, id_col: str, least: float = 0.998) -> DataFrame:
+    """Pairs of :func:`pictures` that correlate by ``least`` or more.
+
+    Returns ``id_col`` (the smaller id), ``other_id`` and ``similarity``. No pair is wrong;
+    a few in ten thousand at the threshold may be missed.
+    """
+    places = pictures.select(id_col, F.posexplode("places").alias("table", "place"))
+    others = places.withColumnRenamed(id_col, "other_id")
+    pairs = places.join(others, ["table", "place"]).where(F.col(id_col) < F.col("other_id")).select(id_col, "other_id").distinct()
+    return _alike(pairs, pictures, id_col, least)
+
+
+def near_copy_links(steps: Steps, pictures: DataFrame, id_col: str, least: float = 0.998) -> DataFrame:
+    """Links ``a``, ``b`` that join what :func:`near_copies` would pair, without listing all pairs.
+
+    Equal pictures link to the smallest id among them, which stands for all. Those that
+    share a place are first compared with the smallest id there; only one that is no near
+    copy of it meets the others. A group of many copies thus costs a link for each.
+    """
+    first = pictures.groupBy("picture").agg(F.min(id_col).alias("_first"), F.first("places").alias("places"))
+    first = steps.keep(first.withColumnRenamed("_first", id_col), "pictures")
+    equal = pictures.join(first.select("picture", F.col(id_col).alias("a")), "picture").select("a", F.col(id_col).alias("b"))
+
+    places = first.select(id_col, F.posexplode("places").alias("table", "place"))
+    here = places.groupBy("table", "place").agg(F.min(id_col).alias("other_id"), F.count("*").alias("n")).where("n > 1").drop("n")
+    met = places.join(here, ["table", "place"]).where(F.col(id_col) != F.col("other_id"))
+    near = steps.keep(_alike(met.select(id_col, "other_id").distinct(), first, id_col, least), "near-the-first")
+    apart = met.join(near, [id_col, "other_id"], "left_anti").drop("other_id")
+    pairs = apart.join(places.withColumnRenamed(id_col, "other_id"), ["table", "place"]).where(F.col(id_col) != F.col("other_id"))
+    pairs = pairs.select(F.least(id_col, "other_id").alias(id_col), F.greatest(id_col, "other_id").alias("other_id")).distinct()
+    links = near.unionByName(_alike(pairs, first, id_col, least)).select(F.col(id_col).alias("a"), F.col("other_id").alias("b"))
+    return equal.where("a < b").unionByName(links)

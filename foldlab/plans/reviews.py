@@ -12,12 +12,14 @@ from foldlab.functions import pixels as PX
 from foldlab.functions.logits import softmax
 from foldlab.operators import images as I
 from foldlab.operators import metrics as E
-from foldlab.operators.near_copies import near_copies
+from foldlab.operators.components import connected_components
+from foldlab.operators.group_splits import split_groups
+from foldlab.operators.near_copies import near_copies, near_copy_links, pictures
 from foldlab.plans.datasets import valid_samples
 from foldlab.plans.images import sample_files
 from foldlab.plans.models import MAIN_DATASET
 from foldlab.plans.updates import extend_splits
-from foldlab.session import run_folder
+from foldlab.session import Steps, run_folder
 from foldlab.sources import manifests as IO
 from foldlab.sources.tables import read_table
 
@@ -94,12 +96,16 @@ def sample_images(spark: SparkSession, tables_dir: str, samples: DataFrame) -> D
     return listed.select("sample_id", *pixels).unionByName(new.select("sample_id", *pixels))
 
 
+def sample_pictures(steps: Steps, tables_dir: str, samples: DataFrame) -> DataFrame:
+    """The small pictures of the images of :func:`sample_images`, made once and stored."""
+    images = steps.keep(sample_images(steps.spark, tables_dir, samples), "images")
+    return steps.keep(pictures(I.spread_scan(images), "sample_id"), "pictures")
+
+
 def near_copies_across_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near copies of one scan, and whether they leak from training into validation or test."""
     samples = extend_splits(spark, tables_dir)
-    images = f"{run_folder(spark, 'near_copies_across_splits')}/images"
-    IO.write_table(sample_images(spark, tables_dir, samples), images)
-    pairs = near_copies(I.spread_scan(spark.read.parquet(images)), "sample_id")
+    pairs = near_copies(sample_pictures(Steps(spark, "near_copies_across_splits"), tables_dir, samples), "sample_id")
     parts = samples.select("sample_id", "split", "fold")
     others = parts.toDF("other_id", "other_split", "other_fold")
     one_tested = (F.col("split") == "test") != (F.col("other_split") == "test")
@@ -147,3 +153,24 @@ def stale_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return samples.groupBy("run_tag").agg(
         F.count("*").alias("n_samples"), *[F.count_if(F.col("status") == s).alias(f"n_{s}") for s in ("same", "changed", "deleted", "unknown")],
     )
+
+
+def leak_free_splits(spark: SparkSession, tables_dir: str, seed: int = 1) -> DataFrame:
+    """Splits of the main dataset and its new scans in which copies of one scan stay together.
+
+    Samples of one path and near copies of one picture form a group, directly or through
+    others. ``group_id`` is the smallest sample id of a group. The splits are written, one
+    folder per split and fold, and the test manifest beside them.
+    """
+    steps = Steps(spark, "leak_free_splits")
+    samples = extend_splits(spark, tables_dir, seed)
+    first = samples.groupBy("path").agg(F.min("sample_id").alias("a"), F.count("*").alias("n")).where("n > 1")
+    same_path = samples.join(first, "path").select("a", F.col("sample_id").alias("b"))
+    links = near_copy_links(steps, sample_pictures(steps, tables_dir, samples), "sample_id").unionByName(same_path)
+    groups = connected_components(steps, links).withColumnRenamed("node", "sample_id")
+    grouped = samples.join(groups, "sample_id", "left").select("sample_id", "path", "target", F.coalesce("component", "sample_id").alias("group_id"))
+    placed = split_groups(steps, steps.keep(grouped, "groups"), seed=seed).select("sample_id", "path", "target", "group_id", "split", "fold")
+    IO.write_table(placed, f"{steps.folder}/splits", ("split", "fold"))
+    splits = spark.read.schema(placed.schema).parquet(f"{steps.folder}/splits").select(*placed.columns)
+    IO.write_table(splits.where("split = 'test'"), f"{steps.folder}/test_manifest")
+    return splits

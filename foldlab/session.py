@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -85,3 +85,23 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("foldlab", os.path.relpath(full, pkg_dir)))
     sc.addPyFile(zip_path)
     _SHIPPED.add(sc.applicationId)
+
+
+class Steps:
+    """Tables that one run writes under its own folder in ``spark.checkpoint.dir``.
+
+    A stored table cuts the lineage: when an executor is lost, later steps read
+    the table again instead of repeating everything before it.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        ship_package(spark)
+        self.spark = spark
+        self.folder = run_folder(spark, job)
+        self.count = 0
+
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        self.count += 1
+        path = f"{self.folder}/{self.count:03d}-{name}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)

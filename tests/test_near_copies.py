@@ -21,7 +21,7 @@ def test_resized_and_brightened_copies_are_found_and_others_are_not(spark):
     images += [np.full((8, 8, 3), 7)] * 2
     rows = [(i, *image.shape, image.astype(np.uint8).tobytes()) for i, image in enumerate(images)] + [(999, 4, 4, 1, None)]
     df = spark.createDataFrame(rows, "sample_id long, height int, width int, channels int, pixels binary")
-    found = {(r.sample_id, r.other_id): r.similarity for r in N.near_copies(df, "sample_id").collect()}
+    found = {(r.sample_id, r.other_id): r.similarity for r in N.near_copies(N.pictures(df, "sample_id"), "sample_id").collect()}
 
     names = ("height", "width", "channels", "pixels")
     small = np.array([N.picture(dict(zip(names, r[1:], strict=True))) for r in rows[:-3]])
