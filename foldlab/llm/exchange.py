@@ -29,13 +29,14 @@ def in_blocks(docs: DataFrame) -> tuple[DataFrame, int]:
     return docs.withColumn("_block", F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int")), count
 
 
-def shortened(hashes: np.ndarray, blocks: int) -> np.ndarray:
+def shortened(hashes: np.ndarray, blocks: int, least_bits: int = 28) -> np.ndarray:
     """64-bit hashes with only so many leading bits that few items of ``blocks`` blocks fall together.
 
     Short hashes take much less room on the way. Use them where a total that is now and
-    then too high does no harm, such as for a first selection.
+    then too high does no harm, such as for a first selection. A block has about 2**20
+    items, so one in 2**(``least_bits`` - 20) falls together with another.
     """
-    bits = min(64, 28 + int(blocks).bit_length())
+    bits = min(64, least_bits + int(blocks).bit_length())
     return hashes & np.uint64(2**64 - 2**(64 - bits))
 
 

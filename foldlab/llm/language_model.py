@@ -1,4 +1,9 @@
-"""Texts scored by a backoff automaton of word pairs that is learnt from the corpus."""
+"""Texts scored by a backoff automaton of up to three words that is learnt from the corpus.
+
+A state is what the automaton remembers of a text: its last two words, its last word, or
+nothing (the root). A state has an arc for each token that followed it in training, and a
+failure arc to the next shorter state for all others.
+"""
 
 from __future__ import annotations
 
@@ -7,15 +12,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldlab.llm.exchange import gathered_facts, in_blocks, with_facts
-from foldlab.session import Steps
+from foldlab.llm.exchange import gathered_facts, in_blocks, shortened, with_facts
 from foldlab.llm.words import flat, hashed_words, mixed, seeds, slices
+from foldlab.session import Steps
+
+#: How many tokens the next shorter state counts for among the followers of one word, and of two.
+SMOOTHING = (300.0, 30.0)
 
-#: Tokens of plain word frequency that smooth the followers of each word.
-SMOOTHING = 1000.0
+#: Tokens for which one automaton is built at a time, which bounds its memory.
+WALKED_TOKENS = 50_000
 
 _END = seeds(1, 40_000)
-_PAIR = seeds(2, 41_000)
+_SEQUENCE = seeds(3, 41_000)
 
 
 def _tokens(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -30,73 +38,113 @@ def _tokens(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(tokens), np.cumsum(lengths) - lengths
 
 
-def _arcs(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct arcs of the automaton that the tokens take, and the arc of each token.
+def _sequences(tokens: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct sequences of one, two and three tokens, and those that end at each token (3 rows).
 
-    The first half of the places are the arcs from the root (single tokens), the second
-    half those from the state of the token before. The end token is also the state in
-    which a text starts. The lowest bit tells the two kinds apart.
+    A text starts after an end token, and no sequence reaches further back: there, the
+    third row repeats the second. Only single tokens have an even hash.
     """
     before = np.roll(tokens, 1)
-    pairs = mixed(before * _PAIR[0] + tokens * _PAIR[1])
-    return np.unique(np.concatenate([tokens & ~np.uint64(1), pairs | np.uint64(1)]), return_inverse=True)
+    pairs = mixed(before * _SEQUENCE[0] + tokens * _SEQUENCE[1])
+    triples = np.where(before == _END[0], pairs, mixed(np.roll(pairs, 1) * _SEQUENCE[2] + tokens))
+    longer = shortened(np.concatenate([pairs, triples]), blocks, 40) | np.uint64(1)
+    found, places = np.unique(np.concatenate([tokens & ~np.uint64(1), longer]), return_inverse=True)
+    return found, places.reshape(3, -1)
 
 
-def _counts(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _counts(block: pa.Table, blocks: int) -> tuple[np.ndarray, np.ndarray]:
     tokens, starts = _tokens(block)
-    arcs, taken = _arcs(tokens)
-    learnt = ~np.asarray(block["held_out"])
-    weights = np.repeat(learnt, np.diff(np.append(starts, len(tokens))))
-    return arcs, np.bincount(taken, np.tile(weights, 2), len(arcs)).astype(np.int64)
+    found, places = _sequences(tokens, blocks)
+    learnt = np.repeat(~np.asarray(block["held_out"]), np.diff(np.append(starts, len(tokens))))
+    places[2, places[2] == places[1]] = len(found)
+    return found, np.bincount(places.ravel(), np.tile(learnt, 3), len(found) + 1)[:-1].astype(np.int64)
 
 
-def _sizes(arcs: np.ndarray, counts: np.ndarray) -> tuple[int, int]:
+def _sizes(found: np.ndarray, counts: np.ndarray) -> tuple[int, int]:
     """Tokens and distinct tokens in the training texts."""
-    single = counts[(arcs & np.uint64(1)) == 0]
+    single = counts[(found & np.uint64(1)) == 0]
     return int(single.sum()), int((single > 0).sum())
 
 
-def _scores(block: pa.Table, counts: np.ndarray, sizes: dict, smoothing: float) -> pa.Table:
-    """One pass over the tokens, from state to state.
+def _automaton(places: np.ndarray, before: np.ndarray, counts: np.ndarray, root: np.ndarray, end: int, smoothing: tuple) -> tuple[dict, dict]:
+    """The arcs and failure arcs that a run of tokens can take.
 
-    A state is the last token, or the root if that token was never seen. A token with
-    an arc from the state adds the arc's weight; without one, the pass takes the
-    state's failure arc to the root, adds its weight, and takes the root's arc.
+    A state is the place of its sequence in ``counts``, and -1 is the root. ``before`` has the
+    last word and the last two words before each token. Both tables give the next state and
+    a log10 weight: ``arcs`` by state * len(counts) + token, ``failures`` by state.
     """
+    (token, pair, triple), (one, two) = places, before
+    after_one = (counts[pair] + smoothing[0] * root) / (counts[one] + smoothing[0])
+    after_two = (counts[triple] + smoothing[1] * after_one) / (counts[two] + smoothing[1])
+    # A text is not remembered beyond its end.
+    last_two = np.where(token == end, end, pair)
+    arcs, failures = {}, {}
+    for state, to, weight, known in (
+        (np.int64(-1), np.where(counts[token] > 0, token, -1), root, np.ones(len(token), bool)),
+        (one, last_two, after_one, counts[pair] > 0),
+        (two, last_two, after_two, (counts[triple] > 0) & (two != one)),
+    ):
+        keys = (state * len(counts) + token)[known].tolist()
+        arcs.update(zip(keys, zip(to[known].tolist(), np.log10(weight[known]).tolist(), strict=True), strict=True))
+    for state, to, weight in ((two, one, smoothing[1]), (one, np.full(len(one), -1), smoothing[0])):
+        failures.update(zip(state.tolist(), zip(to.tolist(), np.log10(weight / (counts[state] + weight)).tolist(), strict=True), strict=True))
+    return arcs, failures
+
+
+def _walk(tokens: list[int], state: int, arcs: dict, failures: dict, size: int) -> tuple[list[float], int]:
+    """The log10 probability of each token, in one pass from state to state, and the last state."""
+    weights = []
+    for token in tokens:
+        total = 0.0
+        while (arc := arcs.get(state * size + token)) is None:
+            state, weight = failures[state]
+            total += weight
+        state, weight = arc
+        weights.append(total + weight)
+    return weights, state
+
+
+def _scores(block: pa.Table, counts: np.ndarray, sizes: dict, blocks: int, smoothing: tuple) -> pa.Table:
     tokens, starts = _tokens(block)
+    places = _sequences(tokens, blocks)[1]
     total, distinct = sizes["total"], sizes["distinct"]
-    root_count, arc_count = np.split(counts[_arcs(tokens)[1]].astype(float), 2)
-    state_count = np.roll(root_count, 1)
-    root = (root_count + 1) / (total + distinct + 1)
-    failure = smoothing / (state_count + smoothing)
-    arc = (arc_count + smoothing * root) / (state_count + smoothing)
-    root_weight = np.log10(root)
-    weight = np.where(arc_count > 0, np.log10(arc), np.log10(failure) + root_weight)
+    root = (counts[places[0]] + 1) / (total + distinct + 1)
+    before = np.roll(places[:2], 1, axis=1)
+    before[1, starts] = before[0, starts]
+    end = places[0, -1]
+    weights, state = [], int(end) if counts[end] else -1
+    for k in range(0, len(tokens), WALKED_TOKENS):
+        run = slice(k, k + WALKED_TOKENS)
+        arcs, failures = _automaton(places[:, run], before[:, run], counts, root[run], end, smoothing)
+        found, state = _walk(places[0, run].tolist(), state, arcs, failures, len(counts))
+        weights.append(np.array(found))
     return pa.table({
         "doc_id": block["doc_id"], "held_out": block["held_out"],
         "n_tokens": pa.array(np.diff(np.append(starts, len(tokens)))),
-        "n_known": pa.array(np.add.reduceat((root_count > 0).astype(np.int64), starts)),
+        "n_known": pa.array(np.add.reduceat((counts[places[0]] > 0).astype(np.int64), starts)),
         "train_tokens": pa.array(np.full(len(starts), total, np.int64)),
-        "base_score": pa.array(np.add.reduceat(root_weight, starts)),
-        "score": pa.array(np.add.reduceat(weight, starts)),
+        "base_score": pa.array(np.add.reduceat(np.log10(root), starts)),
+        "score": pa.array(np.add.reduceat(np.concatenate(weights), starts)),
     })
 
 
-def scored_texts(docs: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
-    """Log10 probability of each text under a smoothed model of word pairs.
+def scored_texts(docs: DataFrame, smoothing: tuple[float, float] = SMOOTHING) -> DataFrame:
+    """Log10 probability of each text under a smoothed model of up to three words.
 
     ``docs`` has ``doc_id``, ``text`` and ``held_out``; texts with ``held_out`` true are
     scored but not learnt from (null counts as false). Tokens are the words of a text
     and one end token.
 
-    A token's probability after the token before it is
-    ``(pairs + smoothing * p) / (before + smoothing)``, where ``p`` is its add-one
-    smoothed share of all training tokens. Each block of texts gets the part of the
-    automaton that its tokens can reach, with counts from the whole corpus.
+    With ``p1`` a token's add-one smoothed share of all training tokens, its probability
+    after the word v is ``p2 = (pairs + smoothing[0] * p1) / (n(v) + smoothing[0])``, and
+    after the words u v ``(triples + smoothing[1] * p2) / (n(u v) + smoothing[1])``. Each block
+    of texts gets the part of the automaton that its tokens can reach, with counts from the
+    whole corpus. Longer sequences are known by hashes of 40 bits and more; about one in a
+    million shares its count with another.
 
     Returns one row per document: ``doc_id``, ``held_out``, ``n_tokens``, ``n_known``
     (tokens seen in training), ``train_tokens`` (size of the training text),
-    ``base_score`` (by ``p`` alone) and ``score``. A null or empty text has the end
+    ``base_score`` (by ``p1`` alone) and ``score``. A null or empty text has the end
     token only. Repeated rows are counted and returned as often as they occur.
     """
     Steps(docs.sparkSession, "language-model")
@@ -105,12 +153,12 @@ def scored_texts(docs: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
         F.coalesce(F.col("held_out"), F.lit(False)).alias("held_out"),
     )
     blocks, count = in_blocks(docs)
-    facts = gathered_facts(blocks, count, _counts, np.add, _sizes)
+    facts = gathered_facts(blocks, count, lambda block: _counts(block, count), np.add, _sizes)
     facts = facts.select(
         "block", "shard", "facts",
         facts.agg(F.sum("sum_a")).scalar().alias("total"), facts.agg(F.sum("sum_b")).scalar().alias("distinct"),
     )
     return with_facts(
-        blocks, facts, lambda block, counts, sizes: _scores(block, counts, sizes, smoothing),
+        blocks, facts, lambda block, counts, sizes: _scores(block, counts, sizes, count, smoothing),
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
     )

@@ -16,26 +16,31 @@ def rng():
     return random.Random(11)
 
 
-def prose(rng: random.Random, n: int) -> list[str]:
-    return [f"{rng.choice('abcdefgh')}{rng.randrange(400)}" for _ in range(n)]
+def prose(rng: random.Random, n: int, words: int = 400) -> list[str]:
+    return [f"{rng.choice('abcdefgh')}{rng.randrange(words)}" for _ in range(n)]
 
 
-def test_scores_follow_the_formula(spark, rng):
-    texts = [" ".join(prose(rng, rng.randrange(60))).capitalize() for _ in range(80)] + [None, "", " \n", "new words only"]
+def test_scores_follow_the_formula(spark, rng, monkeypatch):
+    texts = [" ".join(prose(rng, rng.randrange(60), rng.choice((9, 400)))).capitalize() for _ in range(80)] + [None, "", " \n", "new words only"]
     rows = [(i, t, i % 7 == 2 or i >= 82) for i, t in enumerate(texts)]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, held_out boolean, block string")
-    found = {r.doc_id: r for r in language_model.scored_texts(docs, 20.0).collect()}
+    monkeypatch.setattr(language_model, "WALKED_TOKENS", 97)
+    found = {r.doc_id: r for r in language_model.scored_texts(docs, (20.0, 3.0)).collect()}
     tokens = {i: [*(t or "").encode().lower().split(), None] for i, t, _ in rows}
-    single, pairs = Counter(), Counter()
+    single, pairs, triples = Counter(), Counter(), Counter()
     for i, _, held in rows:
         if not held:
             single.update(tokens[i])
             pairs.update(zip([None, *tokens[i]], tokens[i]))
+            triples.update(zip([None, *tokens[i]], tokens[i], tokens[i][1:]))
     total = sum(single.values())
     assert len(found) == len(rows)
     for i, _, held in rows:
         plain = [(single[t] + 1) / (total + len(single) + 1) for t in tokens[i]]
         pair = [(pairs[b, t] + 20 * p) / (single[b] + 20) for b, t, p in zip([None, *tokens[i]], tokens[i], plain)]
+        pair[1:] = [
+            (triples[a, b, t] + 3 * p) / (pairs[a, b] + 3) for a, b, t, p in zip([None, *tokens[i]], tokens[i], tokens[i][1:], pair[1:])
+        ]
         r = found[i]
         assert (r.held_out, r.n_tokens, r.train_tokens) == (held, len(tokens[i]), total)
         assert r.n_known == sum(single[t] > 0 for t in tokens[i])
