@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 BLOCK_BYTES = 8 << 20
 
 
-def in_blocks(docs: DataFrame) -> tuple[DataFrame, int]:
+def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
     """``docs`` with a ``_block`` number drawn from ``doc_id``, and how many blocks there are."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    count = max(partitions, -(-size // BLOCK_BYTES))
+    count = max(partitions, -(-size // block_bytes))
     return docs.withColumn("_block", F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int")), count
 
 

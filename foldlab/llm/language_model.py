@@ -22,6 +22,12 @@ SMOOTHING = (300.0, 30.0)
 #: Tokens for which one automaton is built at a time, which bounds its memory.
 WALKED_TOKENS = 50_000
 
+#: Text bytes in one block. A block's sequences take about 60 times that in memory.
+BLOCK_BYTES = 4 << 20
+
+#: Leading bits of a sequence's hash that are kept, besides those that number the blocks.
+HASH_BITS = 36
+
 _END = seeds(1, 40_000)
 _SEQUENCE = seeds(3, 41_000)
 
@@ -38,17 +44,25 @@ def _tokens(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(tokens), np.cumsum(lengths) - lengths
 
 
+def _longer(blocks: int) -> np.uint64:
+    """The bit that marks sequences of two and three tokens: the lowest one that hashes keep."""
+    kept = shortened(~np.zeros(1, np.uint64), blocks, HASH_BITS)[0]
+    return kept & (~kept + np.uint64(1))
+
+
 def _sequences(tokens: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct sequences of one, two and three tokens, and those that end at each token (3 rows).
 
     A text starts after an end token, and no sequence reaches further back: there, the
-    third row repeats the second. Only single tokens have an even hash.
+    third row repeats the second.
     """
     before = np.roll(tokens, 1)
     pairs = mixed(before * _SEQUENCE[0] + tokens * _SEQUENCE[1])
     triples = np.where(before == _END[0], pairs, mixed(np.roll(pairs, 1) * _SEQUENCE[2] + tokens))
-    longer = shortened(np.concatenate([pairs, triples]), blocks, 40) | np.uint64(1)
-    found, places = np.unique(np.concatenate([tokens & ~np.uint64(1), longer]), return_inverse=True)
+    hashes, longer = shortened(np.concatenate([tokens, pairs, triples]), blocks, HASH_BITS), _longer(blocks)
+    hashes[:len(tokens)] &= ~longer
+    hashes[len(tokens):] |= longer
+    found, places = np.unique(hashes, return_inverse=True)
     return found, places.reshape(3, -1)
 
 
@@ -60,9 +74,9 @@ def _counts(block: pa.Table, blocks: int) -> tuple[np.ndarray, np.ndarray]:
     return found, np.bincount(places.ravel(), np.tile(learnt, 3), len(found) + 1)[:-1].astype(np.int64)
 
 
-def _sizes(found: np.ndarray, counts: np.ndarray) -> tuple[int, int]:
+def _sizes(found: np.ndarray, counts: np.ndarray, blocks: int) -> tuple[int, int]:
     """Tokens and distinct tokens in the training texts."""
-    single = counts[(found & np.uint64(1)) == 0]
+    single = counts[(found & _longer(blocks)) == 0]
     return int(single.sum()), int((single > 0).sum())
 
 
@@ -139,8 +153,8 @@ def scored_texts(docs: DataFrame, smoothing: tuple[float, float] = SMOOTHING) ->
     after the word v is ``p2 = (pairs + smoothing[0] * p1) / (n(v) + smoothing[0])``, and
     after the words u v ``(triples + smoothing[1] * p2) / (n(u v) + smoothing[1])``. Each block
     of texts gets the part of the automaton that its tokens can reach, with counts from the
-    whole corpus. Longer sequences are known by hashes of 40 bits and more; about one in a
-    million shares its count with another.
+    whole corpus. Sequences are known by hashes that grow with the corpus: about one
+    in 50,000 pairs and triples shares its count with another, and hardly ever a single token.
 
     Returns one row per document: ``doc_id``, ``held_out``, ``n_tokens``, ``n_known``
     (tokens seen in training), ``train_tokens`` (size of the training text),
@@ -152,8 +166,8 @@ def scored_texts(docs: DataFrame, smoothing: tuple[float, float] = SMOOTHING) ->
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
         F.coalesce(F.col("held_out"), F.lit(False)).alias("held_out"),
     )
-    blocks, count = in_blocks(docs)
-    facts = gathered_facts(blocks, count, lambda block: _counts(block, count), np.add, _sizes)
+    blocks, count = in_blocks(docs, BLOCK_BYTES)
+    facts = gathered_facts(blocks, count, lambda block: _counts(block, count), np.add, lambda found, counts: _sizes(found, counts, count))
     facts = facts.select(
         "block", "shard", "facts",
         facts.agg(F.sum("sum_a")).scalar().alias("total"), facts.agg(F.sum("sum_b")).scalar().alias("distinct"),
