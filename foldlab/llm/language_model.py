@@ -80,27 +80,29 @@ def _sizes(found: np.ndarray, counts: np.ndarray, blocks: int) -> tuple[int, int
     return int(single.sum()), int((single > 0).sum())
 
 
-def _automaton(places: np.ndarray, before: np.ndarray, counts: np.ndarray, root: np.ndarray, end: int, smoothing: tuple) -> tuple[dict, dict]:
+def _automaton(places: np.ndarray, before: np.ndarray, seen: np.ndarray, counts: np.ndarray, root: np.ndarray, end: int, smoothing: tuple) -> tuple[dict, dict]:
     """The arcs and failure arcs that a run of tokens can take.
 
     A state is the place of its sequence in ``counts``, and -1 is the root. ``before`` has the
-    last word and the last two words before each token. Both tables give the next state and
+    last word and the last two words before each token, ``seen`` whether the token followed
+    them in training. Only arcs that the tokens reach are made. Both tables give the next state and
     a log10 weight: ``arcs`` by state * len(counts) + token, ``failures`` by state.
     """
-    (token, pair, triple), (one, two) = places, before
+    (token, pair, triple), (one, two), (after_word, after_words) = places, before, seen
     after_one = (counts[pair] + smoothing[0] * root) / (counts[one] + smoothing[0])
     after_two = (counts[triple] + smoothing[1] * after_one) / (counts[two] + smoothing[1])
     # A text is not remembered beyond its end.
     last_two = np.where(token == end, end, pair)
     arcs, failures = {}, {}
     for state, to, weight, known in (
-        (np.int64(-1), np.where(counts[token] > 0, token, -1), root, np.ones(len(token), bool)),
-        (one, last_two, after_one, counts[pair] > 0),
-        (two, last_two, after_two, (counts[triple] > 0) & (two != one)),
+        (np.int64(-1), np.where(counts[token] > 0, token, -1), root, ~after_word),
+        (one, last_two, after_one, after_word & ~after_words),
+        (two, last_two, after_two, after_words),
     ):
         keys = (state * len(counts) + token)[known].tolist()
         arcs.update(zip(keys, zip(to[known].tolist(), np.log10(weight[known]).tolist(), strict=True), strict=True))
-    for state, to, weight in ((two, one, smoothing[1]), (one, np.full(len(one), -1), smoothing[0])):
+    for state, to, weight, known in ((two, one, smoothing[1], ~after_words), (one, np.full(len(one), -1), smoothing[0], ~after_word)):
+        state, to = state[known], to[known]
         failures.update(zip(state.tolist(), zip(to.tolist(), np.log10(weight / (counts[state] + weight)).tolist(), strict=True), strict=True))
     return arcs, failures
 
@@ -125,11 +127,14 @@ def _scores(block: pa.Table, counts: np.ndarray, sizes: dict, blocks: int, smoot
     root = (counts[places[0]] + 1) / (total + distinct + 1)
     before = np.roll(places[:2], 1, axis=1)
     before[1, starts] = before[0, starts]
-    end = places[0, -1]
+    # A sequence counts as seen only if its parts are, so that equal hashes lead to no missing state.
+    after_word = (counts[places[1]] > 0) & (counts[before[0]] > 0)
+    after_words = (counts[places[2]] > 0) & after_word & np.roll(after_word, 1) & (before[1] != before[0])
+    seen, end = np.stack([after_word, after_words]), places[0, -1]
     weights, state = [], int(end) if counts[end] else -1
     for k in range(0, len(tokens), WALKED_TOKENS):
         run = slice(k, k + WALKED_TOKENS)
-        arcs, failures = _automaton(places[:, run], before[:, run], counts, root[run], end, smoothing)
+        arcs, failures = _automaton(places[:, run], before[:, run], seen[:, run], counts, root[run], end, smoothing)
         found, state = _walk(places[0, run].tolist(), state, arcs, failures, len(counts))
         weights.append(np.array(found))
     return pa.table({
