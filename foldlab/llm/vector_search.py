@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import heapq
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -13,10 +11,10 @@ from pyspark.sql import functions as F
 
 from foldlab.session import Steps
 
-#: Vectors in one tree, in one of its leaves, and queries that are searched together.
+#: Vectors in one tree, in one of its leaves, and queries that one task holds at a time.
 SHARD = 8192
 LEAF = 256
-QUERIES = 512
+QUERIES = 8192
 
 
 class Tree(NamedTuple):
@@ -55,38 +53,62 @@ def ball_tree(ids: np.ndarray, vectors: np.ndarray) -> Tree:
     return Tree(ids[order], vectors[order], np.array(spans), np.array(children), np.array(centres), np.array(radii))
 
 
-def search(tree: Tree, query: np.ndarray, own_id: int, count: int, least: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The tree's best scores and their ids, from the best down, without ``own_id``.
+def _products(vectors: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """Whole-number products of each query with each vector; as floats where those are exact, which is faster."""
+    most = float(np.abs(vectors).max()) * float(np.abs(queries).max()) * vectors.shape[1]
+    return queries.astype(float) @ vectors.astype(float).T if most < 2**53 else queries @ vectors.T
+
+
+def search_many(tree: Tree, queries: np.ndarray, own_ids: np.ndarray, count: int, least: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each query's best vectors in the tree: rows of ``queries``, ids and scores, from the best down.
 
-    No vector of a node scores higher than the query's product with the centre plus its
-    length times the radius. The node with the highest bound is opened first, and the
-    search ends when that bound is below the ``count``-th score so far; ``least`` is
-    that score from other trees, if there is one.
+    No vector of a node scores higher than a query's product with the centre plus its length
+    times the radius. A node is opened only for the queries whose bound reaches their
+    ``count``-th score so far, or ``least``, that score from other trees (minus infinity if
+    there is none). The child with the higher bounds comes first. A query never meets its own id.
     """
-    bounds = tree.centres @ query + tree.radii * np.sqrt((query.astype(float) ** 2).sum())
-    bounds += 1e-9 * np.abs(bounds) + 1e-3  # so that rounding never hides a vector
-    scores, ids = np.empty(0, np.int64), np.empty(0, np.int64)
-    queue = [(-bounds[0], 0)]
-    while queue:
-        bound, node = heapq.heappop(queue)
-        if least is not None and -bound < least:
-            break
-        child = tree.children[node]
+    lengths = np.sqrt((queries.astype(float) ** 2).sum(axis=1))
+    best, least = np.full((len(queries), count), -np.inf), least.astype(float)
+    found = [(np.empty(0, np.int64),) * 3]
+
+    def bounds(node: int, asking: np.ndarray) -> np.ndarray:
+        bound = queries[asking] @ tree.centres[node] + tree.radii[node] * lengths[asking]
+        return bound + 1e-9 * np.abs(bound) + 1e-3  # so that rounding never hides a vector
+
+    stack = [(0, np.arange(len(queries)), bounds(0, np.arange(len(queries))))]
+    while stack:
+        node, asking, bound = stack.pop()
+        asking = asking[bound >= least[asking]]
+        if not len(asking):
+            continue
+        child = int(tree.children[node])
         if child >= 0:
-            heapq.heappush(queue, (-bounds[child], int(child)))
-            heapq.heappush(queue, (-bounds[child + 1], int(child) + 1))
+            both = [(n, asking, bounds(n, asking)) for n in (child, child + 1)]
+            stack += sorted(both, key=lambda visit: visit[2].sum())
             continue
         start, end = tree.spans[node]
-        found = tree.vectors[start:end] @ query
-        near = tree.ids[start:end] != own_id
-        if least is not None:
-            near &= found >= least
-        if near.any():
-            scores, ids = np.append(scores, found[near]), np.append(ids, tree.ids[start:end][near])
-            best = np.lexsort((ids, -scores))[:count]
-            scores, ids = scores[best], ids[best]
-            if len(scores) == count:
-                least = max(scores[-1], least) if least is not None else scores[-1]
+        scores, ids = _products(tree.vectors[start:end], queries[asking]), tree.ids[start:end]
+        row, column = np.nonzero(scores >= least[asking, None])
+        other = ids[column] != own_ids[asking[row]]
+        row, column = row[other], column[other]
+        if len(row):
+            found.append((asking[row], ids[column], scores[row, column].astype(np.int64)))
+            places, near = np.unique(row, return_inverse=True)
+            reached = np.full((len(places), end - start), -np.inf)
+            reached[near, column] = scores[row, column]
+            rows = asking[places]
+            best[rows] = np.sort(np.concatenate([best[rows], reached], axis=1), axis=1)[:, -count:]
+            least[rows] = np.maximum(least[rows], best[rows, 0])
+    rows, ids, scores = (np.concatenate(x) for x in zip(*found, strict=True))
+    order = np.lexsort((ids, -scores, rows))
+    rows, ids, scores = rows[order], ids[order], scores[order]
+    first = np.arange(len(rows)) - np.searchsorted(rows, rows) < count
+    return rows[first], ids[first], scores[first]
+
+
+def search(tree: Tree, query: np.ndarray, own_id: int, count: int, least: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`search_many` for one query: its best scores and their ids."""
+    _, ids, scores = search_many(tree, query[None], np.array([own_id]), count, np.array([-np.inf if least is None else least]))
     return scores, ids
 
 
@@ -102,29 +124,19 @@ def _planted(group: pa.Table) -> pa.Table:
     return pa.table({"size": group["size"][:1], "shard": group["shard"][:1], **packed})
 
 
-def _gathered(group: pa.Table) -> pa.Table:
-    """A block of queries as one row."""
-    ids, vectors = _vectors(group)
-    return pa.table({
-        "size": group["size"][:1], "block": group["block"][:1], "ids": pa.array([ids.tobytes()], pa.binary()),
-        "vectors": pa.array([vectors.tobytes()], pa.binary()), "least": pa.array([group["least"].to_pylist()], pa.list_(pa.int64())),
-    })
-
-
-def _searched(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
-    """Search each row's tree for each query of the row's block."""
-    for batch in batches:
-        for row in batch.to_pylist():
-            read = lambda name, kind, *shape: np.frombuffer(row[name], kind).reshape(*shape)
-            size = row["size"]
-            tree = Tree(read("t0", np.int64, -1), read("t1", np.int64, -1, size), read("t2", np.int64, -1, 2), read("t3", np.int64, -1),
-                        read("t4", float, -1, size), read("t5", float, -1))
-            ids = read("ids", np.int64, -1)
-            found = [search(tree, *query, count, least) for *query, least in zip(read("vectors", np.int64, -1, size), ids, row["least"], strict=True)]
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.repeat(ids, [len(scores) for scores, _ in found])),
-                pa.array(np.concatenate([f[1] for f in found])), pa.array(np.concatenate([f[0] for f in found])),
-            ], ["query_id", "vec_id", "score"])
+def _searched(asking: pa.Table, planted: pa.Table, count: int) -> pa.Table:
+    """Search a shard's tree for each query of a block; either may be missing."""
+    if not asking.num_rows or not planted.num_rows:
+        return pa.table({name: np.empty(0, np.int64) for name in ("query_id", "vec_id", "score")})
+    row = planted.to_pylist()[0]
+    read = lambda name, kind, *shape: np.frombuffer(row[name], kind).reshape(*shape)
+    size = row["size"]
+    tree = Tree(read("t0", np.int64, -1), read("t1", np.int64, -1, size), read("t2", np.int64, -1, 2), read("t3", np.int64, -1),
+                read("t4", float, -1, size), read("t5", float, -1))
+    query_ids, vectors = _vectors(asking)
+    least = np.array([-np.inf if x is None else x for x in asking["least"].to_pylist()])
+    rows, ids, scores = search_many(tree, vectors, query_ids, count, least)
+    return pa.table({"query_id": query_ids[rows], "vec_id": ids, "score": scores})
 
 
 def nearest_by_product(vectors: DataFrame, is_query: str, count: int = 5) -> DataFrame:
@@ -137,8 +149,9 @@ def nearest_by_product(vectors: DataFrame, is_query: str, count: int = 5) -> Dat
     Null vectors, vectors with null components and rows without a ``vec_id`` take no part;
     of rows with the same ``vec_id``, the smallest vector does.
 
-    Vectors are dealt into shards with a ball tree each. Blocks of queries first search
-    one shard; the lowest score that each query has to beat then goes with it to all others.
+    Vectors are dealt into shards with a ball tree each. Each query first searches one
+    shard; the lowest score that it has to beat then goes with it to all others. Queries
+    and trees meet by a shuffle in groups of bounded size, never by a broadcast.
     """
     steps = Steps(vectors.sparkSession, "vector-search")
     whole = vectors.where("vec_id is not null and size(vector) > 0 and not exists(vector, x -> x is null)")
@@ -152,12 +165,14 @@ def nearest_by_product(vectors: DataFrame, is_query: str, count: int = 5) -> Dat
     blocks = max(1, -(-queries.count() // QUERIES))
     queries = queries.withColumn("block", F.pmod(F.xxhash64(F.col("vec_id") + 1), F.lit(blocks)).cast("int"))
 
+    met = ["size", "shard", "block"]
+
     def hits(asking: DataFrame, visited: Column) -> DataFrame:
-        packed = asking.groupBy("size", "block").applyInArrow(_gathered, "size int, block int, ids binary, vectors binary, least array<long>")
-        visits = packed.withColumn("shard", F.explode(visited)).join(trees, ["size", "shard"])
-        return visits.repartition("block", "shard").mapInArrow(lambda batches: _searched(batches, count), "query_id long, vec_id long, score long")
+        visits = asking.withColumn("shard", F.explode(visited)).groupBy(*met)
+        every = trees.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).groupBy(*met)
+        return visits.cogroup(every).applyInArrow(lambda asking, planted: _searched(asking, planted, count), "query_id long, vec_id long, score long")
 
-    home = F.pmod(F.col("block"), F.lit(shards))
+    home = F.pmod(F.xxhash64(F.col("vec_id") + 2), F.lit(shards)).cast("int")
     first = steps.keep(hits(queries.withColumn("least", F.lit(None).cast("long")), F.array(home)), "first-hits")
     beaten = first.groupBy("query_id").agg(F.when(F.count("*") >= count, F.min("score")).alias("least"))
     asking = queries.join(beaten, F.col("vec_id") == F.col("query_id"), "left").drop("query_id")

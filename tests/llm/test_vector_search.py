@@ -24,6 +24,17 @@ def test_equals_all_products(spark, monkeypatch):
     assert len(found) == len(expected) and {(r.query_id, r["rank"], r.vec_id, r.score) for r in found} == expected
 
 
+def test_queries_meet_trees_without_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "SHARD", 20)
+    plans = []
+    monkeypatch.setattr(vector_search.Steps, "keep", lambda self, df, name, keep=vector_search.Steps.keep: plans.append(df) or keep(self, df, name))
+    rng = np.random.default_rng(1)
+    frame = spark.createDataFrame([(i, rng.integers(-90, 90, 4).tolist()) for i in range(200)], "vec_id long, vector array<long>")
+    vector_search.nearest_by_product(frame, "vec_id % 2 = 0").collect()
+    hits = plans[-1]._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in hits and "Broadcast" not in hits
+
+
 def test_search_skips_nodes_that_cannot_win():
     rng = np.random.default_rng(2)
     vectors = np.sort(rng.integers(0, 10**6, (4000, 1)), axis=0)
