@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,8 +18,13 @@ from foldlab.session import Steps
 SIDE = 16
 #: Each table files a picture under the side of BITS random planes on which it lies. Two
 #: pictures with a correlation of 0.998 lie on one side of a plane in 98 of 100 cases, so
-#: they share a place in one of the TABLES in over 99.9 of 100.
-BITS, TABLES = 48, 20
+#: they share a place in one of the TABLES in over 99.6 of 100.
+BITS, TABLES = 48, 12
+#: Pictures travel to their places in whole steps of 1 / STEPS. Their products there are off by
+#: less than BAND, so what comes that close to the limit is compared again in full.
+STEPS, BAND = 32767, 2e-4
+#: Pictures of one place that are compared with the others at once.
+TILE = 1024
 
 
 def _planes() -> np.ndarray:
@@ -40,11 +48,12 @@ def picture(r: dict) -> np.ndarray | None:
 def pictures(images: DataFrame, id_col: str) -> DataFrame:
     """The small grey ``picture`` of each image and its ``places``, one in each table.
 
-    Unreadable and blank images are left out.
+    ``steps`` holds the picture in a quarter of the room. Unreadable and blank images are left out.
     """
     planes, weights = _planes(), np.int64(1) << np.arange(BITS)
     schema = T.StructType([
         T.StructField(id_col, T.LongType()), T.StructField("picture", T.ArrayType(T.DoubleType())), T.StructField("places", T.ArrayType(T.LongType())),
+        T.StructField("steps", T.BinaryType()),
     ])
 
     def filed(r: dict) -> list[dict]:
@@ -52,7 +61,7 @@ def pictures(images: DataFrame, id_col: str) -> DataFrame:
         if small is None:
             return []
         sides = (planes @ small > 0).reshape(TABLES, BITS)
-        return [{id_col: r[id_col], "picture": small.tolist(), "places": (sides @ weights).tolist()}]
+        return [{id_col: r[id_col], "picture": small.tolist(), "places": (sides @ weights).tolist(), "steps": np.rint(small * STEPS).astype(np.int16).tobytes()}]
 
     return I.map_rows(I.readable(images).select(id_col, "height", "width", "channels", "pixels"), filed, schema)
 
@@ -64,35 +73,90 @@ def _alike(pairs: DataFrame, pictures: DataFrame, id_col: str, least: float) ->
     return pairs.join(one, id_col).join(other, "other_id").select(id_col, "other_id", product.alias("similarity")).where(F.col("similarity") >= least)
 
 
+def _all_pairs(pictures: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of all pairs whose product is ``least`` or more."""
+    for start in range(0, len(pictures), TILE):
+        one, other = np.nonzero(pictures[start:start + TILE] @ pictures[start:].T >= least)
+        later = other > one
+        yield one[later] + start, other[later] + start
+
+
+def _connecting_pairs(pictures: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """As few of :func:`_all_pairs` as connect the same pictures, and all pairs close to the limit."""
+    unseen = np.arange(len(pictures))
+    while len(unseen):
+        reached, unseen = [unseen[:1]], unseen[1:]
+        while reached and len(unseen):
+            group = reached.pop()
+            for start in range(0, len(group), TILE):
+                from_ = group[start:start + TILE]
+                products = pictures[from_] @ pictures[unseen].T
+                one, other = np.nonzero((products >= least) & (products < least + 2 * BAND))
+                yield from_[one], unseen[other]
+                nearest = products.argmax(axis=0)
+                new = products[nearest, np.arange(len(unseen))] >= least + 2 * BAND
+                yield from_[nearest[new]], unseen[new]
+                reached.append(unseen[new])
+                unseen = unseen[~new]
+
+
+def _met(pictures: DataFrame, id_col: str, least: float, connecting: bool = False) -> DataFrame:
+    """Pairs (``id_col``, ``other_id``) that share a place and seem to correlate by ``least`` or more.
+
+    Pictures are compared where they meet, so pairs that are no near copies are never listed.
+    """
+    pairs_of = _connecting_pairs if connecting else _all_pairs
+    filed = pictures.select(id_col, "steps", F.posexplode("places").alias("table", "place")).select(F.xxhash64("table", "place").alias("key"), id_col, "steps")
+
+    def compared(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        keys, ids, steps = rows["key"].to_numpy(), rows[id_col].to_numpy(), rows["steps"].to_pylist()
+        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        ends = np.append(starts[1:], len(keys))
+        found = [(np.empty(0, np.int64),) * 2]
+        for start, end in zip(starts[ends - starts > 1], ends[ends - starts > 1], strict=True):
+            here = np.frombuffer(b"".join(steps[start:end]), np.int16).reshape(end - start, -1).astype(np.float32) / np.float32(STEPS)
+            found += [(ids[start + one], ids[start + other]) for one, other in pairs_of(here, least - BAND)]
+        one, other = (np.concatenate(x) for x in zip(*found, strict=True))
+        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(one, other)), pa.array(np.maximum(one, other))], [id_col, "other_id"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            last = batch["key"][-1]
+            if held and held[0]["key"][0] == last:
+                held.append(batch)
+                continue
+            # The last place may go on in the next batch.
+            cut = int(np.argmax(batch["key"].to_numpy() == last.as_py()))
+            yield from compared(pa.Table.from_batches([*held, batch.slice(0, cut)]))
+            held = [batch.slice(cut)]
+        if held:
+            yield from compared(pa.Table.from_batches(held))
+
+    met = filed.repartition("key").sortWithinPartitions("key", id_col).mapInArrow(run, f"{id_col} long, other_id long")
+    return met.where(F.col(id_col) < F.col("other_id")).distinct()
+
+
 def near_copies(pictures: DataFrame, id_col: str, least: float = 0.998) -> DataFrame:
     """Pairs of :func:`pictures` that correlate by ``least`` or more.
 
     Returns ``id_col`` (the smaller id), ``other_id`` and ``similarity``. No pair is wrong;
-    a few in ten thousand at the threshold may be missed.
+    a few in a thousand at the threshold may be missed.
     """
-    places = pictures.select(id_col, F.posexplode("places").alias("table", "place"))
-    others = places.withColumnRenamed(id_col, "other_id")
-    pairs = places.join(others, ["table", "place"]).where(F.col(id_col) < F.col("other_id")).select(id_col, "other_id").distinct()
-    return _alike(pairs, pictures, id_col, least)
+    return _alike(_met(pictures, id_col, least), pictures, id_col, least)
 
 
 def near_copy_links(steps: Steps, pictures: DataFrame, id_col: str, least: float = 0.998) -> DataFrame:
     """Links ``a``, ``b`` that join what :func:`near_copies` would pair, without listing all pairs.
 
-    Equal pictures link to the smallest id among them, which stands for all. Those that
-    share a place are first compared with the smallest id there; only one that is no near
-    copy of it meets the others. A group of many copies thus costs a link for each.
+    Equal pictures link to the smallest id among them, which stands for all. Of the others
+    that share a place, only as many pairs are listed as connect them. A group of many
+    copies thus costs a link for each.
     """
-    first = pictures.groupBy("picture").agg(F.min(id_col).alias("_first"), F.first("places").alias("places"))
+    first = pictures.groupBy("picture").agg(F.min(id_col).alias("_first"), F.first("places").alias("places"), F.first("steps").alias("steps"))
     first = steps.keep(first.withColumnRenamed("_first", id_col), "pictures")
     equal = pictures.join(first.select("picture", F.col(id_col).alias("a")), "picture").select("a", F.col(id_col).alias("b"))
-
-    places = first.select(id_col, F.posexplode("places").alias("table", "place"))
-    here = places.groupBy("table", "place").agg(F.min(id_col).alias("other_id"), F.count("*").alias("n")).where("n > 1").drop("n")
-    met = places.join(here, ["table", "place"]).where(F.col(id_col) != F.col("other_id"))
-    near = steps.keep(_alike(met.select(id_col, "other_id").distinct(), first, id_col, least), "near-the-first")
-    apart = met.join(near, [id_col, "other_id"], "left_anti").drop("other_id")
-    pairs = apart.join(places.withColumnRenamed(id_col, "other_id"), ["table", "place"]).where(F.col(id_col) != F.col("other_id"))
-    pairs = pairs.select(F.least(id_col, "other_id").alias(id_col), F.greatest(id_col, "other_id").alias("other_id")).distinct()
-    links = near.unionByName(_alike(pairs, first, id_col, least)).select(F.col(id_col).alias("a"), F.col("other_id").alias("b"))
-    return equal.where("a < b").unionByName(links)
+    near = _alike(_met(first, id_col, least, connecting=True), first, id_col, least)
+    return equal.where("a < b").unionByName(near.select(F.col(id_col).alias("a"), F.col("other_id").alias("b")))
