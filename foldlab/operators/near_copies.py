@@ -155,8 +155,10 @@ def near_copy_links(steps: Steps, pictures: DataFrame, id_col: str, least: float
     that share a place, only as many pairs are listed as connect them. A group of many
     copies thus costs a link for each.
     """
-    first = pictures.groupBy("picture").agg(F.min(id_col).alias("_first"), F.first("places").alias("places"), F.first("steps").alias("steps"))
-    first = steps.keep(first.withColumnRenamed("_first", id_col), "pictures")
-    equal = pictures.join(first.select("picture", F.col(id_col).alias("a")), "picture").select("a", F.col(id_col).alias("b"))
+    # Pictures of equal steps correlate by over 0.9999. Only their ids and digests are shuffled.
+    digests = pictures.select(F.md5("steps").alias("digest"), F.col(id_col).alias("b"))
+    equal = digests.join(digests.groupBy("digest").agg(F.min("b").alias("a")), "digest").where("a < b").select("a", "b")
+    equal = steps.keep(equal, "equal-pictures")
+    first = pictures.join(equal.select(F.col("b").alias(id_col)), id_col, "left_anti")
     near = _alike(_met(first, id_col, least, connecting=True), first, id_col, least)
-    return equal.where("a < b").unionByName(near.select(F.col(id_col).alias("a"), F.col("other_id").alias("b")))
+    return equal.unionByName(near.select(F.col(id_col).alias("a"), F.col("other_id").alias("b")))
