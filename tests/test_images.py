@@ -135,3 +135,14 @@ def test_build_samples_applies_a_user_transform(spark, data_root):
         a = np.asarray(r["values"], np.float32).reshape(3, r.height, r.width)
         b = np.asarray(flipped[sid]["values"], np.float32).reshape(3, r.height, r.width)
         assert np.allclose(b, 1.0 - a[:, ::-1, :], atol=1e-6)
+
+
+def test_a_grey_image_is_resized_once_for_all_channels(monkeypatch):
+    sizes = []
+    resized = PX.resize_planes
+    monkeypatch.setattr(PX, "resize_planes", lambda planes, h, w: sizes.append(planes.shape) or resized(planes, h, w))
+    grey = np.arange(48, dtype=np.uint8).reshape(6, 8, 1)
+    row = {"pixels": grey.tobytes(), "height": 6, "width": 8, "channels": 1, "mean": [0.1, 0.2, 0.3], "std": [0.5, 0.6, 0.7]}
+    found = I.preprocess_one(row, (16, 12))
+    assert sizes == [(1, 6, 8)]
+    assert np.array_equal(found, PX.normalize(PX.to_tensor(PX.resize(PX.to_rgb(grey), 16, 12)), row["mean"], row["std"]))
