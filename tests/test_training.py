@@ -170,3 +170,9 @@ def test_tuning_tests_the_chosen_setting_alone(spark, data_root):
     for r in rows:
         assert r.chosen == (r == best)
         assert (r.roc_auc is not None) == r.chosen and (r.balanced_accuracy is not None) == r.chosen
+
+
+def test_models_with_equal_reductions_share_the_reduced_images():
+    images = np.ones((2, 3, 8, 8), np.float32)
+    first, second, whole = TR._as_taken([Network((), 4), Network((5,), 4), object()], images)
+    assert first is second and first.shape == (2, 48) and whole is images
