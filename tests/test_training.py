@@ -176,3 +176,15 @@ def test_models_with_equal_reductions_share_the_reduced_images():
     images = np.ones((2, 3, 8, 8), np.float32)
     first, second, whole = TR._as_taken([Network((), 4), Network((5,), 4), object()], images)
     assert first is second and first.shape == (2, 48) and whole is images
+
+
+def test_images_as_bytes_train_like_their_values(spark):
+    images = np.random.default_rng(5).integers(0, 256, (80, 2, 2, 3), dtype=np.uint8)
+    values = images.transpose(0, 3, 1, 2).reshape(80, 12).astype(np.float32) / np.float32(255.0)
+    keys = "fold int, sample_id long, target int"
+    as_bytes = spark.createDataFrame([(0, i, i % 4, bytearray(v.tobytes())) for i, v in enumerate(images)], f"{keys}, pixels binary")
+    as_values = spark.createDataFrame([(0, i, i % 4, v.tolist()) for i, v in enumerate(values)], f"{keys}, x array<double>")
+    jobs = {"own": TR.Job(Network())}
+    start = {("own", 0): TR.fresh(jobs["own"], (3, 2, 2), 4, seed=0)}
+    first, second = (TR.train_epoch(rows, jobs, start, (3, 2, 2), 4, None, epoch=0, shards=2)["own", 0] for rows in (as_bytes, as_values))
+    assert np.array_equal(first["w"], second["w"]) and first["loss"] == second["loss"]
