@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from foldlab.functions import pixels as PX
+from foldlab.functions.random import py_uniform
 from foldlab.operators import images as I
 
 SCHEMA = "file_id long, height int, width int, channels int, mode string, pixels binary, decoded_at timestamp"
@@ -146,3 +147,21 @@ def test_a_grey_image_is_resized_once_for_all_channels(monkeypatch):
     found = I.preprocess_one(row, (16, 12))
     assert sizes == [(1, 6, 8)]
     assert np.array_equal(found, PX.normalize(PX.to_tensor(PX.resize(PX.to_rgb(grey), 16, 12)), row["mean"], row["std"]))
+
+
+def test_augmenting_a_grey_image_equals_all_steps_on_its_normalised_channels(monkeypatch):
+    row = {"height": 16, "width": 16, "channels": 1, "mean": [0.1, 0.2, 0.3], "std": [0.5, 0.6, 0.7]}
+    warped, sizes = PX.warp_nearest, []
+    monkeypatch.setattr(PX, "warp_nearest", lambda t, *a: sizes.append(len(t)) or warped(t, *a))
+    for rid in range(6):
+        row["pixels"] = np.random.default_rng(rid).integers(0, 256, 256, dtype=np.uint8).tobytes()
+        found = I.augment_one(row, rid, 3, size=(32, 32))
+        assert set(sizes) == {2}  # the grey plane and the covered part, not three channels
+        draw = lambda purpose, *name: py_uniform(purpose, 1, rid, 3, *name)
+        t = I.preprocess_one(row, (32, 32)).astype(np.float64)
+        t = t[:, ::-1] if draw("vflip") < 0.5 else t
+        t = t[:, :, ::-1] if draw("hflip") < 0.5 else t
+        top, left, height, width = PX.crop_box(32, 32, lambda name: draw("crop", name))
+        t = PX.resize_planes(t[:, top:top + height, left:left + width], 32, 32)
+        t = PX.gaussian_blur3(warped(t, *I.affine_params(rid, 1, 3, 32, 32)), 0.1 + 1.9 * draw("blur"))
+        assert np.allclose(found, warped(t, 10.0 - 20.0 * draw("rotate")), atol=1e-5)
