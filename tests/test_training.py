@@ -188,3 +188,38 @@ def test_images_as_bytes_train_like_their_values(spark):
     start = {("own", 0): TR.fresh(jobs["own"], (3, 2, 2), 4, seed=0)}
     first, second = (TR.train_epoch(rows, jobs, start, (3, 2, 2), 4, None, epoch=0, shards=2)["own", 0] for rows in (as_bytes, as_values))
     assert np.array_equal(first["w"], second["w"]) and first["loss"] == second["loss"]
+
+
+def test_samples_that_train_several_folds_are_drawn_once_an_epoch(spark, tmp_path):
+    data = [(i, i % 4, [f for f in range(3) if f != i % 3], [float(i % 7), 1.0, i / 90]) for i in range(90)]
+    samples = spark.createDataFrame(data, "sample_id long, target int, folds array<int>, x array<double>")
+    drawn = str(tmp_path)
+
+    def draw(row, epoch):
+        with open(os.path.join(drawn, str(row["sample_id"])), "a") as seen:
+            seen.write("x")
+        return np.array(row["x"], np.float32) + epoch
+
+    shared = TR.Shared(draw, lambda x, fold: x * (fold + 1))
+    jobs = {"own": TR.Job(Network(), 0.01)}
+    start = {("own", f): TR.fresh(jobs["own"], (1, 1, 3), 4, seed=0) for f in range(3)}
+    found = TR.train_epoch(samples, jobs, start, (1, 1, 3), 4, shared, epoch=2, shards=2)
+    assert [os.path.getsize(os.path.join(drawn, str(i))) for i in range(90)] == [1] * 90
+
+    apart = samples.withColumn("fold", F.explode("folds"))
+    alone = TR.train_epoch(apart, jobs, start, (1, 1, 3), 4, lambda r, e: (np.array(r["x"], np.float32) + e).astype(float).reshape(1, 1, 3) * (r["fold"] + 1), epoch=2, shards=2)
+    for key in start:
+        assert np.allclose(found[key]["w"], alone[key]["w"], atol=1e-12) and found[key]["loss"] == pytest.approx(alone[key]["loss"])
+
+
+def test_images_that_shrink_before_they_are_normalised_equal_those_that_shrink_after(spark):
+    stats = {0: ([0.1, 0.2, 0.3], [0.5, 0.6, 0.7]), 3: ([0.4, 0.4, 0.1], [0.2, 0.3, 0.9])}
+    table = spark.createDataFrame([(f, *s) for f, s in stats.items()], "fold int, mean array<double>, std array<double>")
+    reduction = Network((), 8).reduction
+    shared = training._augmented_once(table, (32, 32), reduction)
+    for channels in (1, 3, 4):
+        pixels = np.random.default_rng(channels).integers(0, 256, 256 * channels, dtype=np.uint8).tobytes()
+        row = {"sample_id": 7, "split": "train", "height": 16, "width": 16, "channels": channels, "pixels": pixels}
+        for fold, (mean, std) in stats.items():
+            whole = training._augmented((32, 32))(row | {"mean": mean, "std": std}, 5)
+            assert np.allclose(shared.finish(shared.draw(row, 5)[None], fold), reduction(whole[None]), atol=1e-5)
