@@ -223,3 +223,30 @@ def test_images_that_shrink_before_they_are_normalised_equal_those_that_shrink_a
         for fold, (mean, std) in stats.items():
             whole = training._augmented((32, 32))(row | {"mean": mean, "std": std}, 5)
             assert np.allclose(shared.finish(shared.draw(row, 5)[None], fold), reduction(whole[None]), atol=1e-5)
+
+
+def test_val_rows_that_are_given_as_models_take_them_are_not_drawn_again(spark, tmp_path):
+    rows = _two_sided(spark, 200)
+
+    def drawn(row, epoch):
+        return np.array(row["x"]).reshape(1, 2, 2)
+
+    def only_train(row, epoch):
+        assert row["split"] == "train"
+        return drawn(row, epoch).ravel()
+
+    run = lambda folder, featurize, **more: training.train(spark, rows, {"own": TR.Job(Network(), 0.01)}, featurize, (1, 2, 2), str(tmp_path / folder), 2, shards=2, **more)[0]
+    val = TR.featurized(rows.where("split = 'val'"), lambda row, epoch: drawn(row, epoch).ravel())
+    series = lambda history: [(r.epoch, round(r.train_loss, 9), round(r.val_loss, 9)) for r in history.orderBy("epoch").collect()]
+    assert series(run("given", only_train, val=val)) == series(run("drawn", drawn))
+
+
+def test_images_that_come_averaged_equal_those_that_models_average():
+    reduction = training._common_average({"a": TR.Job(Network((), 8)), "b": TR.Job(Network((5,), 8))}, (32, 32))
+    assert reduction == Network((), 8).reduction
+    assert training._common_average({"a": TR.Job(Network((), 8)), "b": TR.Job(Network((), 4))}, (32, 32)) is None
+    assert training._common_average({"a": TR.Job(Network((), 8))}, (30, 32)) is None
+    pixels = np.random.default_rng(2).integers(0, 256, 768, dtype=np.uint8).tobytes()
+    for split in ("train", "val"):
+        row = {"sample_id": 7, "split": split, "height": 16, "width": 16, "channels": 3, "pixels": pixels, "mean": [0.1, 0.2, 0.3], "std": [0.5, 0.6, 0.7]}
+        assert np.allclose(training._augmented((32, 32), reduction)(row, 1), reduction(training._augmented((32, 32))(row, 1)[None])[0], atol=1e-5)
